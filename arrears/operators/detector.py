@@ -32,19 +32,25 @@ def _null_int() -> Column:
 
 
 def card_contributions(stmts: DataFrame, rules: R.CardRules = R.DEFAULT_CARD_RULES,
-                       valid: Column | None = None) -> DataFrame:
-    """Card statements as contributions; a statement without all three amounts scores null."""
+                       valid: Column | None = None, keep: list[str] = ()) -> DataFrame:
+    """Card statements as contributions; a statement without all three amounts scores null.
+
+    ``valid`` marks usable records of a decoded feed; ``keep`` carries extra
+    columns such as ``msg_id`` along.
+    """
     points = points_column(rules)
+    invalid = points.isNull()
     if valid is not None:
         points = F.when(valid, points)
-    return stmts.select("customer_id", "event_time", points.alias("points"),
+        invalid = ~valid
+    return stmts.select(*keep, "customer_id", "event_time", points.alias("points"),
                         _null_int().alias("due_month"), F.lit(False).alias("personal"),
                         F.lit(None).cast("boolean").alias("on_time"),
-                        points.isNull().alias("invalid"), F.lit("card").alias("side"))
+                        invalid.alias("invalid"), F.lit("card").alias("side"))
 
 
 def loan_contributions(pays: DataFrame, personal: Column | None = None,
-                       valid: Column | None = None) -> DataFrame:
+                       valid: Column | None = None, keep: list[str] = ()) -> DataFrame:
     """Loan payments as contributions: a valid personal-loan row gives its due month.
 
     ``personal`` defaults to the stripped-category test on ``loan_category``;
@@ -53,14 +59,16 @@ def loan_contributions(pays: DataFrame, personal: Column | None = None,
     personal = is_personal_category(F.col("loan_category")) if personal is None else personal
     personal = F.coalesce(personal, F.lit(False))
     ok = personal & F.col("due_date").isNotNull()
+    invalid = personal & F.col("due_date").isNull()
     if valid is not None:
         ok = ok & valid
-    return pays.select("customer_id", "event_time", _null_int().alias("points"),
+        invalid = ~valid
+    return pays.select(*keep, "customer_id", "event_time", _null_int().alias("points"),
                        F.when(ok, F.month("due_date")).cast("int").alias("due_month"),
                        ok.alias("personal"),
                        F.when(ok, F.coalesce(F.col("payment_date") <= F.col("due_date"),
                                              F.lit(False))).alias("on_time"),
-                       (personal & F.col("due_date").isNull()).alias("invalid"),
+                       invalid.alias("invalid"),
                        F.lit("loan").alias("side"))
 
 
@@ -105,7 +113,7 @@ def _finish(grouped: DataFrame, keys: list[Column], documented: bool,
                         & (F.col("loan_verdict") > 0)))
 
 
-def detect_defaulters(card_rows: DataFrame, loan_rows: DataFrame,
+def detect_defaulters(card_rows: DataFrame | None, loan_rows: DataFrame | None,
                       window_seconds: int = DEFAULT_WINDOW_SECONDS, *,
                       documented: bool = False, loan_rules: R.LoanRules | None = None,
                       observation: Observation | None = None) -> DataFrame:
@@ -115,8 +123,10 @@ def detect_defaulters(card_rows: DataFrame, loan_rows: DataFrame,
     window; ``missed_payments`` and ``longest_missed_run`` are null without a
     personal-loan row.  Only rows with points > 0 or a verdict > 0 remain.
     With ``documented``, only on-time payments count and months are distinct.
+    Either side may be None to judge one kind of account alone.
     """
-    rows = card_rows.unionByName(loan_rows)
+    rows = (card_rows if loan_rows is None else loan_rows if card_rows is None
+            else card_rows.unionByName(loan_rows))
     if observation is not None:
         rows = rows.observe(observation, *invalid_row_metrics())
     grouped = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.detector import card_contributions, loan_contributions
 from arrears.functions.json import entry_value, is_json_string, json_entries, value_text
 from arrears.functions.text import is_personal_category, strip_ws
 from arrears.functions.values import parse_dmy, to_amount
@@ -171,3 +172,16 @@ def bad_message_counts(card_decoded: DataFrame, loan_decoded: DataFrame) -> Data
     return (counts.join(F.broadcast(totals), "source")
             .select("source", "reason", "messages",
                     (F.col("messages") / F.col("total")).alias("share")))
+
+
+def card_feed_contributions(feed: DataFrame, keep: list[str] = ("msg_id",)) -> DataFrame:
+    """Decoded card messages as detector contributions; rejected records contribute nothing."""
+    rows = decode_card_records(feed, keep=[*keep, "event_time"])
+    return card_contributions(rows, valid=F.col("reason").isNull(), keep=list(keep))
+
+
+def loan_feed_contributions(feed: DataFrame, keep: list[str] = ("msg_id",)) -> DataFrame:
+    """Decoded loan messages as detector contributions; rejected records contribute nothing."""
+    rows = decode_loan_records(feed, keep=[*keep, "event_time"])
+    return loan_contributions(rows, personal=F.col("is_personal"),
+                              valid=F.col("reason").isNull(), keep=list(keep))
