@@ -54,23 +54,33 @@ def short_payment(spent: Column, cleared: Column, rules: CardRules = DEFAULT_CAR
     return (_exact(cleared) * rules.short_denominator) < (_exact(spent) * rules.short_numerator)
 
 
+def _all_present(*cols: Column) -> Column:
+    cond = cols[0].isNotNull()
+    for c in cols[1:]:
+        cond = cond & c.isNotNull()
+    return cond
+
+
 def maxed_unpaid(limit: Column, spent: Column, cleared: Column) -> Column:
-    """Spend equals the limit exactly and was not fully cleared."""
-    return (spent == limit) & (cleared < spent)
+    """Spend equals the limit exactly and was not fully cleared; null if an amount is."""
+    return F.when(_all_present(limit, spent, cleared), (spent == limit) & (cleared < spent))
 
 
 def maxed_short(limit: Column, spent: Column, cleared: Column,
                 rules: CardRules = DEFAULT_CARD_RULES) -> Column:
-    """At the limit and short: the third, extra point."""
-    return (spent == limit) & short_payment(spent, cleared, rules)
+    """At the limit and short: the third, extra point; null if an amount is."""
+    return F.when(_all_present(limit, spent, cleared),
+                  (spent == limit) & short_payment(spent, cleared, rules))
 
 
 def card_points(limit: Column, spent: Column, cleared: Column,
                 rules: CardRules = DEFAULT_CARD_RULES) -> Column:
     """One point per rule broken (0, 1 or 3 with non-negative amounts); null if an amount is."""
-    return (short_payment(spent, cleared, rules).cast("int")
-            + maxed_unpaid(limit, spent, cleared).cast("int")
-            + maxed_short(limit, spent, cleared, rules).cast("int"))
+    at_limit = spent == limit
+    short = short_payment(spent, cleared, rules)
+    points = (short.cast("int") + (at_limit & (cleared < spent)).cast("int")
+              + (at_limit & short).cast("int"))
+    return F.when(_all_present(limit, spent, cleared), points)
 
 
 def month_bit(month: Column) -> Column:
