@@ -66,14 +66,15 @@ def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path:
                                  window_seconds: int = DEFAULT_WINDOW_SECONDS, *,
                                  state_dir: str | None = None, quarantine_dir: str | None = None,
                                  bounded: bool = True, flush_time: dt.datetime | None = None,
-                                 layout: str = "broker",
-                                 delay: str = "0 seconds") -> list[StreamingQuery]:
+                                 layout: str = "broker", delay: str = "0 seconds",
+                                 trigger_interval: str = "10 seconds") -> list[StreamingQuery]:
     """Run the detector: report rows appended to ``report_table``, rejects to ``quarantine_dir``.
 
     The table is created with the four-string schema when missing.  Restarting
     with the same ``state_dir`` resumes from the checkpoint: no window is lost
     and none is emitted twice.  A bounded run processes what is available,
-    closes every window that ended before ``flush_time`` and stops.
+    closes every window that ended before ``flush_time`` and stops; otherwise
+    the queries keep running with a micro-batch every ``trigger_interval``.
     """
     state_dir = state_dir or fresh_dir(spark, "streams")
     quarantine_dir = quarantine_dir or f"{state_dir}/quarantine"
@@ -82,9 +83,9 @@ def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path:
                                   flush_time=flush_time, layout=layout, delay=delay)
     sinks.ensure_report_table(spark, report_table)
     queries = [start(D.report_columns(typed), f"{state_dir}/checkpoint/report",
-                     table=report_table, bounded=bounded),
+                     table=report_table, bounded=bounded, processing_time=trigger_interval),
                start(bad, f"{state_dir}/checkpoint/quarantine", path=quarantine_dir,
-                     bounded=bounded)]
+                     bounded=bounded, processing_time=trigger_interval)]
     if bounded:
         for q in queries:
             q.awaitTermination()
