@@ -16,42 +16,51 @@ from pyspark.sql import functions as F
 # Reader options: strict JSON.  Spark accepts single-quoted strings by default.
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-# One JSON object and nothing else, apart from JSON white space around it.
-_ONE_OBJECT = r"\A[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+# JSON white space, allowed around the object.
+_JSON_WS = " \t\n\r"
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def json_entries(text: Column) -> Column:
-    """``array<struct<key string, value variant>>`` of a JSON object's members.
+def parse_object(text: Column) -> Column:
+    """``map<string,variant>`` of a JSON object's members, duplicates kept; null if unparsable."""
+    return F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
+
+
+def object_members(parsed: Column, text: Column) -> Column:
+    """``array<variant>`` of member values in document order from ``parse_object``'s map.
 
-    Null when ``text`` is not exactly one JSON object.  A JSON null member is a
+    Null when ``text`` is not exactly one JSON object.  A repeated key counts
+    once, at its first position with its last value.  A JSON null member is a
     variant null, not a missing element.
     """
-    parsed = F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
     keys = F.map_keys(parsed)
     values = F.map_values(parsed)
     n = F.size(keys)
 
     def last_value(key: Column) -> Column:
-        last_pos = n - F.array_position(F.reverse(keys), key)  # 0-based
-        return F.get(values, last_pos.cast("int"))
+        return F.get(values, (n - F.array_position(F.reverse(keys), key)).cast("int"))
 
     merged = F.transform(
-        F.filter(
-            F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("pos"))),
-            lambda e: F.array_position(keys, e["key"]) == e["pos"] + 1,
-        ),
-        lambda e: F.struct(e["key"].alias("key"), last_value(e["key"]).alias("value")),
-    )
-    plain = F.arrays_zip(keys.alias("key"), values.alias("value"))
-    entries = F.when(F.size(F.array_distinct(keys)) == n, plain).otherwise(merged)
-    return F.when(text.rlike(_ONE_OBJECT) & parsed.isNotNull(), entries)
+        F.filter(F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("pos"))),
+                 lambda e: F.array_position(keys, e["key"]) == e["pos"] + 1),
+        lambda e: last_value(e["key"]))
+    members = F.when(F.size(F.array_distinct(keys)) == n, values).otherwise(merged)
+    # The reader stops after the first value; text after the object's closing
+    # brace (other than white space) makes the message invalid.
+    trimmed = F.btrim(text, F.lit(_JSON_WS))
+    one_object = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.when(one_object & parsed.isNotNull(), members)
+
+
+def json_entries(text: Column) -> Column:
+    """``object_members`` of ``text`` in one expression (see ``object_members``)."""
+    return object_members(parse_object(text), text)
 
 
 def entry_value(entries: Column, position: int) -> Column:
     """The variant value at 1-based ``position``; null when absent."""
-    return F.get(entries, position - 1)["value"]
+    return F.get(entries, position - 1)
 
 
 def json_type(v: Column) -> Column:
@@ -81,4 +90,4 @@ def value_text(v: Column) -> Column:
 
 def json_values(text: Column) -> Column:
     """``array<string>`` of a JSON object's member texts in document order, keys dropped."""
-    return F.transform(json_entries(text), lambda e: value_text(e["value"]))
+    return F.transform(json_entries(text), value_text)

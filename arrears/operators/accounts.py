@@ -68,16 +68,18 @@ def missing_statements(accounts: DataFrame, stmts: DataFrame,
             .select("relationship_no", "customer_id", "month_no"))
 
 
-def assign_ids(customer_ids: DataFrame, prefix: str = "CT") -> DataFrame:
+def assign_ids(customer_ids: DataFrame, prefix: str = "CT",
+               id_hash: "F.Column | None" = None) -> DataFrame:
     """A new unique id ``prefix`` + digits for every distinct ``customer_id``.
 
     The number is a 16-digit hash of the id; ids whose hashes collide are
     told apart by their rank within the collision group, appended after the
     hash.  The mapping depends only on the id itself, so reruns and
     incremental runs agree, and no global ordering or single-task step is
-    needed.
+    needed.  ``id_hash`` replaces the hash (it must give 16-digit numbers).
     """
-    h = (F.pmod(F.xxhash64(F.col("customer_id")), F.lit(_ID_BASE)) + F.lit(_ID_BASE))
+    h = id_hash if id_hash is not None else (
+        F.pmod(F.xxhash64(F.col("customer_id")), F.lit(_ID_BASE)) + F.lit(_ID_BASE))
     distinct_ids = (customer_ids.where(F.col("customer_id").isNotNull())
                     .select("customer_id").distinct().withColumn("h", h))
     rank = F.row_number().over(Window.partitionBy("h").orderBy("customer_id")) - 1

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.detector import card_contributions, loan_contributions
-from arrears.functions.json import entry_value, is_json_string, json_entries, value_text
+from arrears.functions.json import (entry_value, is_json_string, json_entries, object_members,
+                                   parse_object, value_text)
 from arrears.functions.text import is_personal_category, strip_ws
 from arrears.functions.values import parse_dmy, to_amount
 
@@ -34,8 +35,17 @@ REASONS = ["not_json", "field_count", "bad_customer_id", "bad_amount", "bad_due_
 
 
 def _entries(feed: DataFrame, keep: list[str]) -> DataFrame:
-    # Parse once in its own projection so later expressions reuse the result.
-    return feed.select(*keep, json_entries(F.col("value")).alias("e"))
+    """Parse each message once, behind a generator.
+
+    A filter on a decoded field (``reason IS NULL``) would otherwise be pushed
+    below the parse with the parse inlined into it once per field reference.
+    The parsed map is produced by a one-element generator: predicates on a
+    generator's output stay above it, and the expressions above read the map
+    as a column, so the JSON is parsed exactly once per message.
+    """
+    parsed = feed.select(*keep, "value",
+                         F.explode(F.array(parse_object(F.col("value")))).alias("m"))
+    return parsed.select(*keep, object_members(F.col("m"), F.col("value")).alias("e"))
 
 
 def decode_card_records(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -126,8 +136,7 @@ def quarantine(decoded: DataFrame, source: str) -> DataFrame:
 def message_field_values(msgs: DataFrame, source: str) -> DataFrame:
     """Each message's values in document order, keys discarded; null unless one JSON object."""
     return msgs.select(F.lit(source).alias("source"), "msg_id",
-                       F.transform(json_entries(F.col("data")),
-                                   lambda x: value_text(x["value"])).alias("field_values"))
+                       F.transform(json_entries(F.col("data")), value_text).alias("field_values"))
 
 
 def card_amounts(msgs: DataFrame) -> DataFrame:

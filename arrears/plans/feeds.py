@@ -81,8 +81,9 @@ def publisher_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, data_dir: str,
                         window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    card = DL.with_arrival_order(T.card_msgs(spark, data_dir))
-    loan = DL.with_arrival_order(T.loan_msgs(spark, data_dir))
+    # Arrival order comes from the scan's metadata, so read the tables directly.
+    card = DL.with_arrival_order(T.read_table(spark, data_dir, "card_msgs"))
+    loan = DL.with_arrival_order(T.read_table(spark, data_dir, "loan_msgs"))
     return (DL.late_message_report(card, "card", window_seconds)
             .unionByName(DL.late_message_report(loan, "loan", window_seconds)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrears.sources.tables import MESSAGE_ENVELOPE
+from arrears.sources.tables import MESSAGE_ENVELOPE, spread
 
 PUBLISHED_LAYOUT = T.StructType([
     T.StructField("value", T.StringType()),
@@ -52,7 +52,7 @@ def read_feed(spark: SparkSession, path: str, *, streaming: bool = False,
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.parquet(stream_path(spark, path))
     else:
-        raw = spark.read.schema(schema).parquet(path)
+        raw = spread(spark.read.schema(schema).parquet(path))
     return normalise_feed(raw, layout)
 
 

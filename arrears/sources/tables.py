@@ -94,9 +94,23 @@ def loan_pays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_pays")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cluster when its scan has fewer partitions than cores.
+
+    Decoding messages costs far more CPU per byte than scanning them, and a
+    small feed can be a single parquet row group, which Spark reads in one
+    task.  Large inputs already have many splits and are left as they are,
+    so the extra shuffle only ever moves small inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def card_msgs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "card_msgs")
+    return spread(read_table(spark, data_dir, "card_msgs"))
 
 
 def loan_msgs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_msgs")
+    return spread(read_table(spark, data_dir, "loan_msgs"))
