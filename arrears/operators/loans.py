@@ -162,26 +162,23 @@ def inner_month_gaps(pays: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECON
     gets the gap to the previous distinct month (null for the group's first
     month) and every further row of the same month gets -1.  Computed from
     per-month counts with ``lag`` over groups of at most twelve rows, then
-    expanded back to one row per payment.
+    expanded back to one row per payment in blocks of ``_EXPLODE_BLOCK`` rows,
+    so even a month with millions of rows never builds one large array.
     """
     counts = month_counts(pays, window_seconds)
     w = Window.partitionBy("window_start", "customer_id").orderBy("due_month")
     gaps = counts.select(
         "window_start", "customer_id", "due_month", "rows",
         (F.col("due_month") - F.lag("due_month").over(w) - 1).cast("int").alias("first_gap"))
-    first = gaps.select("window_start", "customer_id", "due_month",
-                        F.col("first_gap").alias("gap"))
-    repeats = (gaps.where(F.col("rows") > 1)
-               .select("window_start", "customer_id", "due_month",
-                       (F.col("rows") - 1).alias("extra"))
-               .withColumn("block", F.explode(F.sequence(
-                   F.lit(0), ((F.col("extra") - 1) / _EXPLODE_BLOCK).cast("bigint"))))
-               .withColumn("i", F.explode(F.sequence(
-                   F.lit(1), F.least(F.lit(_EXPLODE_BLOCK),
-                                     F.col("extra") - F.col("block") * _EXPLODE_BLOCK))))
-               .select("window_start", "customer_id", "due_month",
-                       F.lit(-1).cast("int").alias("gap")))
-    return first.unionByName(repeats)
+    block = F.col("block") * _EXPLODE_BLOCK
+    return (gaps
+            .withColumn("block", F.explode(F.sequence(
+                F.lit(0).cast("bigint"), F.floor((F.col("rows") - 1) / _EXPLODE_BLOCK))))
+            .withColumn("i", F.explode(F.sequence(
+                block + 1, F.least(block + _EXPLODE_BLOCK, F.col("rows")))))
+            .select("window_start", "customer_id", "due_month",
+                    F.when(F.col("i") == 1, F.col("first_gap")).otherwise(F.lit(-1))
+                    .cast("int").alias("gap")))
 
 
 def on_time_flags(pays: DataFrame) -> DataFrame:

@@ -94,12 +94,14 @@ def feed_contributions(spark: SparkSession, card_path: str, loan_path: str,
 
     Messages are decoded first and deduplicated on the narrow contribution
     rows, so the shuffle that removes redelivered copies carries a few
-    columns instead of whole message texts.
+    columns instead of whole message texts.  Copies of a message are identical
+    deliveries, so their contribution rows are equal and a hash ``distinct``
+    (partial before the shuffle) keeps exactly one per message id.
     """
     card = M.card_feed_contributions(feeds.read_feed(spark, card_path, layout=layout))
     loan = M.loan_feed_contributions(feeds.read_feed(spark, loan_path, layout=layout))
     if layout == "broker":
-        card, loan = card.dropDuplicates(["msg_id"]), loan.dropDuplicates(["msg_id"])
+        card, loan = card.distinct(), loan.distinct()
     return card.drop("msg_id"), loan.drop("msg_id")
 
 

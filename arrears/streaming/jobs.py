@@ -24,7 +24,7 @@ from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling, window_b
 from arrears.operators import detector as D
 from arrears.operators import messages as M
 from arrears.session import fresh_dir, fresh_table_name
-from arrears.sources import sinks
+from arrears.sources import feeds, sinks
 from arrears.sources import tables as T
 from arrears.streaming.runner import feed_stream, run_to_folder, start
 
@@ -41,26 +41,34 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
                      window_seconds: int = DEFAULT_WINDOW_SECONDS, bounded: bool = True,
                      flush_time: dt.datetime | None = None, layout: str = "broker",
                      delay: str = "0 seconds") -> tuple[DataFrame, DataFrame]:
-    """The typed detector stream and the quarantine stream of both feeds."""
+    """The typed detector stream and the quarantine stream of both feeds.
+
+    The quarantine stream is stateless: it copies every rejected delivery as it
+    arrives, so it needs no watermark, deduplication state or end marker.
+    """
     card = feed_stream(spark, card_path, state_dir, "card", bounded=bounded,
                        flush_time=flush_time, layout=layout, delay=delay)
     loan = feed_stream(spark, loan_path, state_dir, "loan", bounded=bounded,
                        flush_time=flush_time, layout=layout, delay=delay)
-    card_rows = _usable(M.decode_card_records(card, keep=["msg_id", "event_time", "value",
-                                                           "marker"]))
-    loan_rows = _usable(M.decode_loan_records(loan, keep=["msg_id", "event_time", "value",
-                                                           "marker"]))
+    keep = ["msg_id", "event_time", "marker"]
+    card_rows = _usable(M.decode_card_records(card, keep=keep))
+    loan_rows = _usable(M.decode_loan_records(loan, keep=keep))
     typed = D.detect_defaulters(
         D.card_contributions(card_rows, valid=F.col("valid")),
         D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid")),
         window_seconds)
-    bad = (M.quarantine(card_rows.where(~F.col("marker"))
-                        .withColumnRenamed("event_time", "publish_time"), "card")
-           .unionByName(M.quarantine(loan_rows.where(~F.col("marker"))
-                                     .withColumnRenamed("event_time", "publish_time"), "loan")))
+    bad = _rejected(spark, card_path, "card", layout).unionByName(
+        _rejected(spark, loan_path, "loan", layout))
     return typed, bad
 
 
+def _rejected(spark: SparkSession, path: str, source: str, layout: str) -> DataFrame:
+    feed = feeds.read_feed(spark, path, streaming=True, layout=layout)
+    decode = M.decode_card_records if source == "card" else M.decode_loan_records
+    rows = decode(feed, keep=["msg_id", "event_time", "value"])
+    return M.quarantine(rows.withColumnRenamed("event_time", "publish_time"), source)
+
+
 def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path: str,
                                  report_table: str,
                                  window_seconds: int = DEFAULT_WINDOW_SECONDS, *,

@@ -14,16 +14,18 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    from arrears.session import build_session
+    from arrears.session import build_session, checkpoint_root
 
     scratch = tempfile.mkdtemp(prefix="arrears-tests-")
     session = build_session("local[4]", app_name="arrears-tests", conf={
         "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    # The shared folder comes from spark.checkpoint.dir when the environment
+    # names one; otherwise the library falls back to a private local folder.
+    checkpoint_root(session)
     yield session
     session.stop()
 
