@@ -1,12 +1,18 @@
-"""Positional JSON decoding.
+'''Positional JSON decoding.
 
 Feed messages are JSON objects whose keys are not trusted: values are bound by
-position.  ``json_entries`` parses a message into its members in document order
-with Spark's JSON reader (each value kept as a VARIANT so its JSON type stays
-known), merging a repeated key the way a JSON object maps keys to values: the
-member keeps the position of the key's first appearance and takes the value of
-its last.
-"""
+position.  A message is read twice by Spark's JSON reader in one expression:
+once into ``map<string,string>``, which gives each member's text (a string's
+decoded content, other JSON as the reader writes it back, which keeps numbers
+such as ``8000.0`` as written), and once into ``map<string,variant>``, which
+keeps each member's JSON type.  Both maps list members in document order,
+duplicates included.  A repeated key is then merged the way a JSON object maps
+keys to values: the member keeps the position of the key's first appearance
+and takes the value of its last.
+
+A decoded message is ``struct<texts: array<string>, values: array<variant>>``,
+null when the text is not exactly one JSON object.
+'''
 
 from __future__ import annotations
 
@@ -23,34 +29,40 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_object(text: Column) -> Column:
-    """``map<string,variant>`` of a JSON object's members, duplicates kept; null if unparsable."""
-    return F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
+    """Both readings of a message: ``struct<t: map<string,string>, v: map<string,variant>>``."""
+    return F.struct(F.from_json(text, "map<string,string>", _JSON_OPTIONS).alias("t"),
+                    F.from_json(text, "map<string,variant>", _JSON_OPTIONS).alias("v"))
 
 
 def object_members(parsed: Column, text: Column) -> Column:
-    """``array<variant>`` of member values in document order from ``parse_object``'s map.
+    """Member texts and values in document order from ``parse_object``'s struct.
 
     Null when ``text`` is not exactly one JSON object.  A repeated key counts
-    once, at its first position with its last value.  A JSON null member is a
-    variant null, not a missing element.
+    once, at its first position with its last value.  A JSON null member has a
+    null text and a variant null value.
     """
-    keys = F.map_keys(parsed)
-    values = F.map_values(parsed)
+    texts_map, values_map = parsed["t"], parsed["v"]
+    keys = F.map_keys(texts_map)
+    texts = F.map_values(texts_map)
+    values = F.map_values(values_map)
     n = F.size(keys)
 
-    def last_value(key: Column) -> Column:
-        return F.get(values, (n - F.array_position(F.reverse(keys), key)).cast("int"))
+    def merged(arr: Column) -> Column:
+        firsts = F.filter(
+            F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("pos"))),
+            lambda e: F.array_position(keys, e["key"]) == e["pos"] + 1)
+        return F.transform(firsts, lambda e: F.get(
+            arr, (n - F.array_position(F.reverse(keys), e["key"])).cast("int")))
 
-    merged = F.transform(
-        F.filter(F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("pos"))),
-                 lambda e: F.array_position(keys, e["key"]) == e["pos"] + 1),
-        lambda e: last_value(e["key"]))
-    members = F.when(F.size(F.array_distinct(keys)) == n, values).otherwise(merged)
+    unique = F.size(F.array_distinct(keys)) == n
+    members = F.struct(F.when(unique, texts).otherwise(merged(texts)).alias("texts"),
+                       F.when(unique, values).otherwise(merged(values)).alias("values"))
     # The reader stops after the first value; text after the object's closing
     # brace (other than white space) makes the message invalid.
     trimmed = F.btrim(text, F.lit(_JSON_WS))
     one_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(one_object & parsed.isNotNull(), members)
+    parsed_both = texts_map.isNotNull() & values_map.isNotNull()
+    return F.when(one_object & parsed_both, members)
 
 
 def json_entries(text: Column) -> Column:
@@ -58,9 +70,18 @@ def json_entries(text: Column) -> Column:
     return object_members(parse_object(text), text)
 
 
+def member_count(entries: Column) -> Column:
+    return F.size(entries["texts"])
+
+
+def entry_text(entries: Column, position: int) -> Column:
+    """The text of the member at 1-based ``position``; null when absent or JSON null."""
+    return F.get(entries["texts"], position - 1)
+
+
 def entry_value(entries: Column, position: int) -> Column:
     """The variant value at 1-based ``position``; null when absent."""
-    return F.get(entries, position - 1)
+    return F.get(entries["values"], position - 1)
 
 
 def json_type(v: Column) -> Column:
@@ -81,13 +102,6 @@ def is_json_float(v: Column) -> Column:
     return t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
-def value_text(v: Column) -> Column:
-    """A member's text: a string's decoded content, other JSON as its text, null as null."""
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(json_type(v) == "STRING", F.variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
-
-
 def json_values(text: Column) -> Column:
     """``array<string>`` of a JSON object's member texts in document order, keys dropped."""
-    return F.transform(json_entries(text), value_text)
+    return json_entries(text)["texts"]

@@ -50,12 +50,16 @@ def card_contributions(stmts: DataFrame, rules: R.CardRules = R.DEFAULT_CARD_RUL
 
 
 def loan_contributions(pays: DataFrame, personal: Column | None = None,
-                       valid: Column | None = None, keep: list[str] = ()) -> DataFrame:
+                       valid: Column | None = None, keep: list[str] = (),
+                       paid_on: Column | None = None) -> DataFrame:
     """Loan payments as contributions: a valid personal-loan row gives its due month.
 
     ``personal`` defaults to the stripped-category test on ``loan_category``;
     a personal row without a due date is invalid and contributes nothing.
+    ``paid_on`` is the payment date (default the ``payment_date`` column); it
+    only decides whether a payment was on time, for the documented rule.
     """
+    paid_on = F.col("payment_date") if paid_on is None else paid_on
     personal = is_personal_category(F.col("loan_category")) if personal is None else personal
     personal = F.coalesce(personal, F.lit(False))
     ok = personal & F.col("due_date").isNotNull()
@@ -66,7 +70,7 @@ def loan_contributions(pays: DataFrame, personal: Column | None = None,
     return pays.select(*keep, "customer_id", "event_time", _null_int().alias("points"),
                        F.when(ok, F.month("due_date")).cast("int").alias("due_month"),
                        ok.alias("personal"),
-                       F.when(ok, F.coalesce(F.col("payment_date") <= F.col("due_date"),
+                       F.when(ok, F.coalesce(paid_on <= F.col("due_date"),
                                              F.lit(False))).alias("on_time"),
                        invalid.alias("invalid"),
                        F.lit("loan").alias("side"))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.detector import card_contributions, loan_contributions
-from arrears.functions.json import (entry_value, is_json_string, json_entries, object_members,
-                                   parse_object, value_text)
+from arrears.functions.json import (entry_text, entry_value, is_json_string, json_entries,
+                                   json_values, member_count, object_members, parse_object)
 from arrears.functions.text import is_personal_category, strip_ws
 from arrears.functions.values import parse_dmy, to_amount
 
@@ -58,22 +58,23 @@ def decode_card_records(feed: DataFrame, keep: list[str] | None = None) -> DataF
     keep = keep if keep is not None else feed.columns
     e = F.col("e")
     v = {name: entry_value(e, i + 1) for i, name in enumerate(CARD_FIELDS)}
+    t = {name: entry_text(e, i + 1) for i, name in enumerate(CARD_FIELDS)}
     amounts = {name: to_amount(v[name]) for name in ("max_credit_limit", "total_spent",
                                                      "cleared_amount")}
     decoded = _entries(feed, keep).select(
         *keep, "e",
-        value_text(v["customer_id"]).alias("customer_id"),
+        t["customer_id"].alias("customer_id"),
         is_json_string(v["customer_id"]).alias("_cid_ok"),
-        value_text(v["relationship_no"]).alias("relationship_no"),
-        value_text(v["card_type"]).alias("card_type"),
+        t["relationship_no"].alias("relationship_no"),
+        t["card_type"].alias("card_type"),
         *[a.alias(n) for n, a in amounts.items()],
-        value_text(v["cash_withdrawn"]).alias("cash_withdrawn"),
-        value_text(v["last_date"]).alias("last_date"),
+        t["cash_withdrawn"].alias("cash_withdrawn"),
+        t["last_date"].alias("last_date"),
     )
     amounts_ok = (F.col("max_credit_limit").isNotNull() & F.col("total_spent").isNotNull()
                   & F.col("cleared_amount").isNotNull())
     reason = (F.when(F.col("e").isNull(), "not_json")
-              .when(F.size("e") != len(CARD_FIELDS), "field_count")
+              .when(member_count(F.col("e")) != len(CARD_FIELDS), "field_count")
               .when(~F.col("_cid_ok"), "bad_customer_id")
               .when(~amounts_ok, "bad_amount"))
     return decoded.select(*keep, *CARD_FIELDS, reason.alias("reason"))
@@ -88,22 +89,23 @@ def decode_loan_records(feed: DataFrame, keep: list[str] | None = None) -> DataF
     keep = keep if keep is not None else feed.columns
     e = F.col("e")
     v = {name: entry_value(e, i + 1) for i, name in enumerate(LOAN_FIELDS)}
+    t = {name: entry_text(e, i + 1) for i, name in enumerate(LOAN_FIELDS)}
     decoded = _entries(feed, keep).select(
         *keep, "e",
-        value_text(v["customer_id"]).alias("customer_id"),
+        t["customer_id"].alias("customer_id"),
         is_json_string(v["customer_id"]).alias("_cid_ok"),
-        value_text(v["customer_category"]).alias("customer_category"),
-        value_text(v["loan_id"]).alias("loan_id"),
-        value_text(v["loan_category"]).alias("loan_category"),
+        t["customer_category"].alias("customer_category"),
+        t["loan_id"].alias("loan_id"),
+        t["loan_category"].alias("loan_category"),
         F.coalesce(is_json_string(v["loan_category"])
-                   & is_personal_category(value_text(v["loan_category"])),
+                   & is_personal_category(t["loan_category"]),
                    F.lit(False)).alias("is_personal"),
-        parse_dmy(value_text(v["due_date"])).alias("due_date"),
-        value_text(v["due_amount"]).alias("due_amount"),
-        value_text(v["payment_date"]).alias("payment_date"),
+        parse_dmy(t["due_date"]).alias("due_date"),
+        t["due_amount"].alias("due_amount"),
+        t["payment_date"].alias("payment_date"),
     )
     reason = (F.when(F.col("e").isNull(), "not_json")
-              .when(F.size("e") != len(LOAN_FIELDS), "field_count")
+              .when(member_count(F.col("e")) != len(LOAN_FIELDS), "field_count")
               .when(~F.col("_cid_ok"), "bad_customer_id")
               .when(F.col("is_personal") & F.col("due_date").isNull(), "bad_due_date"))
     return decoded.select(*keep, *LOAN_FIELDS, "is_personal", reason.alias("reason"))
@@ -136,14 +138,14 @@ def quarantine(decoded: DataFrame, source: str) -> DataFrame:
 def message_field_values(msgs: DataFrame, source: str) -> DataFrame:
     """Each message's values in document order, keys discarded; null unless one JSON object."""
     return msgs.select(F.lit(source).alias("source"), "msg_id",
-                       F.transform(json_entries(F.col("data")), value_text).alias("field_values"))
+                       json_values(F.col("data")).alias("field_values"))
 
 
 def card_amounts(msgs: DataFrame) -> DataFrame:
     """The three amounts the card rules read, as integers, for messages of exactly 8 values."""
     e = F.col("e")
     parsed = msgs.select("msg_id", json_entries(F.col("data")).alias("e"))
-    return (parsed.where(F.size(e) == len(CARD_FIELDS))
+    return (parsed.where(member_count(e) == len(CARD_FIELDS))
             .select("msg_id",
                     to_amount(entry_value(e, 4)).alias("max_credit_limit"),
                     to_amount(entry_value(e, 5)).alias("total_spent"),
@@ -157,8 +159,8 @@ def due_date_texts(msgs: DataFrame) -> DataFrame:
     """The fifth value of loan messages with at least 5 values, raw and read as a date."""
     e = F.col("e")
     parsed = msgs.select("msg_id", json_entries(F.col("data")).alias("e"))
-    raw = value_text(entry_value(e, 5))
-    return (parsed.where(F.size(e) >= 5)
+    raw = entry_text(e, 5)
+    return (parsed.where(member_count(e) >= 5)
             .select("msg_id", raw.alias("raw"))
             .select("msg_id", "raw", parse_dmy(F.col("raw")).alias("due_date")))
 
@@ -193,4 +195,5 @@ def loan_feed_contributions(feed: DataFrame, keep: list[str] = ("msg_id",)) -> D
     """Decoded loan messages as detector contributions; rejected records contribute nothing."""
     rows = decode_loan_records(feed, keep=[*keep, "event_time"])
     return loan_contributions(rows, personal=F.col("is_personal"),
-                              valid=F.col("reason").isNull(), keep=list(keep))
+                              valid=F.col("reason").isNull(), keep=list(keep),
+                              paid_on=parse_dmy(F.col("payment_date")))

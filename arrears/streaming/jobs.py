@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from arrears.functions.values import parse_dmy
 from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling, window_bounds
 from arrears.operators import detector as D
 from arrears.operators import messages as M
@@ -55,7 +56,8 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
     loan_rows = _usable(M.decode_loan_records(loan, keep=keep))
     typed = D.detect_defaulters(
         D.card_contributions(card_rows, valid=F.col("valid")),
-        D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid")),
+        D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid"),
+                             paid_on=parse_dmy(F.col("payment_date"))),
         window_seconds)
     bad = _rejected(spark, card_path, "card", layout).unionByName(
         _rejected(spark, loan_path, "loan", layout))
@@ -141,7 +143,8 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     state_dir = fresh_dir(spark, "streams")
     loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan")
     rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"]))
-    contrib = D.loan_contributions(rows, personal=F.col("is_personal"), valid=F.col("valid"))
+    contrib = D.loan_contributions(rows, personal=F.col("is_personal"), valid=F.col("valid"),
+                                   paid_on=parse_dmy(F.col("payment_date")))
     typed = D.detect_defaulters(None, contrib, window_seconds)
     out = typed.select("window_start", "window_end", "customer_id", "missed_payments",
                        "longest_missed_run", F.col("loan_verdict").alias("verdict"))

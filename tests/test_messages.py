@@ -140,16 +140,43 @@ def test_json_values_match_python_json(spark):
                     assert g == py_text(w)
 
 
-def test_json_values_over_feeds(spark, odd_dir):
-    got = Counter()
-    for r in FP.json_values(spark, odd_dir).collect():
-        got[(r.source, r.msg_id, None if r.field_values is None else len(r.field_values))] += 1
-    want = Counter()
-    for source in ("card", "loan"):
-        for mid, data in _feed_rows(odd_dir, f"{source}_msgs"):
-            vals = py_values(data)
-            want[(source, mid, None if vals is None else len(vals))] += 1
-    assert got == want
+def raw_texts(text):
+    """Member texts with numbers exactly as written; nested values as parsed objects."""
+    try:
+        obj = json.loads(text, parse_float=lambda x: ("number", x),
+                         parse_int=lambda x: ("number", x), parse_constant=lambda x: ("number", x))
+    except (ValueError, TypeError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out = []
+    for v in obj.values():
+        if isinstance(v, tuple) and v[0] == "number":
+            out.append(v[1])
+        elif isinstance(v, (list, dict)):
+            out.append(("nested", v))
+        else:
+            out.append(py_text(v))
+    return out
+
+
+def test_json_values_over_feeds_keep_text_as_written(spark, odd_dir, medium_dir):
+    for folder in (odd_dir, medium_dir):
+        got = {}
+        for r in FP.json_values(spark, folder).collect():
+            got.setdefault((r.source, r.msg_id), r.field_values)
+        for source in ("card", "loan"):
+            for mid, data in _feed_rows(folder, f"{source}_msgs"):
+                want, values = raw_texts(data), got[(source, mid)]
+                if want is None:
+                    assert values is None, data
+                    continue
+                assert values is not None and len(values) == len(want), data
+                for g, w in zip(values, want):
+                    if isinstance(w, tuple):
+                        assert json.loads(g) is not None
+                    else:
+                        assert g == w, data
 
 
 def test_quarantine_reasons_match_brute_force(spark, odd_dir):

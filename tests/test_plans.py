@@ -56,8 +56,9 @@ def test_detector_reads_only_the_columns_it_needs(spark, small_dir):
 
 
 def test_feed_messages_are_parsed_once(spark, small_dir):
+    # Two readings (text and typed) of each message, for each of the two feeds.
     plan = _plan(feeds.detect_defaulters_feeds_batch(spark, small_dir))
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json") == 4
 
 
 def test_month_expansion_handles_large_repeats(spark):
