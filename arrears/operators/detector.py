@@ -82,6 +82,13 @@ def invalid_row_metrics() -> list[Column]:
             F.count_if((F.col("side") == "loan") & F.col("invalid")).alias("invalid_loan_rows")]
 
 
+def invalid_rows(card_rows: DataFrame, loan_rows: DataFrame) -> DataFrame:
+    """Rows the detector leaves out, per side: ``side, rows``, only sides that have any."""
+    rows = card_rows.select("side", "invalid").unionByName(loan_rows.select("side", "invalid"))
+    return (rows.where(F.col("invalid")).groupBy("side")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def _profile_aggregates(documented: bool) -> list[Column]:
     month = F.col("due_month")
     if documented:

@@ -14,6 +14,7 @@ from arrears.operators import accounts as A
 from arrears.operators import cards as C
 from arrears.operators import detector as D
 from arrears.operators import loans as L
+from arrears.operators import messages as M
 from arrears.operators import report as RP
 from arrears.session import fresh_table_name
 from arrears.sources import sinks
@@ -167,11 +168,9 @@ def verdict_histogram(spark: SparkSession, data_dir: str,
 
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    from arrears.operators.messages import category_texts
-
     raw = (T.loan_accounts(spark, data_dir).select(F.col("loan_category").alias("raw"))
            .unionByName(T.loan_pays(spark, data_dir).select(F.col("loan_category").alias("raw"))))
-    return category_texts(raw)
+    return M.category_texts(raw)
 
 
 # -- the detector over landed tables -----------------------------------------
@@ -194,6 +193,20 @@ def detect_defaulters_landed(spark: SparkSession, data_dir: str,
     return D.detect_defaulters(card, loan, window_seconds, observation=observation)
 
 
+def invalid_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the landed detector leaves out, per table and reason.
+
+    ``card_stmts`` rows without a limit, spend or cleared amount cannot be
+    scored; personal-loan rows of ``loan_pays`` without a due date cannot be
+    placed in a month.
+    """
+    card, loan = _landed_contributions(spark, data_dir)
+    reasons = {"card": ("card_stmts", "missing_amount"), "loan": ("loan_pays", "missing_due_date")}
+    table = F.when(F.col("side") == "card", reasons["card"][0]).otherwise(reasons["loan"][0])
+    reason = F.when(F.col("side") == "card", reasons["card"][1]).otherwise(reasons["loan"][1])
+    return D.invalid_rows(card, loan).select(table.alias("table"), reason.alias("reason"), "rows")
+
+
 def documented_defaulters(spark: SparkSession, data_dir: str,
                           window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     card, loan = _landed_contributions(spark, data_dir)

@@ -314,6 +314,15 @@ WHERE {_PERSONAL} AND due_date IS NOT NULL"""
 
 _CUSTOMER_RUNS = _runs(_CUSTOMER_DUE_MONTHS, "customer_id")
 
+INVALID_LANDED_ROWS = f"""
+SELECT * FROM (
+  SELECT 'card_stmts' AS "table", 'missing_amount' AS reason, count(*) AS rows
+  FROM card_stmts WHERE max_credit_limit IS NULL OR total_spent IS NULL OR cleared_amount IS NULL
+  UNION ALL
+  SELECT 'loan_pays', 'missing_due_date', count(*)
+  FROM loan_pays WHERE {_PERSONAL} AND due_date IS NULL
+) r WHERE rows > 0"""
+
 DEFAULTERS_ALL_TIME = f"""
 SELECT customer_id, card_points, missed_payments, longest_missed_run,
        coalesce(loan_verdict, 0) AS loan_verdict,
@@ -472,6 +481,7 @@ BY_JOB = {
     "strip_text": STRIP_TEXT,
     "detect_defaulters_landed": DETECT_DEFAULTERS_LANDED,
     "documented_defaulters": DOCUMENTED_DEFAULTERS,
+    "invalid_landed_rows": INVALID_LANDED_ROWS,
     "defaulters_all_time": DEFAULTERS_ALL_TIME,
     "defaulter_report_landed": DEFAULTER_REPORT_LANDED,
     "append_report_table": APPEND_REPORT_TABLE,

@@ -157,3 +157,14 @@ def test_late_message_report_blocks_agree(spark, odd_dir):
     small = Counter(tuple(r) for r in DL.late_message_report(msgs, "card", block_rows=97).collect())
     large = Counter(tuple(r) for r in DL.late_message_report(msgs, "card").collect())
     assert small == large
+
+
+def test_detector_reports_rows_left_out(spark, odd_dir):
+    from pyspark.sql import Observation
+
+    obs = Observation("left_out")
+    landed.detect_defaulters_landed(spark, odd_dir, observation=obs).count()
+    counts = {r.table: r.rows for r in landed.invalid_landed_rows(spark, odd_dir).collect()}
+    assert obs.get == {"invalid_card_rows": counts.get("card_stmts", 0),
+                       "invalid_loan_rows": counts.get("loan_pays", 0)}
+    assert counts["card_stmts"] > 0
