@@ -7,14 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for display and date arithmetic, adaptive
-# execution so shuffle partitions coalesce on small inputs and skewed join
-# partitions are split on large ones.
+# Settings the jobs are built for: UTC for display, adaptive execution so
+# shuffle partitions coalesce on small inputs and skewed join partitions are
+# split on large ones, and RocksDB for streaming state so large window and
+# deduplication state lives off the JVM heap with incremental checkpoints.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

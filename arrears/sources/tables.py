@@ -102,8 +102,10 @@ def spread(df: DataFrame) -> DataFrame:
     task.  Large inputs already have many splits and are left as they are,
     so the extra shuffle only ever moves small inputs.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 

@@ -260,11 +260,13 @@ def window_activity_stream(spark: SparkSession, data_dir: str,
 
 def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
                                        window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                                       rsd: float = 0.02) -> DataFrame:
+                                       rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct card customers per window, as a stream.
 
-    The sketch is the aggregation state, so state per window stays a few KB
-    however many customers it holds.
+    The sketch is the aggregation state, so state per window is fixed (2^16
+    registers, about 48 KB, at the default ``rsd``) however many customers it
+    holds; with zero lateness only the open windows keep state.  That many
+    registers keep small windows, counted by linear counting, all but exact.
     """
     state_dir = fresh_dir(spark, "streams")
     card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card")
