@@ -63,10 +63,15 @@ def card_scores_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_statements(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Upsert the current statement per account and month into ``table`` and return it."""
+    """Upsert the current statement per account and month into ``table`` and return it.
+
+    The table is partitioned by statement month, so a merge rewrites only the
+    months its input touches.
+    """
     table = table or fresh_table_name("latest_statements")
     updates = C.latest_statements(T.card_stmts(spark, data_dir))
-    return sinks.merge_table(spark, table, updates, C.merge_latest)
+    merged = sinks.merge_partitions(spark, table, updates, C.merge_latest, "stmt_month")
+    return merged.select(*updates.columns)
 
 
 def card_exposure_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.session import shared_dir
 
@@ -73,3 +74,44 @@ def merge_table(spark: SparkSession, table: str, updates: DataFrame,
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def merge_partitions(spark: SparkSession, table: str, updates: DataFrame,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                     partition_column: str) -> DataFrame:
+    """Upsert ``updates`` into a table partitioned by ``partition_column``.
+
+    Only the partitions the updates touch are read (partition pruning), merged
+    and rewritten; the table's other partitions are not read or moved.  The
+    merged partitions are written to a fresh folder and each touched partition
+    is then pointed at its new files, so a reader sees a partition either
+    before or after the merge, never half written.  The touched partition
+    values are the only thing brought to the driver.
+    """
+    version = shared_dir(spark, "tables", table, uuid.uuid4().hex)
+    if not table_exists(spark, table):
+        merged = merge(None, updates)
+        merged.write.mode("error").partitionBy(partition_column).parquet(version)
+        fields = [f for f in merged.schema.fields if f.name != partition_column]
+        part = merged.schema[partition_column]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*fields, part])
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet "
+                  f"PARTITIONED BY (`{partition_column}`) LOCATION '{version}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        return spark.table(table)
+    touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
+    if not touched:
+        return spark.table(table)
+    existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    current = spark.table(table).where(F.col(partition_column).isin(touched))
+    merged = merge(current, updates)
+    merged.write.mode("error").partitionBy(partition_column).parquet(version)
+    for value in touched:
+        spec = f"PARTITION (`{partition_column}` = '{value}')"
+        location = f"{version}/{partition_column}={value}"
+        if str(value) in existing:
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

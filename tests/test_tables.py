@@ -107,13 +107,27 @@ def test_latest_statements_newer_rows_replace_older(spark, odd_dir):
     times = sorted(r.event_time for r in stmts.select("event_time").distinct().collect())
     middle = times[len(times) // 2]
     table = f"latest_{uuid.uuid4().hex[:8]}"
-    sinks.merge_table(spark, table, C.latest_statements(stmts.where(F.col("event_time") < middle)),
-                      C.merge_latest)
-    sinks.merge_table(spark, table, C.latest_statements(stmts.where(F.col("event_time") >= middle)),
-                      C.merge_latest)
-    merged = Counter(tuple(r) for r in spark.table(table).collect())
-    whole = Counter(tuple(r) for r in C.latest_statements(stmts).collect())
-    assert merged == whole
+    for part in (stmts.where(F.col("event_time") < middle),
+                 stmts.where(F.col("event_time") >= middle)):
+        sinks.merge_partitions(spark, table, C.latest_statements(part), C.merge_latest,
+                               "stmt_month")
+    whole = C.latest_statements(stmts)
+    merged = Counter(tuple(r) for r in spark.table(table).select(*whole.columns).collect())
+    assert merged == Counter(tuple(r) for r in whole.collect())
+
+
+def test_partition_merge_rewrites_only_touched_months(spark, odd_dir):
+    stmts = T.card_stmts(spark, odd_dir)
+    table = f"latest_{uuid.uuid4().hex[:8]}"
+    sinks.merge_partitions(spark, table, C.latest_statements(stmts), C.merge_latest, "stmt_month")
+    before = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    march = stmts.where(F.date_format("last_date", "yyyy-MM") == "2019-03")
+    sinks.merge_partitions(spark, table, C.latest_statements(march), C.merge_latest, "stmt_month")
+    files = {r.f.split("/stmt_month=")[1].split("/")[0]: r.f.split("/stmt_month=")[0]
+             for r in spark.table(table).select(F.input_file_name().alias("f")).collect()}
+    moved = {m for m, root in files.items() if root != files["2019-01"]}
+    assert moved == {"2019-03"}
+    assert {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()} == before
 
 
 def test_status_merge_in_slices_equals_one_run(spark, small_dir):
