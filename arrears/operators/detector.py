@@ -146,6 +146,33 @@ def detect_defaulters(card_rows: DataFrame | None, loan_rows: DataFrame | None,
     return _finish(grouped, [*window_bounds(), F.col("customer_id")], documented, loan_rules)
 
 
+def detect_defaulters_per_message(card_rows: DataFrame, loan_rows: DataFrame,
+                                  window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """``detect_defaulters`` over contributions that may hold redelivered copies.
+
+    Both inputs carry ``msg_id``; copies of a message are identical.  A first
+    aggregation keeps one contribution per (window, customer, side, message),
+    partially before its shuffle, so however many copies one message has they
+    collapse where they are read; a second aggregation judges each (window,
+    customer).  On a stream both are windowed aggregations: the first holds a
+    message until its window closes, which also drops late copies, and the
+    second takes the first one's window as its event time.
+    """
+    rows = card_rows.unionByName(loan_rows)
+    per_message = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
+                                "customer_id", "side", "msg_id")
+                   .agg(F.max("points").alias("points"),
+                        F.max("due_month").alias("due_month"),
+                        F.max(F.col("personal").cast("int")).alias("personal")))
+    grouped = (per_message
+               .groupBy(tumbling(F.window_time("window"), window_seconds).alias("window"),
+                        "customer_id")
+               .agg(F.sum("points").alias("card_points"),
+                    F.sum("personal").alias("n"),
+                    F.coalesce(F.bit_or(R.month_bit(F.col("due_month"))), F.lit(0)).alias("mask")))
+    return _finish(grouped, [*window_bounds(), F.col("customer_id")], False, None)
+
+
 def detect_defaulters_all_time(card_rows: DataFrame, loan_rows: DataFrame, *,
                                documented: bool = False,
                                loan_rules: R.LoanRules | None = None) -> DataFrame:

@@ -47,18 +47,23 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
     The quarantine stream is stateless: it copies every rejected delivery as it
     arrives, so it needs no watermark, deduplication state or end marker.
     """
+    # Redelivered copies are collapsed by the detector's per-message aggregation,
+    # which combines copies before its shuffle, instead of a deduplication step.
     card = feed_stream(spark, card_path, state_dir, "card", bounded=bounded,
-                       flush_time=flush_time, layout=layout, delay=delay)
+                       flush_time=flush_time, layout=layout, delay=delay, dedupe=False)
     loan = feed_stream(spark, loan_path, state_dir, "loan", bounded=bounded,
-                       flush_time=flush_time, layout=layout, delay=delay)
+                       flush_time=flush_time, layout=layout, delay=delay, dedupe=False)
     keep = ["msg_id", "event_time", "marker"]
     card_rows = _usable(M.decode_card_records(card, keep=keep))
     loan_rows = _usable(M.decode_loan_records(loan, keep=keep))
-    typed = D.detect_defaulters(
-        D.card_contributions(card_rows, valid=F.col("valid")),
-        D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid"),
-                             paid_on=parse_dmy(F.col("payment_date"))),
-        window_seconds)
+    card_c = D.card_contributions(card_rows, valid=F.col("valid"), keep=["msg_id"])
+    loan_c = D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid"),
+                                  keep=["msg_id"])
+    if layout == "broker":
+        typed = D.detect_defaulters_per_message(card_c, loan_c, window_seconds)
+    else:
+        # The published layout has no message ids: every row is its own message.
+        typed = D.detect_defaulters(card_c.drop("msg_id"), loan_c.drop("msg_id"), window_seconds)
     bad = _rejected(spark, card_path, "card", layout).unionByName(
         _rejected(spark, loan_path, "loan", layout))
     return typed, bad

@@ -163,3 +163,17 @@ def test_window_activity_counts(spark, small_dir):
     raw = {s: spark.read.parquet(f"{small_dir}/{s}_msgs.parquet").select("msg_id").distinct().count()
            for s in ("card", "loan")}
     assert {r.source: r.m for r in total} == raw
+
+
+def test_many_copies_of_one_message_count_once(spark, tmp_path):
+    # Made-up feed: one card message redelivered 500 times, one loan message twice.
+    card_dir, loan_dir = str(tmp_path / "card"), str(tmp_path / "loan")
+    copies = [(7, T0 + dt.timedelta(seconds=5), None, _card("CT1", 500, 101))] * 500
+    spark.createDataFrame(copies, MESSAGE_ENVELOPE).write.parquet(card_dir)
+    loans = [(8, T0 + dt.timedelta(seconds=6), None, _loan("CT1", 4))] * 2
+    spark.createDataFrame(loans, MESSAGE_ENVELOPE).write.parquet(loan_dir)
+    table = f"report_{uuid.uuid4().hex[:8]}"
+    S.detect_defaulters_stream_job(spark, card_dir, loan_dir, table,
+                                   state_dir=str(tmp_path / "state"))
+    assert [tuple(r) for r in spark.table(table).collect()] == [
+        ("CT1", " 3fraud_points", " 11 missed", "Yes")]
