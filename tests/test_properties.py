@@ -41,10 +41,8 @@ def brute_detector(stmts, pays):
         p = int(short) + int(spent == limit and cleared < spent) + int(spent == limit and short)
         key = (s // 60, cid)
         points[key] = points.get(key, 0) + p
-    white = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0     　" + \
-        "".join(chr(c) for c in range(0x2000, 0x200B))
     for cid, cat, due, s in pays:
-        if cat is not None and cat.strip(white) == "Personal_Loan" and due is not None:
+        if cat is not None and cat.strip(WS) == "Personal_Loan" and due is not None:
             months[(s // 60, cid)].append(due.month)
     out = Counter()
     for key in set(points) | set(months):
