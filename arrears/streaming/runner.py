@@ -61,16 +61,42 @@ def feed_stream(spark: SparkSession, path: str, state_dir: str, name: str, *,
     return stream
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: the configured shuffle partitions, at most 2 x cores.
+
+    Every stateful operator keeps one state store per partition and visits all
+    of them in every micro-batch, so more partitions than the cluster can run
+    at once only add overhead.
+    """
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None, table: str | None = None,
           bounded: bool = True, output_mode: str = "append",
-          processing_time: str = "10 seconds") -> StreamingQuery:
-    """Start a query into a parquet folder or a catalog table."""
+          processing_time: str = "10 seconds", partitions: int | None = None) -> StreamingQuery:
+    """Start a query into a parquet folder or a catalog table.
+
+    The query's state partitions (``partitions``, default ``state_partitions``)
+    are fixed in its checkpoint when it first starts; a restart keeps them.
+    """
+    spark = df.sparkSession
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if bounded
               else writer.trigger(processingTime=processing_time))
-    if table is not None:
-        return writer.toTable(table)
-    return writer.format("parquet").start(path)
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    # A query copies the session's settings when it starts, so the setting is
+    # only changed around the start call.
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions or state_partitions(spark)))
+    try:
+        if table is not None:
+            return writer.toTable(table)
+        return writer.format("parquet").start(path)
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
 def run_to_folder(spark: SparkSession, df: DataFrame, state_dir: str | None = None) -> DataFrame:
