@@ -50,9 +50,9 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
     # Redelivered copies are collapsed by the detector's per-message aggregation,
     # which combines copies before its shuffle, instead of a deduplication step.
     card = feed_stream(spark, card_path, state_dir, "card", bounded=bounded,
-                       flush_time=flush_time, layout=layout, delay=delay, dedupe=False)
+                       flush_time=flush_time, layout=layout, delay=delay)
     loan = feed_stream(spark, loan_path, state_dir, "loan", bounded=bounded,
-                       flush_time=flush_time, layout=layout, delay=delay, dedupe=False)
+                       flush_time=flush_time, layout=layout, delay=delay)
     keep = ["msg_id", "event_time", "marker"]
     card_rows = _usable(M.decode_card_records(card, keep=keep))
     loan_rows = _usable(M.decode_loan_records(loan, keep=keep))
@@ -127,7 +127,7 @@ def card_points_stream(spark: SparkSession, data_dir: str,
                        window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Final card totals above zero per customer and publish-time window, as a stream."""
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card")
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
     rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"]))
     scored = D.card_contributions(rows, valid=F.col("valid"))
     sums = (scored.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
@@ -146,7 +146,7 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     so they still advance event time.
     """
     state_dir = fresh_dir(spark, "streams")
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan")
+    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
     rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"]))
     contrib = D.loan_contributions(rows, personal=F.col("is_personal"), valid=F.col("valid"),
                                    paid_on=parse_dmy(F.col("payment_date")))
@@ -156,34 +156,44 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     return run_to_folder(spark, out, state_dir)
 
 
-def _both_feeds(spark: SparkSession, data_dir: str, state_dir: str,
-                bounded: bool = False) -> DataFrame:
+def _both_feeds(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Both feeds, one row per message (markers removed), with ``source``."""
     card_path, loan_path = _paths(data_dir)
-    card = feed_stream(spark, card_path, state_dir, "card", bounded=bounded)
-    loan = feed_stream(spark, loan_path, state_dir, "loan", bounded=bounded)
+    card = feed_stream(spark, card_path, state_dir, "card", dedupe=True)
+    loan = feed_stream(spark, loan_path, state_dir, "loan", dedupe=True)
     return (card.withColumn("source", F.lit("card"))
-            .unionByName(loan.withColumn("source", F.lit("loan"))))
+            .unionByName(loan.withColumn("source", F.lit("loan")))
+            .where(~F.col("marker")))
+
+
+def _one_feed(spark: SparkSession, path: str, state_dir: str, name: str) -> DataFrame:
+    """One feed as ``msg_id, value, event_time`` (the publish time), one row per message."""
+    feed = feed_stream(spark, path, state_dir, name, dedupe=True)
+    return feed.where(~F.col("marker")).select(
+        "msg_id", "value", F.col("publish_time").alias("event_time"))
 
 
 def card_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card feed as a stream: one ``msg_id, value, event_time`` row per message."""
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", bounded=False)
-    return run_to_folder(spark, card.select("msg_id", "value", "event_time"), state_dir)
+    return run_to_folder(spark, _one_feed(spark, _paths(data_dir)[0], state_dir, "card"),
+                         state_dir)
 
 
 def loan_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan feed as a stream, read independently of the card feed."""
     state_dir = fresh_dir(spark, "streams")
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", bounded=False)
-    return run_to_folder(spark, loan.select("msg_id", "value", "event_time"), state_dir)
+    return run_to_folder(spark, _one_feed(spark, _paths(data_dir)[1], state_dir, "loan"),
+                         state_dir)
 
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's event time, which is its publish time, per source and message id."""
     state_dir = fresh_dir(spark, "streams")
     both = _both_feeds(spark, data_dir, state_dir)
-    return run_to_folder(spark, both.select("source", "msg_id", "event_time"), state_dir)
+    return run_to_folder(spark, both.select("source", "msg_id",
+                                            F.col("publish_time").alias("event_time")),
+                         state_dir)
 
 
 def tumbling_window(spark: SparkSession, data_dir: str,
@@ -191,7 +201,7 @@ def tumbling_window(spark: SparkSession, data_dir: str,
     """Every message's epoch-aligned, half-open window of publish time."""
     state_dir = fresh_dir(spark, "streams")
     both = _both_feeds(spark, data_dir, state_dir)
-    w = tumbling(F.col("event_time"), window_seconds)
+    w = tumbling(F.col("publish_time"), window_seconds)
     return run_to_folder(spark, both.select("source", "msg_id", w.alias("window"))
                          .select("source", "msg_id", *window_bounds()), state_dir)
 
@@ -204,7 +214,9 @@ def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     state_dir = fresh_dir(spark, "streams")
     both = _both_feeds(spark, data_dir, state_dir)
-    return run_to_folder(spark, both.select("source", "msg_id", "event_time"), state_dir)
+    return run_to_folder(spark, both.select("source", "msg_id",
+                                            F.col("publish_time").alias("event_time")),
+                         state_dir)
 
 
 def align_streams(spark: SparkSession, data_dir: str,
@@ -215,8 +227,8 @@ def align_streams(spark: SparkSession, data_dir: str,
     policy a window closes only when the slower source has passed its end.
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card")
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan")
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
+    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
     card_rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"]))
     loan_rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"]))
     rows = (card_rows.select("customer_id", "event_time", "valid", F.lit("card").alias("side"))
@@ -239,8 +251,8 @@ def window_activity_stream(spark: SparkSession, data_dir: str,
     aggregations: per (source, window, customer), then per (source, window).
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card")
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan")
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
+    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
     keep = ["event_time", "marker"]
     card_rows = _usable(M.decode_card_records(card, keep=keep)).withColumn("source", F.lit("card"))
     loan_rows = _usable(M.decode_loan_records(loan, keep=keep)).withColumn("source", F.lit("loan"))
@@ -274,7 +286,7 @@ def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
     registers keep small windows, counted by linear counting, all but exact.
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card")
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
     rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"]))
     est = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"))
            .agg(F.approx_count_distinct(F.when(F.col("valid"), F.col("customer_id")), rsd)

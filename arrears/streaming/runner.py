@@ -9,7 +9,9 @@ flush time (by default the wall clock, so every message already published is
 older).  The marker advances that source's watermark past every window that
 ended before the flush time; it is never decoded, counted or quarantined.
 
-Markers are ordinary files read by their own file stream, so they are part of
+Windowed steps hold rows until the watermark passes their window, so every
+windowed stream here is bounded with markers.  Markers are ordinary files read
+by their own file stream, so they are part of
 the checkpointed offsets: a restart neither re-reads an old marker nor loses a
 window, and the sinks are Spark's exactly-once file and table sinks.
 """
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling
 from arrears.session import fresh_dir
 from arrears.sources import feeds
 
@@ -41,11 +44,11 @@ def write_end_marker(spark: SparkSession, marker_dir: str, flush_time: dt.dateti
 def feed_stream(spark: SparkSession, path: str, state_dir: str, name: str, *,
                 bounded: bool = True, flush_time: dt.datetime | None = None,
                 layout: str = "broker", delay: str = "0 seconds",
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = False) -> DataFrame:
     """A watermarked feed stream ``msg_id, value, event_time, marker`` for one source.
 
     With ``bounded``, an end-of-run marker is added (``marker`` true on it).
-    Redelivered copies are dropped with state bounded by the watermark.
+    With ``dedupe``, redelivered copies are collapsed (see ``collapse_copies``).
     """
     stream = feeds.read_feed(spark, path, streaming=True, layout=layout) \
         .withColumn("marker", F.lit(False))
@@ -57,10 +60,34 @@ def feed_stream(spark: SparkSession, path: str, state_dir: str, name: str, *,
                                     .withColumn("marker", F.lit(True)))
     stream = feeds.with_watermark(stream, delay)
     if dedupe and layout == "broker":
-        stream = stream.dropDuplicates(["msg_id", "event_time", "marker"])
+        stream = collapse_copies(stream)
     return stream
 
 
+def collapse_copies(stream: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """One row per message of a watermarked feed stream, emitted when its window closes.
+
+    Copies of a message are identical deliveries, so a windowed distinct over
+    all columns keeps one; unlike a streaming deduplication it combines copies
+    before its shuffle, so a message delivered a great many times still costs
+    one row per task.  Copies arriving after the window closed are dropped.
+
+    Output: ``msg_id, value, publish_time, marker`` and ``event_time``, the
+    window's ``window_time``, which carries the watermark for later windowed
+    steps and lies in the same window as the publish time.
+    """
+    window = tumbling(F.col("event_time"), window_seconds)
+    # The publish time rides along as microseconds: a stream has one event-time
+    # column, and here that is the window.
+    published = F.unix_micros("event_time").alias("published")
+    # ``marker`` is an aggregate, not a grouping key: a later filter on it must
+    # not be pushed below the watermark, or markers would stop advancing it.
+    return (stream.groupBy(window.alias("window"), "msg_id", "value", published)
+            .agg(F.max("marker").alias("marker"))
+            .select("msg_id", "value", F.timestamp_micros("published").alias("publish_time"),
+                    "marker", F.window_time("window").alias("event_time")))
+
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

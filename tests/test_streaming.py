@@ -177,3 +177,19 @@ def test_many_copies_of_one_message_count_once(spark, tmp_path):
                                    state_dir=str(tmp_path / "state"))
     assert [tuple(r) for r in spark.table(table).collect()] == [
         ("CT1", " 3fraud_points", " 11 missed", "Yes")]
+
+
+def test_monitor_streams_keep_a_much_copied_message_once(spark, tmp_path):
+    # Made-up feed folders: one card message delivered 400 times, two other messages.
+    folder = str(tmp_path)
+    rows = ([(7, T0 + dt.timedelta(seconds=5), None, _card("CT1", 500, 101))] * 400
+            + [(8, T0 + dt.timedelta(seconds=70), None, _card("CT2", 500, 500))])
+    spark.createDataFrame(rows, MESSAGE_ENVELOPE).write.parquet(f"{folder}/card_msgs.parquet")
+    loans = [(9, T0 + dt.timedelta(seconds=6), None, _loan("CT1", 2))]
+    spark.createDataFrame(loans, MESSAGE_ENVELOPE).write.parquet(f"{folder}/loan_msgs.parquet")
+    assert sorted(r.msg_id for r in S.card_source(spark, folder).collect()) == [7, 8]
+    points = [(r.customer_id, r.card_points) for r in S.card_points_stream(spark, folder).collect()]
+    assert points == [("CT1", 3)]
+    activity = Counter((r.source, r.messages, r.valid, r.customers)
+                       for r in S.window_activity_stream(spark, folder).collect())
+    assert activity == Counter({("card", 1, 1, 1): 2, ("loan", 1, 1, 1): 1})
