@@ -277,13 +277,14 @@ def window_activity_stream(spark: SparkSession, data_dir: str,
 
 def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
                                        window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                                       rsd: float = 0.005) -> DataFrame:
+                                       rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct card customers per window, as a stream.
 
-    The sketch is the aggregation state, so state per window is fixed (2^16
-    registers, about 48 KB, at the default ``rsd``) however many customers it
-    holds; with zero lateness only the open windows keep state.  That many
-    registers keep small windows, counted by linear counting, all but exact.
+    The sketch is the aggregation state, so state per window is fixed (2^14
+    registers, about 12 KB, at the default ``rsd``) however many customers it
+    holds; with zero lateness only the open windows keep state.  Small windows
+    are counted by linear counting over that many registers, so they are exact
+    unless two customers share a register (about n^2 / 32768 for n customers).
     """
     state_dir = fresh_dir(spark, "streams")
     card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
