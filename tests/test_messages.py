@@ -6,10 +6,8 @@ keys are ignored, a repeated key keeps its first position and last value.
 
 import datetime as dt
 import json
-import re
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from arrears.operators import messages as M
 from arrears.plans import feeds as FP
 from arrears.sources import feeds
 
-from brute import (WS, feed_rows, py_amount, py_card_reason, py_dmy, py_loan_reason, py_text,
+from brute import (feed_rows, py_amount, py_card_reason, py_dmy, py_loan_reason, py_text,
                    py_values)
 
 
