@@ -20,12 +20,13 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_stream_detector_equals_batch(spark, small_dir):
-    streamed = S.detect_defaulters_stream(spark, small_dir)
-    batch = D.report_columns(FP.detect_defaulters_feeds_batch(spark, small_dir))
-    assert streamed.columns == batch.columns
-    assert _rows(streamed) == _rows(batch)
-    assert sum(_rows(batch).values()) > 0
+def test_stream_detector_equals_batch(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        streamed = S.detect_defaulters_stream(spark, folder)
+        batch = D.report_columns(FP.detect_defaulters_feeds_batch(spark, folder))
+        assert streamed.columns == batch.columns
+        assert _rows(streamed) == _rows(batch)
+        assert sum(_rows(batch).values()) > 0
 
 
 def test_stream_parts_equal_batch(spark, small_dir):
@@ -193,3 +194,17 @@ def test_monitor_streams_keep_a_much_copied_message_once(spark, tmp_path):
     activity = Counter((r.source, r.messages, r.valid, r.customers)
                        for r in S.window_activity_stream(spark, folder).collect())
     assert activity == Counter({("card", 1, 1, 1): 2, ("loan", 1, 1, 1): 1})
+
+
+def test_command_line_runs_the_detector_once(spark, small_dir, tmp_path):
+    from arrears.__main__ import main
+
+    table = f"report_{uuid.uuid4().hex[:8]}"
+    main(["stream", "--card-feed", f"{small_dir}/card_msgs.parquet",
+          "--loan-feed", f"{small_dir}/loan_msgs.parquet", "--report-table", table,
+          "--state-dir", str(tmp_path / "state"), "--once"])
+    batch = D.report_columns(FP.detect_defaulters_feeds_batch(spark, small_dir))
+    assert _rows(spark.table(table)) == _rows(batch)
+    landed_table = f"report_{uuid.uuid4().hex[:8]}"
+    main(["batch", "--tables", small_dir, "--report-table", landed_table])
+    assert spark.table(landed_table).count() > 0
