@@ -28,21 +28,29 @@ _JSON_WS = " \t\n\r"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def parse_object(text: Column) -> Column:
-    """Both readings of a message: ``struct<t: map<string,string>, v: map<string,variant>>``."""
-    return F.struct(F.from_json(text, "map<string,string>", _JSON_OPTIONS).alias("t"),
+def parse_object(text: Column, with_texts: bool = True) -> Column:
+    """Readings of a message: ``struct<t: map<string,string>, v: map<string,variant>>``.
+
+    Without ``with_texts`` only the typed reading is made (``t`` is null):
+    consumers that read strings and typed amounts need nothing more, and the
+    message is parsed once instead of twice.
+    """
+    texts = (F.from_json(text, "map<string,string>", _JSON_OPTIONS) if with_texts
+             else F.lit(None).cast("map<string,string>"))
+    return F.struct(texts.alias("t"),
                     F.from_json(text, "map<string,variant>", _JSON_OPTIONS).alias("v"))
 
 
-def object_members(parsed: Column, text: Column) -> Column:
+def object_members(parsed: Column, text: Column, with_texts: bool = True) -> Column:
     """Member texts and values in document order from ``parse_object``'s struct.
 
     Null when ``text`` is not exactly one JSON object.  A repeated key counts
     once, at its first position with its last value.  A JSON null member has a
-    null text and a variant null value.
+    null text and a variant null value.  Without ``with_texts`` the texts are
+    null and ``entry_text`` renders each value from its typed reading.
     """
     texts_map, values_map = parsed["t"], parsed["v"]
-    keys = F.map_keys(texts_map)
+    keys = F.map_keys(values_map)
     texts = F.map_values(texts_map)
     values = F.map_values(values_map)
     n = F.size(keys)
@@ -55,14 +63,18 @@ def object_members(parsed: Column, text: Column) -> Column:
             arr, (n - F.array_position(F.reverse(keys), e["key"])).cast("int")))
 
     unique = F.size(F.array_distinct(keys)) == n
-    members = F.struct(F.when(unique, texts).otherwise(merged(texts)).alias("texts"),
+    member_texts = (F.when(unique, texts).otherwise(merged(texts)) if with_texts
+                    else F.lit(None).cast("array<string>"))
+    members = F.struct(member_texts.alias("texts"),
                        F.when(unique, values).otherwise(merged(values)).alias("values"))
     # The reader stops after the first value; text after the object's closing
     # brace (other than white space) makes the message invalid.
     trimmed = F.btrim(text, F.lit(_JSON_WS))
     one_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed_both = texts_map.isNotNull() & values_map.isNotNull()
-    return F.when(one_object & parsed_both, members)
+    parsed_ok = values_map.isNotNull()
+    if with_texts:
+        parsed_ok = parsed_ok & texts_map.isNotNull()
+    return F.when(one_object & parsed_ok, members)
 
 
 def json_entries(text: Column) -> Column:
@@ -71,12 +83,24 @@ def json_entries(text: Column) -> Column:
 
 
 def member_count(entries: Column) -> Column:
-    return F.size(entries["texts"])
+    return F.size(entries["values"])
+
+
+def variant_text(v: Column) -> Column:
+    """A member's text from its typed reading: a string's content, other JSON re-encoded."""
+    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(json_type(v) == "STRING", F.variant_get(v, "$", "string"))
+            .otherwise(F.to_json(v)))
 
 
 def entry_text(entries: Column, position: int) -> Column:
-    """The text of the member at 1-based ``position``; null when absent or JSON null."""
-    return F.get(entries["texts"], position - 1)
+    """The text of the member at 1-based ``position``; null when absent or JSON null.
+
+    Taken from the text reading when it was made, else from the typed reading
+    (identical for strings; numbers may be re-encoded, e.g. ``8000.0`` as ``8000``).
+    """
+    return F.coalesce(F.get(entries["texts"], position - 1),
+                      variant_text(F.get(entries["values"], position - 1)))
 
 
 def entry_value(entries: Column, position: int) -> Column:

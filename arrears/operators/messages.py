@@ -34,7 +34,7 @@ LOAN_FIELDS = ["customer_id", "customer_category", "loan_id", "loan_category",
 REASONS = ["not_json", "field_count", "bad_customer_id", "bad_amount", "bad_due_date"]
 
 
-def _entries(feed: DataFrame, keep: list[str]) -> DataFrame:
+def _entries(feed: DataFrame, keep: list[str], texts: bool = True) -> DataFrame:
     """Parse each message once, behind a generator.
 
     A filter on a decoded field (``reason IS NULL``) would otherwise be pushed
@@ -44,16 +44,19 @@ def _entries(feed: DataFrame, keep: list[str]) -> DataFrame:
     as a column, so the JSON is parsed exactly once per message.
     """
     parsed = feed.select(*keep, "value",
-                         F.explode(F.array(parse_object(F.col("value")))).alias("m"))
-    return parsed.select(*keep, object_members(F.col("m"), F.col("value")).alias("e"))
+                         F.explode(F.array(parse_object(F.col("value"), texts))).alias("m"))
+    return parsed.select(*keep, object_members(F.col("m"), F.col("value"), texts).alias("e"))
 
 
-def decode_card_records(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_card_records(feed: DataFrame, keep: list[str] | None = None,
+                        texts: bool = True) -> DataFrame:
     """Bind card message values by position and validate them.
 
     Adds the eight card fields (amounts the rules read as ``bigint``, other
     values as text) and ``reason``; all other input columns in ``keep`` are
-    carried along.
+    carried along.  ``texts=False`` parses each message once and renders
+    non-string text fields from the typed reading; validation and every field
+    the rules read are the same either way.
     """
     keep = keep if keep is not None else feed.columns
     e = F.col("e")
@@ -61,7 +64,7 @@ def decode_card_records(feed: DataFrame, keep: list[str] | None = None) -> DataF
     t = {name: entry_text(e, i + 1) for i, name in enumerate(CARD_FIELDS)}
     amounts = {name: to_amount(v[name]) for name in ("max_credit_limit", "total_spent",
                                                      "cleared_amount")}
-    decoded = _entries(feed, keep).select(
+    decoded = _entries(feed, keep, texts).select(
         *keep, "e",
         t["customer_id"].alias("customer_id"),
         is_json_string(v["customer_id"]).alias("_cid_ok"),
@@ -80,17 +83,18 @@ def decode_card_records(feed: DataFrame, keep: list[str] | None = None) -> DataF
     return decoded.select(*keep, *CARD_FIELDS, reason.alias("reason"))
 
 
-def decode_loan_records(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_loan_records(feed: DataFrame, keep: list[str] | None = None,
+                        texts: bool = True) -> DataFrame:
     """Bind loan message values by position and validate them.
 
     Adds the seven loan fields (``due_date`` as a date, other values as text),
-    ``is_personal`` and ``reason``.
+    ``is_personal`` and ``reason``; ``texts`` as in ``decode_card_records``.
     """
     keep = keep if keep is not None else feed.columns
     e = F.col("e")
     v = {name: entry_value(e, i + 1) for i, name in enumerate(LOAN_FIELDS)}
     t = {name: entry_text(e, i + 1) for i, name in enumerate(LOAN_FIELDS)}
-    decoded = _entries(feed, keep).select(
+    decoded = _entries(feed, keep, texts).select(
         *keep, "e",
         t["customer_id"].alias("customer_id"),
         is_json_string(v["customer_id"]).alias("_cid_ok"),
@@ -144,7 +148,8 @@ def message_field_values(msgs: DataFrame, source: str) -> DataFrame:
 def card_amounts(msgs: DataFrame) -> DataFrame:
     """The three amounts the card rules read, as integers, for messages of exactly 8 values."""
     e = F.col("e")
-    parsed = msgs.select("msg_id", json_entries(F.col("data")).alias("e"))
+    text = F.col("data")
+    parsed = msgs.select("msg_id", object_members(parse_object(text, False), text, False).alias("e"))
     return (parsed.where(member_count(e) == len(CARD_FIELDS))
             .select("msg_id",
                     to_amount(entry_value(e, 4)).alias("max_credit_limit"),
@@ -187,13 +192,13 @@ def bad_message_counts(card_decoded: DataFrame, loan_decoded: DataFrame) -> Data
 
 def card_feed_contributions(feed: DataFrame, keep: list[str] = ("msg_id",)) -> DataFrame:
     """Decoded card messages as detector contributions; rejected records contribute nothing."""
-    rows = decode_card_records(feed, keep=[*keep, "event_time"])
+    rows = decode_card_records(feed, keep=[*keep, "event_time"], texts=False)
     return card_contributions(rows, valid=F.col("reason").isNull(), keep=list(keep))
 
 
 def loan_feed_contributions(feed: DataFrame, keep: list[str] = ("msg_id",)) -> DataFrame:
     """Decoded loan messages as detector contributions; rejected records contribute nothing."""
-    rows = decode_loan_records(feed, keep=[*keep, "event_time"])
+    rows = decode_loan_records(feed, keep=[*keep, "event_time"], texts=False)
     return loan_contributions(rows, personal=F.col("is_personal"),
                               valid=F.col("reason").isNull(), keep=list(keep),
                               paid_on=parse_dmy(F.col("payment_date")))

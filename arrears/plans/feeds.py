@@ -64,8 +64,8 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str,
 
 
 def bad_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    card = M.decode_card_records(_feed(spark, data_dir, "card_msgs"), keep=["msg_id"])
-    loan = M.decode_loan_records(_feed(spark, data_dir, "loan_msgs"), keep=["msg_id"])
+    card = M.decode_card_records(_feed(spark, data_dir, "card_msgs"), keep=["msg_id"], texts=False)
+    loan = M.decode_loan_records(_feed(spark, data_dir, "loan_msgs"), keep=["msg_id"], texts=False)
     return M.bad_message_counts(card, loan)
 
 

@@ -54,8 +54,8 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
     loan = feed_stream(spark, loan_path, state_dir, "loan", bounded=bounded,
                        flush_time=flush_time, layout=layout, delay=delay)
     keep = ["msg_id", "event_time", "marker"]
-    card_rows = _usable(M.decode_card_records(card, keep=keep))
-    loan_rows = _usable(M.decode_loan_records(loan, keep=keep))
+    card_rows = _usable(M.decode_card_records(card, keep=keep, texts=False))
+    loan_rows = _usable(M.decode_loan_records(loan, keep=keep, texts=False))
     card_c = D.card_contributions(card_rows, valid=F.col("valid"), keep=["msg_id"])
     loan_c = D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid"),
                                   keep=["msg_id"])
@@ -72,7 +72,7 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
 def _rejected(spark: SparkSession, path: str, source: str, layout: str) -> DataFrame:
     feed = feeds.read_feed(spark, path, streaming=True, layout=layout)
     decode = M.decode_card_records if source == "card" else M.decode_loan_records
-    rows = decode(feed, keep=["msg_id", "event_time", "value"])
+    rows = decode(feed, keep=["msg_id", "event_time", "value"], texts=False)
     return M.quarantine(rows.withColumnRenamed("event_time", "publish_time"), source)
 
 
@@ -128,7 +128,7 @@ def card_points_stream(spark: SparkSession, data_dir: str,
     """Final card totals above zero per customer and publish-time window, as a stream."""
     state_dir = fresh_dir(spark, "streams")
     card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
-    rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"]))
+    rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
     scored = D.card_contributions(rows, valid=F.col("valid"))
     sums = (scored.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
                            "customer_id")
@@ -147,7 +147,7 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     """
     state_dir = fresh_dir(spark, "streams")
     loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
-    rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"]))
+    rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"], texts=False))
     contrib = D.loan_contributions(rows, personal=F.col("is_personal"), valid=F.col("valid"),
                                    paid_on=parse_dmy(F.col("payment_date")))
     typed = D.detect_defaulters(None, contrib, window_seconds)
@@ -229,8 +229,8 @@ def align_streams(spark: SparkSession, data_dir: str,
     state_dir = fresh_dir(spark, "streams")
     card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
     loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
-    card_rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"]))
-    loan_rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"]))
+    card_rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
+    loan_rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"], texts=False))
     rows = (card_rows.select("customer_id", "event_time", "valid", F.lit("card").alias("side"))
             .unionByName(loan_rows.select("customer_id", "event_time", "valid",
                                           F.lit("loan").alias("side"))))
@@ -254,8 +254,10 @@ def window_activity_stream(spark: SparkSession, data_dir: str,
     card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
     loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
     keep = ["event_time", "marker"]
-    card_rows = _usable(M.decode_card_records(card, keep=keep)).withColumn("source", F.lit("card"))
-    loan_rows = _usable(M.decode_loan_records(loan, keep=keep)).withColumn("source", F.lit("loan"))
+    card_rows = (_usable(M.decode_card_records(card, keep=keep, texts=False))
+                 .withColumn("source", F.lit("card")))
+    loan_rows = (_usable(M.decode_loan_records(loan, keep=keep, texts=False))
+                 .withColumn("source", F.lit("loan")))
     cols = ["source", "event_time", "marker", "valid",
             F.when(F.col("valid"), F.col("customer_id")).alias("customer")]
     rows = card_rows.select(*cols).unionByName(loan_rows.select(*cols))
@@ -288,7 +290,7 @@ def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
     """
     state_dir = fresh_dir(spark, "streams")
     card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
-    rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"]))
+    rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
     est = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"))
            .agg(F.approx_count_distinct(F.when(F.col("valid"), F.col("customer_id")), rsd)
                 .alias("customers"),

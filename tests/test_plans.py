@@ -56,9 +56,9 @@ def test_detector_reads_only_the_columns_it_needs(spark, small_dir):
 
 
 def test_feed_messages_are_parsed_once(spark, small_dir):
-    # Two readings (text and typed) of each message, for each of the two feeds.
+    # The detector needs only the typed reading: one parse per message, per feed.
     plan = _plan(feeds.detect_defaulters_feeds_batch(spark, small_dir))
-    assert plan.count("from_json") == 4
+    assert plan.count("from_json") == 2
 
 
 def test_month_expansion_handles_large_repeats(spark):
