@@ -85,13 +85,23 @@ def feed_source(spark: SparkSession, path: str, *, streaming: bool = False,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed read, watermarked when streaming, with redelivered copies collapsed.
 
-    The published layout carries no message id, so each row is its own message.
+    In batch, copies collapse with a partial aggregation on the message id.  On
+    a stream they collapse with the windowed distinct of
+    ``arrears.streaming.runner.collapse_copies``, which also combines copies
+    before its shuffle; rows then carry ``publish_time`` and the window time as
+    ``event_time``.  The published layout carries no message id, so each row
+    is its own message.
     """
     feed = read_feed(spark, path, streaming=streaming, layout=layout,
                      max_files_per_trigger=max_files_per_trigger)
+    if layout != "broker":
+        return with_watermark(feed, delay) if streaming else feed
     if streaming:
-        feed = with_watermark(feed, delay)
-    return dedupe_messages(feed) if layout == "broker" else feed
+        from arrears.streaming.runner import collapse_copies
+
+        marked = with_watermark(feed, delay).withColumn("marker", F.lit(False))
+        return collapse_copies(marked).drop("marker")
+    return dedupe_messages(feed)
 
 
 def card_source(spark: SparkSession, path: str, **kwargs) -> DataFrame:
