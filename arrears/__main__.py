@@ -25,14 +25,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--card-feed", required=True, help="folder of card messages")
     stream.add_argument("--loan-feed", required=True, help="folder of loan messages")
     stream.add_argument("--report-table", required=True, help="table the report is appended to")
-    stream.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOW_SECONDS)
-    stream.add_argument("--state-dir", help="checkpoint folder; reuse it to resume")
+    stream.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOW_SECONDS,
+                        help="tumbling window length in seconds (default 60)")
+    stream.add_argument("--state-dir",
+                        help="shared checkpoint folder; reuse it to resume after a stop")
     stream.add_argument("--once", action="store_true",
                         help="process what is available, close every window and stop")
     batch = sub.add_parser("batch", help="append the report for landed tables")
     batch.add_argument("--tables", required=True, help="folder holding card_stmts and loan_pays")
-    batch.add_argument("--report-table", required=True)
-    batch.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOW_SECONDS)
+    batch.add_argument("--report-table", required=True, help="table the report is appended to")
+    batch.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOW_SECONDS,
+                       help="tumbling window length in seconds (default 60)")
     return parser.parse_args(argv)
 
 
