@@ -208,3 +208,29 @@ def test_command_line_runs_the_detector_once(spark, small_dir, tmp_path):
     landed_table = f"report_{uuid.uuid4().hex[:8]}"
     main(["batch", "--tables", small_dir, "--report-table", landed_table])
     assert spark.table(landed_table).count() > 0
+
+
+def test_feed_source_stream_collapses_copies_when_windows_close(spark, tmp_path):
+    # Made-up feed: three copies of one message, then a later message that
+    # moves the watermark past the first window.
+    from arrears.sources import feeds
+
+    folder = str(tmp_path / "card")
+    rows = [(5, T0 + dt.timedelta(seconds=5), None, _card("CT1", 500, 101))] * 3
+    spark.createDataFrame(rows, MESSAGE_ENVELOPE).write.parquet(folder)
+    stream = feeds.card_source(spark, folder, streaming=True)
+    query = (stream.writeStream.format("memory").queryName(f"cards_{uuid.uuid4().hex[:8]}")
+             .outputMode("append").start())
+    try:
+        query.processAllAvailable()
+        assert spark.table(query.name).count() == 0
+        later = [(6, T0 + dt.timedelta(seconds=130), None, _card("CT2", 500, 500))]
+        spark.createDataFrame(later, MESSAGE_ENVELOPE).write.mode("append").parquet(folder)
+        query.processAllAvailable()
+        deadline = time.time() + 30
+        while spark.table(query.name).count() == 0 and time.time() < deadline:
+            time.sleep(0.5)
+        got = [(r.msg_id, r.publish_time) for r in spark.table(query.name).collect()]
+        assert got == [(5, (T0 + dt.timedelta(seconds=5)).replace(tzinfo=None))]
+    finally:
+        query.stop()
