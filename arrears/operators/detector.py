@@ -10,6 +10,10 @@ of two separate aggregates would need three shuffles and two state stores.
 
 Invalid rows stay in the union with null contributions rather than being
 filtered out, so on a stream they still move the watermark.
+
+Inputs that may hold redelivered copies of messages go through
+``detect_defaulters_per_message``, which first keeps one contribution per
+message id (combining copies before its shuffle) and then judges each group.
 """
 
 from __future__ import annotations
