@@ -89,17 +89,23 @@ def late_message_report(spark: SparkSession, data_dir: str,
 
 
 def feed_contributions(spark: SparkSession, card_path: str, loan_path: str,
-                       layout: str = "broker") -> tuple[DataFrame, DataFrame]:
+                       layout: str = "broker",
+                       documented: bool = False) -> tuple[DataFrame, DataFrame]:
     """Both feeds decoded to detector contributions, one row per message id.
 
     Messages are decoded first and deduplicated on the narrow contribution
     rows, so the shuffle that removes redelivered copies carries a few
     columns instead of whole message texts.  Copies of a message are identical
     deliveries, so their contribution rows are equal and a hash ``distinct``
-    (partial before the shuffle) keeps exactly one per message id.
+    (partial before the shuffle) keeps exactly one per message id.  The
+    on-time flag (which parses payment dates) is kept only for the documented
+    rules, so the default detector does not compute it.
     """
     card = M.card_feed_contributions(feeds.read_feed(spark, card_path, layout=layout))
     loan = M.loan_feed_contributions(feeds.read_feed(spark, loan_path, layout=layout))
+    if not documented:
+        card = card.withColumn("on_time", F.lit(None).cast("boolean"))
+        loan = loan.withColumn("on_time", F.lit(None).cast("boolean"))
     if layout == "broker":
         card, loan = card.distinct(), loan.distinct()
     return card.drop("msg_id"), loan.drop("msg_id")
