@@ -14,9 +14,9 @@ import base64
 import os
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -153,17 +153,33 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class Pieces(dict):
-    """Ids of each different piece, merged once and kept for the texts to come."""
+    """Number of each different piece, whose ids are merged once and kept for the texts to come."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.merge = tiktoken.Encoding("pieces", pat_str=WHOLE, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ids, self.ends = array("i"), array("q", [0])
 
-    def __missing__(self, piece: bytes) -> list[int]:
+    def __missing__(self, piece: bytes) -> int:
+        self.ids.extend(self.merge(piece.decode("utf-8")))
+        self.ends.append(len(self.ids))
+        self[piece] = number = len(self)
+        return number
+
+    def forget_many(self) -> None:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        self[piece] = ids = self.merge(piece.decode("utf-8"))
-        return ids
+            self.ids, self.ends = array("i"), array("q", [0])
+
+    def ids_of(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces in a row, and where each piece's ids begin, with their end at last."""
+        self.forget_many()
+        numbers = np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+        ends = np.array(self.ends)
+        begins = ends[numbers]
+        offsets = np.concatenate(([0], np.cumsum(ends[numbers + 1] - begins)))
+        places = np.repeat(begins - offsets[:-1], np.diff(offsets)) + np.arange(offsets[-1])
+        return np.array(self.ids, np.int32)[places], offsets
 
 
 @cache
@@ -171,6 +187,16 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(load_ranks(path))
 
 
+@cache
+def load_strings(path: str) -> pa.Array:
+    """The byte string of every id."""
+    ranks = load_ranks(path)
+    strings = [b""] * (max(ranks.values()) + 1)
+    for string, rank in ranks.items():
+        strings[rank] = string
+    return pa.array(strings, pa.binary())
+
+
 def encode_texts(texts: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and the offsets at which each text's ids begin and end."""
     whole = b"".join(texts)
@@ -182,10 +208,8 @@ def encode_texts(texts: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.nda
     first[np.searchsorted(byte_at, text_at[:-1][np.diff(text_at) > 0])] = True
     starts = byte_at[piece_starts(points, first)] if len(points) else np.zeros(0, np.int64)
     cuts = np.append(starts, len(whole)).tolist()
-    found = [pieces[whole[a:b]] for a, b in zip(cuts, cuts[1:])]
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-    return ids, np.concatenate(([0], np.cumsum(lengths)))[np.searchsorted(starts, text_at)]
+    ids, offsets = pieces.ids_of([whole[a:b] for a, b in zip(cuts, cuts[1:])])
+    return ids, offsets[np.searchsorted(starts, text_at)]
 
 
 def _batches(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -223,13 +247,14 @@ def encode(documents: DataFrame, ranks_path: str, column: str = "text") -> DataF
 def decode(documents: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids in ``column`` stand for; null ids give no bytes."""
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = load_ranks(ranks_path)
-        strings = [b""] * (max(ranks.values()) + 1)
-        for string, rank in ranks.items():
-            strings[rank] = string
-        for batch in batches:
-            yield pa.array([b"".join(map(strings.__getitem__, ids or ())) for ids in batch.to_pylist()], pa.binary())
+    def decoded(lists: pa.Array) -> pa.Array:
+        lists = lists.fill_null([])
+        # The strings of all ids lie in a row, so a text is a slice between two lists' borders.
+        strings = load_strings(ranks_path).take(lists.flatten())
+        borders = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
+        _, offsets, content = strings.buffers()
+        ends = np.frombuffer(offsets, np.int32)[strings.offset:][borders]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), content])
     return documents.withColumn("decoded", decoded(column))
 
 
