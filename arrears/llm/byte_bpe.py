@@ -29,9 +29,7 @@ from arrears.llm.corpus import read
 # A piece goes to the pair merging whole.
 WHOLE = r"(?s:.+)"
 RANKS = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED_PIECES = 400_000
-# Characters composed in one batch, and columns of the scan.
-SCAN_CHARS = 2_000_000
+REMEMBERED_PIECES = 200_000
 
 LETTER, NUMBER, SIGN, SPACE, BLANK = range(5)  # SPACE: U+0020; BLANK: other white space
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")  # after an apostrophe, a piece of their own
@@ -212,16 +210,10 @@ def encode_texts(texts: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.nda
     return ids, offsets[np.searchsorted(starts, text_at)]
 
 
-def _batches(texts: list[bytes]) -> Iterator[list[bytes]]:
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size >= SCAN_CHARS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def _portions(batch: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+    """The batch in small parts, so that a worker's memory doesn't depend on Spark's batch size."""
+    for at in range(0, max(1, len(batch)), rows):
+        yield batch.slice(at, rows)
 
 
 def encode(documents: DataFrame, ranks_path: str, column: str = "text") -> DataFrame:
@@ -235,19 +227,21 @@ def encode(documents: DataFrame, ranks_path: str, column: str = "text") -> DataF
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(ranks_path)
         for batch in batches:
-            texts = [text or b"" for text in batch.cast(pa.binary()).to_pylist()]
             parts = []
-            for some in _batches(texts):
-                ids, offsets = encode_texts(some, pieces)
+            for portion in _portions(batch):
+                ids, offsets = encode_texts([text or b"" for text in portion.cast(pa.binary()).to_pylist()], pieces)
                 parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield pa.concat_arrays(parts)
     return documents.withColumn("token_ids", token_ids(column))
 
 
 def decode(documents: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids in ``column`` stand for; null ids give no bytes."""
     @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
+    def decoded(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([strings_of(portion) for portion in _portions(batch)])
+
+    def strings_of(lists: pa.Array) -> pa.Array:
         lists = lists.fill_null([])
         # The strings of all ids lie in a row, so a text is a slice between two lists' borders.
         strings = load_strings(ranks_path).take(lists.flatten())

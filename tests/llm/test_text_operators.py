@@ -117,7 +117,7 @@ def test_toxicity_finds_unseen_texts_and_passages(spark):
 
 def test_compression_tells_good_from_bad(spark):
     draw = random.Random(8)
-    good, bad = ([f"{kind}{k:03d}" for k in range(400)] for kind in ("fine", "JUNK"))
+    good, bad = (["".join(draw.choices(letters, k=8)) for _ in range(200)] for letters in ("abcdefghijklm", "nopqrstuvwxyz"))
     rows = [(k, " ".join(draw.choices(good if k % 2 else bad, k=80)), k % 2) for k in range(600)]
     labelled = spark.createDataFrame(rows[:400], "doc_id long, text string, label int")
     tests = rows[400:] + [(9000, None, 0), (9001, "", 0)]
