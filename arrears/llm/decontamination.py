@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import BROADCAST_ROWS, read, saved, sized
+from arrears.llm.corpus import read, saved, sized
 
 WINDOW = 13
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -85,8 +85,7 @@ def _verify(documents: DataFrame, compared: DataFrame) -> DataFrame:
     kept = documents.columns
     spelled = words("text")
     joined = documents.withColumn("_hash", F.xxhash64("text")).join(
-        sized(compared, BROADCAST_ROWS // 50).withColumnRenamed("possible", "_possible"),
-        F.col("_hash") == F.col("text_hash"), "left")
+        compared.withColumnRenamed("possible", "_possible"), F.col("_hash") == F.col("text_hash"), "left")
 
     def true_hits(spoken: Column) -> Column:
         return F.struct(F.size(spoken).cast("long").alias("n_words"), F.filter("_possible", lambda p: (
