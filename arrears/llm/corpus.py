@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,12 @@ def sized(slim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(slim) if slim.count() <= max_rows else slim
 
 
+def values(batch: pa.Array, rows: int = 500) -> Iterator:
+    """The batch's values as Python objects, a small part at a time to hold few of them."""
+    for at in range(0, len(batch), rows):
+        yield from batch.slice(at, rows).to_pylist()
+
+
 def id_remainder(doc_id: str, divisor: int) -> Column:
     """crc32 of the id's decimal text modulo ``divisor``; a missing id counts as an empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % divisor

@@ -29,7 +29,7 @@ BLOCK_MEMBERS = 256
 BLOCK_GRAMS = 400_000
 MAX_HASHES = 128
 # Words whose hash a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 FORM = "form binary, n_grams int, bands array<long>"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -195,14 +195,18 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.
     Classes are those of ``near_duplicates``.  Texts without words are all kept.
     Of rows that repeat an id and its text, one stays.
     """
-    _, classes = _classes(documents, n, threshold, recall)
-    first = saved(classes.where("is_first").select(
-        F.col("sample.doc_id").alias("_id"), F.col("sample.text_hash").alias("_text_hash")), "first")
+    signed, classes = _classes(documents, n, threshold, recall)
+    repeated = signed.groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows")).where("rows > 1")
+    first = classes.where("is_first").select("sample.*").alias("f")
+    same = F.col("f.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("f.text_hash") == F.col("r.text_hash"))
+    first = saved(first.join(repeated.alias("r"), same, "left").select(
+        F.col("f.doc_id").alias("_id"), F.col("f.text_hash").alias("_text_hash"), F.col("rows").isNotNull().alias("_repeated")), "first")
     hashed = documents.withColumn("_hash", F.xxhash64("text"))
     chosen = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash"))
+    marked = hashed.join(sized(first), chosen, "left")
     wordless = ~F.coalesce("text", F.lit("")).rlike(r"(?U)\S")
-    return (hashed.where(~wordless).join(sized(first), chosen, "left_semi").dropDuplicates(["doc_id", "_hash"])
-            .union(hashed.where(wordless)).select(*documents.columns))
+    return (marked.where(wordless | ~F.col("_repeated"))
+            .union(marked.where("_repeated").dropDuplicates(["doc_id", "_hash"])).select(*documents.columns))
 
 
 def _classes(documents: DataFrame, n: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import id_remainder, labelled_sample, read, saved
+from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, values
 
 # Labelled documents of each class that the model learns from at most.
 LEARN_PER_CLASS = 20_000
@@ -33,8 +33,8 @@ PRIOR = 10.0
 DRIFT = 1.0
 # A segment is significant when chance gives a clean text fewer than 0.01 as strong.
 LEAST_SURPRISE = -math.log(0.01)
-REMEMBERED_TOKENS = 500_000
-FLUSH_UNITS = 300_000
+REMEMBERED_TOKENS = 150_000
+FLUSH_UNITS = 200_000
 
 # Lower-cases A-Z and turns ASCII signs other than letters and digits into spaces.
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -114,7 +114,7 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows
 
     for batch in batches:
-        for text, label in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["label"].to_pylist()):
+        for text, label in zip(values(batch["text"].cast(pa.binary())), values(batch["label"])):
             held[label][b""] += 1
             held[label].update({unit for token in set(tokens(text)) for unit in units(token)})
             if len(held[0]) + len(held[1]) > FLUSH_UNITS:
@@ -160,7 +160,7 @@ def _segments(model, chance: Chance | None):
         weights = TokenWeights(model.value)
         for texts in batches:
             out = []
-            for text in texts.cast(pa.binary()).to_pylist():
+            for text in values(texts.cast(pa.binary())):
                 found = tokens(text or b"")
                 scores = np.fromiter(map(weights.__getitem__, found), np.float64, len(found))
                 passages = maximal_segments(scores)
