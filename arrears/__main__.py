@@ -29,6 +29,12 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
                         help="tumbling window length in seconds (default 60)")
     stream.add_argument("--state-dir",
                         help="shared checkpoint folder; reuse it to resume after a stop")
+    stream.add_argument("--layout", choices=["broker", "published"], default="broker",
+                        help="message layout: the broker's envelope, or what the publish jobs write")
+    stream.add_argument("--quarantine-dir", help="folder for rejected messages (default: in the state folder)")
+    stream.add_argument("--lateness", default="0 seconds", help="how late a message may be (default 0 seconds)")
+    stream.add_argument("--trigger-interval", default="10 seconds", help="time between micro-batches")
+    stream.add_argument("--partitions", type=int, help="state partitions of a new state folder")
     stream.add_argument("--once", action="store_true",
                         help="process what is available, close every window and stop")
     batch = sub.add_parser("batch", help="append the report for landed tables")
@@ -47,7 +53,9 @@ def main(argv: list[str] | None = None) -> None:
 
         queries = detect_defaulters_stream_job(
             spark, args.card_feed, args.loan_feed, args.report_table, args.window_seconds,
-            state_dir=args.state_dir, bounded=args.once)
+            state_dir=args.state_dir, quarantine_dir=args.quarantine_dir, bounded=args.once,
+            layout=args.layout, delay=args.lateness, trigger_interval=args.trigger_interval,
+            partitions=args.partitions)
         if not args.once:
             spark.streams.awaitAnyTermination()
         for q in queries:

@@ -3,8 +3,8 @@
 Feed messages are JSON objects whose keys are not trusted: values are bound by
 position.  A message is read twice by Spark's JSON reader in one expression:
 once into ``map<string,string>``, which gives each member's text (a string's
-decoded content, other JSON as the reader writes it back, which keeps numbers
-such as ``8000.0`` as written), and once into ``map<string,variant>``, which
+decoded content, other JSON re-encoded, with numbers such as ``490.70`` as
+written), and once into ``map<string,variant>``, which
 keeps each member's JSON type.  Both maps list members in document order,
 duplicates included.  A repeated key is then merged the way a JSON object maps
 keys to values: the member keeps the position of the key's first appearance
@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 # Reader options: strict JSON.  Spark accepts single-quoted strings by default.
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-# JSON white space, allowed around the object.
-_JSON_WS = " \t\n\r"
+# A number outside of strings, and what lies before it since the last one.
+_NUMBER = (r'\G([^"0-9\-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9\-]*+)*+)'
+           r'(-?[0-9][0-9.eE+\-]*+)')
+# Begins a number that is read as a string (a character for private use).
+_MARK = "\ue000"
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -35,10 +38,25 @@ def parse_object(text: Column, with_texts: bool = True) -> Column:
     consumers that read strings and typed amounts need nothing more, and the
     message is parsed once instead of twice.
     """
-    texts = (F.from_json(text, "map<string,string>", _JSON_OPTIONS) if with_texts
+    quoted = F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+    texts = (_only_object(quoted, "string") if with_texts
              else F.lit(None).cast("map<string,string>"))
-    return F.struct(texts.alias("t"),
-                    F.from_json(text, "map<string,variant>", _JSON_OPTIONS).alias("v"))
+    return F.struct(texts.alias("t"), _only_object(text, "variant").alias("v"))
+
+
+def _only_object(text: Column, kind: str) -> Column:
+    """The members of the only value in ``text``; null if more follows it.
+
+    The reader stops after the first value, so the text is read as the first
+    part of a list of two.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<map<string,{kind}>>", _JSON_OPTIONS)
+    return F.when(F.size(values) == 2, F.get(values, 0))
+
+
+def _as_written(member: Column) -> Column:
+    """A member's text with its numbers, and those nested in it, back in their own form."""
+    return F.regexp_replace(F.regexp_replace(member, f'"{_MARK}([^"]*)"', "$1"), _MARK, "")
 
 
 def object_members(parsed: Column, text: Column, with_texts: bool = True) -> Column:
@@ -51,7 +69,7 @@ def object_members(parsed: Column, text: Column, with_texts: bool = True) -> Col
     """
     texts_map, values_map = parsed["t"], parsed["v"]
     keys = F.map_keys(values_map)
-    texts = F.map_values(texts_map)
+    texts = F.transform(F.map_values(texts_map), _as_written)
     values = F.map_values(values_map)
     n = F.size(keys)
 
@@ -67,14 +85,10 @@ def object_members(parsed: Column, text: Column, with_texts: bool = True) -> Col
                     else F.lit(None).cast("array<string>"))
     members = F.struct(member_texts.alias("texts"),
                        F.when(unique, values).otherwise(merged(values)).alias("values"))
-    # The reader stops after the first value; text after the object's closing
-    # brace (other than white space) makes the message invalid.
-    trimmed = F.btrim(text, F.lit(_JSON_WS))
-    one_object = trimmed.startswith("{") & trimmed.endswith("}")
     parsed_ok = values_map.isNotNull()
     if with_texts:
         parsed_ok = parsed_ok & texts_map.isNotNull()
-    return F.when(one_object & parsed_ok, members)
+    return F.when(parsed_ok, members)
 
 
 def json_entries(text: Column) -> Column:

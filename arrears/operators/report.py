@@ -116,49 +116,27 @@ def approx_distinct_defaulters(typed: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct(F.when(F.col("is_both"), cid), rsd).alias("both_customers"))
 
 
-def defaulter_status(current: DataFrame | None, typed: DataFrame) -> DataFrame:
-    """Merge per-window detector rows into one status row per customer.
-
-    Only windows after a customer's ``last_window`` are added, so merging the
-    same windows again changes nothing and merging consecutive time slices
-    gives the same table as one run.
-    """
-    last_of = F.max_by(F.struct("card_points", "loan_verdict"), "window_start")
-    fresh = typed
-    if current is not None:
-        seen = current.select("customer_id", F.col("last_window").alias("_seen"))
-        fresh = (typed.join(seen, "customer_id", "left")
-                 .where(F.col("_seen").isNull() | (F.col("window_start") > F.col("_seen")))
-                 .drop("_seen"))
-    update = (fresh.groupBy("customer_id")
-              .agg(F.min("window_start").alias("first_window"),
-                   F.max("window_start").alias("last_window"),
-                   F.count(F.lit(1)).alias("windows"),
-                   F.count_if(F.col("card_points") > 0).alias("card_windows"),
-                   F.count_if(F.col("loan_verdict") > 0).alias("loan_windows"),
-                   F.count_if(F.col("is_both")).alias("both_windows"),
-                   last_of.alias("last"))
-              .select("customer_id", "first_window", "last_window", "windows", "card_windows",
-                      "loan_windows", "both_windows",
-                      F.col("last.card_points").alias("last_card_points"),
-                      F.col("last.loan_verdict").alias("last_loan_verdict")))
+def merge_windows(current: DataFrame | None, typed: DataFrame) -> DataFrame:
+    """Detector rows by customer and window, with those of ``typed`` in place of older ones."""
     if current is None:
-        return update
-    cur = current.select(*update.columns)
-    u = update.select(*[F.col(c).alias(f"u_{c}") if c != "customer_id" else F.col(c)
-                        for c in update.columns])
-    merged = cur.join(u, "customer_id", "full_outer")
-
-    def add(c: str):
-        return (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"u_{c}"), F.lit(0))).cast("bigint")
-
-    return merged.select(
-        "customer_id",
-        F.least(F.col("first_window"), F.col("u_first_window")).alias("first_window"),
-        F.greatest(F.col("last_window"), F.col("u_last_window")).alias("last_window"),
-        add("windows").alias("windows"), add("card_windows").alias("card_windows"),
-        add("loan_windows").alias("loan_windows"), add("both_windows").alias("both_windows"),
-        F.when(F.col("u_last_window").isNotNull(), F.col("u_last_card_points"))
-        .otherwise(F.col("last_card_points")).alias("last_card_points"),
-        F.when(F.col("u_last_window").isNotNull(), F.col("u_last_loan_verdict"))
-        .otherwise(F.col("last_loan_verdict")).alias("last_loan_verdict"))
+        return typed
+    return (current.select(*typed.columns)
+            .join(typed.select("customer_id", "window_start"), ["customer_id", "window_start"], "left_anti")
+            .select(*typed.columns).unionByName(typed))
+
+
+def defaulter_status(windows: DataFrame) -> DataFrame:
+    """One status row per customer from detector rows, one for each customer and window."""
+    last = F.max_by(F.struct("card_points", "loan_verdict"), "window_start")
+    return (windows.groupBy("customer_id")
+            .agg(F.min("window_start").alias("first_window"),
+                 F.max("window_start").alias("last_window"),
+                 F.count(F.lit(1)).alias("windows"),
+                 F.count_if(F.col("card_points") > 0).alias("card_windows"),
+                 F.count_if(F.col("loan_verdict") > 0).alias("loan_windows"),
+                 F.count_if(F.col("is_both")).alias("both_windows"),
+                 last.alias("last"))
+            .select("customer_id", "first_window", "last_window", "windows", "card_windows",
+                    "loan_windows", "both_windows",
+                    F.col("last.card_points").alias("last_card_points"),
+                    F.col("last.loan_verdict").alias("last_loan_verdict")))

@@ -245,10 +245,19 @@ def approx_distinct_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defaulter_status_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Upsert per-customer defaulter status from the landed detector into ``table``."""
-    table = table or fresh_table_name("defaulter_status")
-    typed = detect_defaulters_landed(spark, data_dir)
-    return sinks.merge_table(spark, table, typed, RP.defaulter_status)
+    """Merge the landed detector's windows into ``table`` and return the status of every customer."""
+    table = table or fresh_table_name("defaulter_windows")
+    return merge_status(spark, table, detect_defaulters_landed(spark, data_dir))
+
+
+def merge_status(spark: SparkSession, table: str, typed: DataFrame) -> DataFrame:
+    """Merge detector rows into a table of windows and return one status row per customer.
+
+    The table is partitioned by date and a merge rewrites only the dates that
+    ``typed`` touches.  Merging in any order, or twice, gives the same status.
+    """
+    dated = typed.withColumn("window_date", F.to_date("window_start"))
+    return RP.defaulter_status(sinks.merge_partitions(spark, table, dated, RP.merge_windows, "window_date"))
 
 
 def customer_window_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ leaves the previous version intact and readable.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -32,12 +33,31 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 def ensure_table(spark: SparkSession, table: str, schema_ddl: str,
                  location: str | None = None) -> None:
-    """Create ``table`` as a parquet table with ``schema_ddl`` if it is missing."""
+    """Create ``table`` as a parquet table with ``schema_ddl`` if it is missing.
+
+    Its folder is read with all subfolders: streams write theirs below it.
+    """
     if table_exists(spark, table):
         return
     location = location or shared_dir(spark, "tables", table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet "
-              f"LOCATION '{location}'")
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
+
+
+def batch_appender(spark: SparkSession, table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch to ``table`` exactly once.
+
+    A micro-batch has a folder of its own, named for the query's checkpoint and
+    the batch id, so a batch that is repeated after a failure replaces itself.
+    """
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    query = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    folder = f"{described.first().data_type.rstrip('/')}/stream-{query}"
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{folder}/batch-{batch_id}")
+        spark.catalog.refreshTable(table)
+    return append
 
 
 def ensure_report_table(spark: SparkSession, table: str, location: str | None = None) -> None:
@@ -55,27 +75,6 @@ def append_report_table(report: DataFrame, table: str, location: str | None = No
     return spark.table(table)
 
 
-def merge_table(spark: SparkSession, table: str, updates: DataFrame,
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-    """Replace ``table`` by ``merge(current, updates)`` as a new version.
-
-    ``current`` is None when the table does not exist yet.  The new version is
-    written to a fresh folder under the table's folder, then the table is
-    pointed at it; older versions stay in place as history.
-    """
-    version = shared_dir(spark, "tables", table, uuid.uuid4().hex)
-    current = spark.table(table) if table_exists(spark, table) else None
-    merged = merge(current, updates)
-    merged.write.mode("error").parquet(version)
-    if current is None:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{version}'")
-    else:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
 def merge_partitions(spark: SparkSession, table: str, updates: DataFrame,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                      partition_column: str) -> DataFrame:

@@ -27,7 +27,7 @@ from arrears.operators import messages as M
 from arrears.session import fresh_dir, fresh_table_name
 from arrears.sources import feeds, sinks
 from arrears.sources import tables as T
-from arrears.streaming.runner import feed_stream, run_to_folder, start
+from arrears.streaming.runner import feed_stream, last_window_end, run_to_folder, start
 
 
 def _paths(data_dir: str) -> tuple[str, str]:
@@ -47,6 +47,8 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
     The quarantine stream is stateless: it copies every rejected delivery as it
     arrives, so it needs no watermark, deduplication state or end marker.
     """
+    if bounded and flush_time is None:
+        flush_time = last_window_end(spark, [card_path, loan_path], window_seconds, layout, delay)
     # Redelivered copies are collapsed by the detector's per-message aggregation,
     # which combines copies before its shuffle, instead of a deduplication step.
     card = feed_stream(spark, card_path, state_dir, "card", bounded=bounded,
@@ -82,14 +84,17 @@ def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path:
                                  state_dir: str | None = None, quarantine_dir: str | None = None,
                                  bounded: bool = True, flush_time: dt.datetime | None = None,
                                  layout: str = "broker", delay: str = "0 seconds",
-                                 trigger_interval: str = "10 seconds") -> list[StreamingQuery]:
+                                 trigger_interval: str = "10 seconds",
+                                 partitions: int | None = None) -> list[StreamingQuery]:
     """Run the detector: report rows appended to ``report_table``, rejects to ``quarantine_dir``.
 
     The table is created with the four-string schema when missing.  Restarting
     with the same ``state_dir`` resumes from the checkpoint: no window is lost
     and none is emitted twice.  A bounded run processes what is available,
-    closes every window that ended before ``flush_time`` and stops; otherwise
-    the queries keep running with a micro-batch every ``trigger_interval``.
+    closes every window that ended by ``flush_time`` (default: the end of the last
+    window with a message) and stops; otherwise the queries keep running with a
+    micro-batch every ``trigger_interval``.  ``partitions`` sets the number of
+    state partitions of a new ``state_dir``.
     """
     state_dir = state_dir or fresh_dir(spark, "streams")
     quarantine_dir = quarantine_dir or f"{state_dir}/quarantine"
@@ -98,7 +103,8 @@ def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path:
                                   flush_time=flush_time, layout=layout, delay=delay)
     sinks.ensure_report_table(spark, report_table)
     queries = [start(D.report_columns(typed), f"{state_dir}/checkpoint/report",
-                     table=report_table, bounded=bounded, processing_time=trigger_interval),
+                     table=report_table, bounded=bounded, processing_time=trigger_interval,
+                     partitions=partitions),
                start(bad, f"{state_dir}/checkpoint/quarantine", path=quarantine_dir,
                      bounded=bounded, processing_time=trigger_interval)]
     if bounded:
@@ -127,7 +133,8 @@ def card_points_stream(spark: SparkSession, data_dir: str,
                        window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Final card totals above zero per customer and publish-time window, as a stream."""
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
+                       window_seconds=window_seconds)
     rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
     scored = D.card_contributions(rows, valid=F.col("valid"))
     sums = (scored.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
@@ -146,7 +153,8 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     so they still advance event time.
     """
     state_dir = fresh_dir(spark, "streams")
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
+    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True,
+                       window_seconds=window_seconds)
     rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"], texts=False))
     contrib = D.loan_contributions(rows, personal=F.col("is_personal"), valid=F.col("valid"),
                                    paid_on=parse_dmy(F.col("payment_date")))
@@ -227,8 +235,10 @@ def align_streams(spark: SparkSession, data_dir: str,
     policy a window closes only when the slower source has passed its end.
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
+                       window_seconds=window_seconds)
+    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True,
+                       window_seconds=window_seconds)
     card_rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
     loan_rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"], texts=False))
     rows = (card_rows.select("customer_id", "event_time", "valid", F.lit("card").alias("side"))
@@ -251,8 +261,10 @@ def window_activity_stream(spark: SparkSession, data_dir: str,
     aggregations: per (source, window, customer), then per (source, window).
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True)
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
+                       window_seconds=window_seconds)
+    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True,
+                       window_seconds=window_seconds)
     keep = ["event_time", "marker"]
     card_rows = (_usable(M.decode_card_records(card, keep=keep, texts=False))
                  .withColumn("source", F.lit("card")))
@@ -289,7 +301,8 @@ def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
     unless two customers share a register (about n^2 / 32768 for n customers).
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True)
+    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
+                       window_seconds=window_seconds)
     rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
     est = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"))
            .agg(F.approx_count_distinct(F.when(F.col("valid"), F.col("customer_id")), rsd)

@@ -5,9 +5,12 @@ Spark's watermark only moves when data arrives, so the windows holding the
 newest messages would stay open at the end of such a run.  To close them, a
 bounded run appends one *end-of-run marker* per source to a marker folder in
 the query's checkpoint: a row with no message whose event time is the run's
-flush time (by default the wall clock, so every message already published is
-older).  The marker advances that source's watermark past every window that
-ended before the flush time; it is never decoded, counted or quarantined.
+flush time.  For the detector that is the end of the last window that holds a
+message, so that a later run on the same checkpoint still takes everything
+published after it.  The marker advances that source's watermark past every
+window that ended by the flush time; it is never decoded, counted or
+quarantined.  A continuous run reads the markers too, so both kinds of run can
+share a checkpoint.
 
 Windowed steps hold rows until the watermark passes their window, so every
 windowed stream here is bounded with markers.  Markers are ordinary files read
@@ -26,13 +29,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling
 from arrears.session import fresh_dir
-from arrears.sources import feeds
+from arrears.sources import feeds, sinks
 
 
 def flush_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def last_window_end(spark: SparkSession, paths: list[str], window_seconds: int,
+                    layout: str = "broker", delay: str = "0 seconds") -> dt.datetime:
+    """When the last window with a message in any of the feeds may be closed.
+
+    Reads the publish times only.  Feeds without messages give the epoch.
+    """
+    times = None
+    for path in paths:
+        feed = feeds.read_feed(spark, path, layout=layout).select("event_time")
+        times = feed if times is None else times.unionByName(feed)
+    latest = times.agg(F.max("event_time").alias("t"))
+    end = (F.floor(F.unix_seconds("t") / window_seconds) + 1) * window_seconds
+    closed = F.timestamp_seconds(end) + F.expr(f"INTERVAL {delay}")
+    seconds = latest.select(F.unix_seconds(closed)).first()[0]
+    return dt.datetime.fromtimestamp(seconds or 0, dt.timezone.utc)
+
+
 def write_end_marker(spark: SparkSession, marker_dir: str, flush_time: dt.datetime) -> None:
     """Append one marker row at ``flush_time`` to ``marker_dir`` (naive times are UTC)."""
     if flush_time.tzinfo is None:
@@ -44,23 +64,24 @@ def write_end_marker(spark: SparkSession, marker_dir: str, flush_time: dt.dateti
 def feed_stream(spark: SparkSession, path: str, state_dir: str, name: str, *,
                 bounded: bool = True, flush_time: dt.datetime | None = None,
                 layout: str = "broker", delay: str = "0 seconds",
-                dedupe: bool = False) -> DataFrame:
+                dedupe: bool = False, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """A watermarked feed stream ``msg_id, value, event_time, marker`` for one source.
 
-    With ``bounded``, an end-of-run marker is added (``marker`` true on it).
-    With ``dedupe``, redelivered copies are collapsed (see ``collapse_copies``).
+    A bounded run adds an end-of-run marker (``marker`` true on it); a continuous
+    one adds a marker at the epoch, which moves nothing.  With ``dedupe``,
+    redelivered copies are collapsed (see ``collapse_copies``).
     """
     stream = feeds.read_feed(spark, path, streaming=True, layout=layout) \
         .withColumn("marker", F.lit(False))
-    if bounded:
-        marker_dir = f"{state_dir}/end_markers/{name}"
-        write_end_marker(spark, marker_dir, flush_time or flush_now())
-        markers = spark.readStream.schema(feeds.PUBLISHED_LAYOUT).parquet(marker_dir)
-        stream = stream.unionByName(feeds.normalise_feed(markers, "published")
-                                    .withColumn("marker", F.lit(True)))
+    marker_dir = f"{state_dir}/end_markers/{name}"
+    epoch = dt.datetime.fromtimestamp(0, dt.timezone.utc)
+    write_end_marker(spark, marker_dir, (flush_time or flush_now()) if bounded else epoch)
+    markers = spark.readStream.schema(feeds.PUBLISHED_LAYOUT).parquet(marker_dir)
+    stream = stream.unionByName(feeds.normalise_feed(markers, "published")
+                                .withColumn("marker", F.lit(True)))
     stream = feeds.with_watermark(stream, delay)
     if dedupe and layout == "broker":
-        stream = collapse_copies(stream)
+        stream = collapse_copies(stream, window_seconds)
     return stream
 
 
@@ -91,24 +112,14 @@ def collapse_copies(stream: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECO
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stream: the configured shuffle partitions, at most 2 x cores.
-
-    Every stateful operator keeps one state store per partition and visits all
-    of them in every micro-batch, so more partitions than the cluster can run
-    at once only add overhead.
-    """
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None, table: str | None = None,
           bounded: bool = True, output_mode: str = "append",
           processing_time: str = "10 seconds", partitions: int | None = None) -> StreamingQuery:
-    """Start a query into a parquet folder or a catalog table.
+    """Start a query into a parquet folder or the report table.
 
-    The query's state partitions (``partitions``, default ``state_partitions``)
-    are fixed in its checkpoint when it first starts; a restart keeps them.
+    The query's state partitions (``partitions``, default the session's shuffle
+    partitions) are fixed in its checkpoint when it first starts; a restart
+    keeps them.
     """
     spark = df.sparkSession
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint))
@@ -117,10 +128,10 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, table: str
     previous = spark.conf.get(_SHUFFLE_PARTITIONS)
     # A query copies the session's settings when it starts, so the setting is
     # only changed around the start call.
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions or state_partitions(spark)))
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions or previous))
     try:
         if table is not None:
-            return writer.toTable(table)
+            return writer.foreachBatch(sinks.batch_appender(spark, table, checkpoint)).start()
         return writer.format("parquet").start(path)
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, previous)

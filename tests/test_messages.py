@@ -27,6 +27,7 @@ def _feed_rows(folder, name):
 
 # Made-up messages covering the decoding edge cases.
 EDGE_MESSAGES = [
+    '{"a": 1}}', '{"a": 1} x}', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 490.70, "b": 1e3, "c": -0, "d": "7.50"}',
     '{"a": "x", "b": 490.7, "c": 1e3, "d": null, "e": true, "f": [1, 2], "g": {"k": "v"}}',
     '{"a": 1, "b": 2, "a": 3}',
     '{"a": 1',

@@ -128,6 +128,38 @@ def test_bounded_restart_emits_nothing_twice(spark, tmp_path):
     assert after == first + Counter({("CT3", " 3fraud_points", "", "No"): 1})
 
 
+def test_later_days_survive_bounded_and_continuous_runs(spark, tmp_path):
+    # Made-up messages of three past days, each published after the run before it.
+    card_dir, loan_dir = str(tmp_path / "card"), str(tmp_path / "loan")
+    table = f"report_{uuid.uuid4().hex[:8]}"
+    for day, bounded in enumerate((True, True, False, True)):
+        _publish(spark, card_dir, [(86400 * day + 10, _card(f"CT{day}", 500, 101))])
+        _publish(spark, loan_dir, [(86400 * day + 11, _loan(f"CT{day}", 6))])
+        queries = S.detect_defaulters_stream_job(spark, card_dir, loan_dir, table, bounded=bounded,
+                                                 state_dir=str(tmp_path / "state"), trigger_interval="1 second")
+        if not bounded:
+            queries[0].processAllAvailable()
+            for query in queries:
+                query.stop()
+    assert _rows(spark.table(table)) == Counter(
+        {(f"CT{day}", " 3fraud_points", " 11 missed", "Yes"): 1 for day in range(4)})
+
+
+def test_batch_and_stream_share_a_report_table(spark, tmp_path):
+    # Made-up messages and report rows.
+    from arrears.sources import sinks
+
+    card_dir, loan_dir = str(tmp_path / "card"), str(tmp_path / "loan")
+    table = f"report_{uuid.uuid4().hex[:8]}"
+    for turn in range(2):
+        batch = spark.createDataFrame([(f"B{turn}", "", "", "No")], sinks.REPORT_SCHEMA)
+        sinks.append_report_table(batch, table)
+        _publish(spark, card_dir, [(600 * turn, _card(f"S{turn}", 500, 101))])
+        _publish(spark, loan_dir, [(600 * turn, _loan("CT1", 1, "Home_Loan"))])
+        S.detect_defaulters_stream_job(spark, card_dir, loan_dir, table, state_dir=str(tmp_path / "state"))
+    assert sorted(r.Customer_id for r in spark.table(table).collect()) == ["B0", "B1", "S0", "S1"]
+
+
 def test_rows_for_closed_windows_are_dropped(spark, tmp_path):
     # Made-up messages: the second run brings a message for a window the first run closed.
     card_dir, loan_dir = str(tmp_path / "card"), str(tmp_path / "loan")

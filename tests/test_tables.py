@@ -134,14 +134,13 @@ def test_status_merge_in_slices_equals_one_run(spark, small_dir):
     typed = landed.detect_defaulters_landed(spark, small_dir)
     starts = sorted(r.window_start for r in typed.select("window_start").distinct().collect())
     middle = starts[len(starts) // 2]
-    table = f"status_{uuid.uuid4().hex[:8]}"
-    sinks.merge_table(spark, table, typed.where(F.col("window_start") < middle), RP.defaulter_status)
-    sinks.merge_table(spark, table, typed.where(F.col("window_start") >= middle),
-                      RP.defaulter_status)
-    sinks.merge_table(spark, table, typed, RP.defaulter_status)
-    sliced = Counter(tuple(r) for r in spark.table(table).collect())
-    whole = Counter(tuple(r) for r in RP.defaulter_status(None, typed).collect())
-    assert sliced == whole
+    slices = [typed.where(F.col("window_start") < middle), typed.where(F.col("window_start") >= middle)]
+    whole = Counter(tuple(r) for r in RP.defaulter_status(typed).collect())
+    for order in (slices, slices[::-1], [*slices, typed]):
+        table = f"status_{uuid.uuid4().hex[:8]}"
+        for part in order:
+            status = landed.merge_status(spark, table, part)
+        assert Counter(tuple(r) for r in status.collect()) == whole
 
 
 def test_late_message_report_matches_running_maximum(spark, odd_dir):
