@@ -42,6 +42,7 @@ def values(batch: pa.Array, rows: int = 500) -> Iterator:
     """The batch's values as Python objects, a small part at a time to hold few of them."""
     for at in range(0, len(batch), rows):
         yield from batch.slice(at, rows).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def id_remainder(doc_id: str, divisor: int) -> Column:

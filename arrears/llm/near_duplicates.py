@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.components import connected_components
-from arrears.llm.corpus import read, saved, sized
+from arrears.llm.corpus import read, saved, sized, values
 
 # Members and n-grams of one block, which bound what a comparing task holds.
 BLOCK_MEMBERS = 256
-BLOCK_GRAMS = 400_000
+BLOCK_GRAMS = 200_000
 MAX_HASHES = 128
 # Words whose hash a worker remembers before it starts anew.
 REMEMBERED_WORDS = 150_000
@@ -99,8 +99,8 @@ def _forms(n: int, bands: int, rows: int):
     def forms(texts: pa.Array) -> pa.Array:
         factors = np.random.default_rng(7).integers(0, 2 ** 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
         words, out = WordHashes(), []
-        for text in texts:
-            grams = gram_hashes(text.as_py(), n, words)
+        for text in values(texts):
+            grams = gram_hashes(text, n, words)
             out.append({"form": form_of(grams), "n_grams": len(grams),
                         "bands": band_hashes(grams, factors, bands)} if len(grams) else None)
         return pa.array(out, pa.struct([("form", pa.binary()), ("n_grams", pa.int32()), ("bands", pa.list_(pa.int64()))]))
@@ -111,7 +111,7 @@ def _gram_lists(n: int):
     @F.arrow_udf("array<long>")
     def gram_lists(texts: pa.Array) -> pa.Array:
         words = WordHashes()
-        return pa.array([gram_hashes(text.as_py(), n, words).view(np.int64) for text in texts], pa.list_(pa.int64()))
+        return pa.array([gram_hashes(text, n, words).view(np.int64) for text in values(texts)], pa.list_(pa.int64()))
     return gram_lists
 
 
@@ -125,7 +125,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     shared = np.zeros((len(sets), len(sets)), np.float64)
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    width = max(1, 16_000_000 // len(sets))
+    width = max(1, 2_000_000 // len(sets))
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [first, first + width])
         held_by = np.zeros((len(sets), int(column[b - 1]) - first + 1), np.float32)

@@ -25,7 +25,7 @@ from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, value
 # Labelled documents of each class that the model learns from at most.
 LEARN_PER_CLASS = 20_000
 # Token beginnings and tokens that the model keeps at most: those with most evidence.
-MODEL_UNITS = 200_000
+MODEL_UNITS = 100_000
 PREFIXES = (4, 5, 6)
 # Weight of the prior in documents: a token must be in several toxic texts to count by itself.
 PRIOR = 10.0
@@ -34,7 +34,7 @@ DRIFT = 1.0
 # A segment is significant when chance gives a clean text fewer than 0.01 as strong.
 LEAST_SURPRISE = -math.log(0.01)
 REMEMBERED_TOKENS = 150_000
-FLUSH_UNITS = 200_000
+FLUSH_UNITS = 100_000
 
 # Lower-cases A-Z and turns ASCII signs other than letters and digits into spaces.
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
