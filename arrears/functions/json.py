@@ -51,7 +51,8 @@ def _only_object(text: Column, kind: str) -> Column:
     part of a list of two.
     """
     values = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<map<string,{kind}>>", _JSON_OPTIONS)
-    return F.when(F.size(values) == 2, F.get(values, 0))
+    # Bound by a lambda, so that the text is parsed once for both uses.
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 2, F.get(v, 0)))[0]
 
 
 def _as_written(member: Column) -> Column:
