@@ -12,6 +12,9 @@ from arrears.session import fresh_dir
 
 # Rows of a slim table (ids, hashes, a few numbers) that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
+# Rows that an Arrow batch of texts has at most; Spark's own default suits rows of a few numbers.
+BATCH_ROWS = 1_000
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +33,16 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch to ``BATCH_ROWS``, so that batches of texts stay small.
+
+    Executors and their Python workers hold a batch several times over.  The
+    setting stays, because results are computed later; a lower one is kept.
+    """
+    if not 0 < int(spark.conf.get(ROWS_PER_BATCH)) <= BATCH_ROWS:
+        spark.conf.set(ROWS_PER_BATCH, BATCH_ROWS)
+
+
 def sized(slim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a saved slim table for a broadcast join if it has at most ``max_rows`` rows.
 

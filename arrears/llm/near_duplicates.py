@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.components import connected_components
-from arrears.llm.corpus import read, saved, sized, values
+from arrears.llm.corpus import read, saved, sized, small_batches, values
 
 # Members and n-grams of one block, which bound what a comparing task holds.
 BLOCK_MEMBERS = 256
@@ -211,6 +211,7 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.
 
 def _classes(documents: DataFrame, n: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
     """The form of every row, and ``form, sample, is_first, class_id, n_links`` of every form."""
+    small_batches(documents.sparkSession)
     bands, rows = choose_bands(threshold, recall)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = saved(texts.select("doc_id", "text_hash", _forms(n, bands, rows)("text").alias("s"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, values
+from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, small_batches, values
 
 # Labelled documents of each class that the model learns from at most.
 LEARN_PER_CLASS = 20_000
@@ -218,6 +218,7 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     aside = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0
     spark = documents.sparkSession
+    small_batches(spark)
     model = spark.sparkContext.broadcast(learn_weights(labelled.where(~aside)))
     unseen = saved(labelled.where(aside).select("text", "label"), "calibration")
     chance = fit_chance(unseen.where("label = 0").select(_segments(model, None)("text").alias("s")).select("s.*"))
