@@ -29,7 +29,7 @@ from arrears.llm.corpus import read
 # A piece goes to the pair merging whole.
 WHOLE = r"(?s:.+)"
 RANKS = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 100_000
 
 LETTER, NUMBER, SIGN, SPACE, BLANK = range(5)  # SPACE: U+0020; BLANK: other white space
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")  # after an apostrophe, a piece of their own
@@ -210,7 +210,7 @@ def encode_texts(texts: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.nda
     return ids, offsets[np.searchsorted(starts, text_at)]
 
 
-def _portions(batch: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+def _portions(batch: pa.Array, rows: int = 100) -> Iterator[pa.Array]:
     """The batch in small parts, so that a worker's memory doesn't depend on Spark's batch size."""
     for at in range(0, max(1, len(batch)), rows):
         yield batch.slice(at, rows)
