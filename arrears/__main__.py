@@ -35,6 +35,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--lateness", default="0 seconds", help="how late a message may be (default 0 seconds)")
     stream.add_argument("--trigger-interval", default="10 seconds", help="time between micro-batches")
     stream.add_argument("--partitions", type=int, help="state partitions of a new state folder")
+    stream.add_argument("--documented-rules", action="store_true",
+                        help="count only months paid on time, and flag from four missed instalments")
     stream.add_argument("--once", action="store_true",
                         help="process what is available, close every window and stop")
     batch = sub.add_parser("batch", help="append the report for landed tables")
@@ -55,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.card_feed, args.loan_feed, args.report_table, args.window_seconds,
             state_dir=args.state_dir, quarantine_dir=args.quarantine_dir, bounded=args.once,
             layout=args.layout, delay=args.lateness, trigger_interval=args.trigger_interval,
-            partitions=args.partitions)
+            partitions=args.partitions, documented=args.documented_rules)
         if not args.once:
             spark.streams.awaitAnyTermination()
         for q in queries:

@@ -1,7 +1,8 @@
 """At-least-once delivery measures over raw feeds (broker envelope).
 
 Row order in a feed file is arrival order.  It is read from the parquet scan's
-``_metadata.row_index`` (and file name), never from a driver-side sort.
+``_metadata``: files by modification time and path, rows by their index, never
+from a driver-side sort.
 """
 
 from __future__ import annotations
@@ -49,10 +50,24 @@ def with_arrival_order(msgs: DataFrame) -> DataFrame:
 
     Must be applied directly to a parquet scan, which supplies ``_metadata``.
     """
-    return msgs.select("*", F.col("_metadata.file_name").alias("file"),
+    return msgs.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"),
                        F.col("_metadata.row_index").alias("row_index"))
 
 
+def arrival_parts(ordered: DataFrame, parts: int) -> DataFrame:
+    """Replace ``file`` and ``row_index`` by ``part``, which cuts the feed into ``parts`` in arrival order.
+
+    Files count alike, whatever their rows; their order is taken over a table
+    of one row per file.
+    """
+    files = ordered.groupBy("file").agg((F.max("row_index") + 1).alias("rows"))
+    files = files.select("file", "rows", (F.row_number().over(Window.orderBy("file")) - 1).alias("place"),
+                         F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))).alias("files"))
+    position = (F.col("place") + F.col("row_index") / F.col("rows")) / F.col("files")
+    return (ordered.join(files, "file").withColumn("part", F.floor(position * parts).cast("int"))
+            .drop("file", "row_index", "rows", "place", "files"))
+
+
 def late_message_report(ordered: DataFrame, source: str,
                         window_seconds: int = DEFAULT_WINDOW_SECONDS,
                         block_rows: int = 1 << 20) -> DataFrame:

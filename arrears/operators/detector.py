@@ -151,7 +151,8 @@ def detect_defaulters(card_rows: DataFrame | None, loan_rows: DataFrame | None,
 
 
 def detect_defaulters_per_message(card_rows: DataFrame, loan_rows: DataFrame,
-                                  window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+                                  window_seconds: int = DEFAULT_WINDOW_SECONDS, *,
+                                  documented: bool = False) -> DataFrame:
     """``detect_defaulters`` over contributions that may hold redelivered copies.
 
     Both inputs carry ``msg_id``; copies of a message are identical.  A first
@@ -163,10 +164,11 @@ def detect_defaulters_per_message(card_rows: DataFrame, loan_rows: DataFrame,
     second takes the first one's window as its event time.
     """
     rows = card_rows.unionByName(loan_rows)
+    month = F.when(F.col("on_time"), F.col("due_month")) if documented else F.col("due_month")
     per_message = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
                                 "customer_id", "side", "msg_id")
                    .agg(F.max("points").alias("points"),
-                        F.max("due_month").alias("due_month"),
+                        F.max(month).alias("due_month"),
                         F.max(F.col("personal").cast("int")).alias("personal")))
     grouped = (per_message
                .groupBy(tumbling(F.window_time("window"), window_seconds).alias("window"),
@@ -174,7 +176,7 @@ def detect_defaulters_per_message(card_rows: DataFrame, loan_rows: DataFrame,
                .agg(F.sum("points").alias("card_points"),
                     F.sum("personal").alias("n"),
                     F.coalesce(F.bit_or(R.month_bit(F.col("due_month"))), F.lit(0)).alias("mask")))
-    return _finish(grouped, [*window_bounds(), F.col("customer_id")], False, None)
+    return _finish(grouped, [*window_bounds(), F.col("customer_id")], documented, None)
 
 
 def detect_defaulters_all_time(card_rows: DataFrame, loan_rows: DataFrame, *,

@@ -125,6 +125,20 @@ def merge_windows(current: DataFrame | None, typed: DataFrame) -> DataFrame:
             .select(*typed.columns).unionByName(typed))
 
 
+def status_history(windows: DataFrame) -> DataFrame:
+    """Each customer's flagged windows in time order, from one detector row for each.
+
+    ``flag_no`` counts from 1; ``gap_seconds`` is the time since the end of the
+    customer's flagged window before, null for the first.  A customer has at
+    most one row per window, so the rows that are ordered together grow with
+    time only, not with the customer's messages.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("window_start")
+    gap = F.unix_seconds("window_start") - F.unix_seconds(F.lag("window_end").over(in_time))
+    return windows.select("customer_id", F.row_number().over(in_time).cast("bigint").alias("flag_no"),
+                          "window_start", gap.alias("gap_seconds"), "card_points", "loan_verdict", "is_both")
+
+
 def defaulter_status(windows: DataFrame) -> DataFrame:
     """One status row per customer from detector rows, one for each customer and window."""
     last = F.max_by(F.struct("card_points", "loan_verdict"), "window_start")

@@ -256,8 +256,23 @@ def merge_status(spark: SparkSession, table: str, typed: DataFrame) -> DataFrame
     The table is partitioned by date and a merge rewrites only the dates that
     ``typed`` touches.  Merging in any order, or twice, gives the same status.
     """
+    return RP.defaulter_status(_merged_windows(spark, table, typed))
+
+
+def _merged_windows(spark: SparkSession, table: str, typed: DataFrame) -> DataFrame:
     dated = typed.withColumn("window_date", F.to_date("window_start"))
-    return RP.defaulter_status(sinks.merge_partitions(spark, table, dated, RP.merge_windows, "window_date"))
+    return sinks.merge_partitions(spark, table, dated, RP.merge_windows, "window_date")
+
+
+def customer_status_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the landed detector's windows into ``table`` and return every customer's flags in time order."""
+    table = table or fresh_table_name("defaulter_windows")
+    return merge_history(spark, table, detect_defaulters_landed(spark, data_dir))
+
+
+def merge_history(spark: SparkSession, table: str, typed: DataFrame) -> DataFrame:
+    """As ``merge_status``, over the same table, with one row per customer and flagged window."""
+    return RP.status_history(_merged_windows(spark, table, typed))
 
 
 def customer_window_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -362,6 +362,13 @@ SELECT customer_id, min(window_start) AS first_window, max(window_start) AS last
        arg_max(struct_pack(p := card_points, v := loan_verdict), window_start).v AS last_loan_verdict
 FROM ({DETECT_DEFAULTERS_LANDED}) d GROUP BY customer_id"""
 
+CUSTOMER_STATUS_HISTORY = f"""
+SELECT customer_id, row_number() OVER in_time AS flag_no, window_start,
+       CAST(epoch(window_start) - epoch(lag(window_end) OVER in_time) AS BIGINT) AS gap_seconds,
+       card_points, loan_verdict, is_both
+FROM ({DETECT_DEFAULTERS_LANDED}) d
+WINDOW in_time AS (PARTITION BY customer_id ORDER BY window_start)"""
+
 CUSTOMER_WINDOW_LOAD = f"""
 SELECT CAST(row_number() OVER (ORDER BY row_count DESC, customer_id, window_start) AS INT) AS rank,
        window_start, customer_id, card_rows, loan_rows, row_count
@@ -487,6 +494,7 @@ BY_JOB = {
     "append_report_table": APPEND_REPORT_TABLE,
     "report_window_counts": REPORT_WINDOW_COUNTS,
     "defaulter_status_merge": DEFAULTER_STATUS_MERGE,
+    "customer_status_history": CUSTOMER_STATUS_HISTORY,
     "customer_window_load": CUSTOMER_WINDOW_LOAD,
     "combine_defaulters": COMBINE_DEFAULTERS,
     "both_flag": BOTH_FLAG,

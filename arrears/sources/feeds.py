@@ -42,9 +42,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_feed(spark: SparkSession, path: str, *, streaming: bool = False,
+def read_feed(spark: SparkSession, path: str | DataFrame, *, streaming: bool = False,
               layout: str = "broker", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a feed as ``msg_id, value, event_time``."""
+    """Read a feed as ``msg_id, value, event_time``.
+
+    ``path`` may also be a DataFrame in the feed's layout, such as a stream of
+    any other source.
+    """
+    if isinstance(path, DataFrame):
+        return normalise_feed(path, layout)
     schema = MESSAGE_ENVELOPE if layout == "broker" else PUBLISHED_LAYOUT
     if streaming:
         reader = spark.readStream.schema(schema)

@@ -9,7 +9,7 @@ Each ``*_job`` function takes feed paths and returns the running (or, when
 bounded, finished) query; the ``(spark, data_dir)`` functions run a bounded
 job over ``card_msgs`` and ``loan_msgs`` of ``data_dir`` into a fresh sink and
 return the sink's contents.  Read as one micro-batch nothing is late, so their
-results equal the batch jobs'.
+results equal the batch jobs'; only ``drop_late_rows`` replays the feeds in parts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arrears.functions.values import parse_dmy
 from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling, window_bounds
+from arrears.operators import delivery as DL
 from arrears.operators import detector as D
 from arrears.operators import messages as M
 from arrears.session import fresh_dir, fresh_table_name
@@ -29,6 +30,8 @@ from arrears.sources import feeds, sinks
 from arrears.sources import tables as T
 from arrears.streaming.runner import feed_stream, last_window_end, run_to_folder, start
 
+SOURCES = ("card", "loan")
+
 
 def _paths(data_dir: str) -> tuple[str, str]:
     return T.table_path(data_dir, "card_msgs"), T.table_path(data_dir, "loan_msgs")
@@ -38,16 +41,21 @@ def _usable(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("valid", F.col("reason").isNull() & ~F.col("marker"))
 
 
-def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_dir: str, *,
+def detector_streams(spark: SparkSession, card_path: str | DataFrame, loan_path: str | DataFrame, state_dir: str, *,
                      window_seconds: int = DEFAULT_WINDOW_SECONDS, bounded: bool = True,
                      flush_time: dt.datetime | None = None, layout: str = "broker",
-                     delay: str = "0 seconds") -> tuple[DataFrame, DataFrame]:
+                     delay: str = "0 seconds", documented: bool = False) -> tuple[DataFrame, DataFrame]:
     """The typed detector stream and the quarantine stream of both feeds.
 
+    A feed is a folder or a streaming DataFrame in the feed's layout; a bounded
+    run over such a DataFrame needs a ``flush_time``.
+
     The quarantine stream is stateless: it copies every rejected delivery as it
     arrives, so it needs no watermark, deduplication state or end marker.
     """
     if bounded and flush_time is None:
+        if isinstance(card_path, DataFrame) or isinstance(loan_path, DataFrame):
+            raise ValueError("a bounded run over a streaming DataFrame needs a flush_time")
         flush_time = last_window_end(spark, [card_path, loan_path], window_seconds, layout, delay)
     # Redelivered copies are collapsed by the detector's per-message aggregation,
     # which combines copies before its shuffle, instead of a deduplication step.
@@ -60,32 +68,34 @@ def detector_streams(spark: SparkSession, card_path: str, loan_path: str, state_
     loan_rows = _usable(M.decode_loan_records(loan, keep=keep, texts=False))
     card_c = D.card_contributions(card_rows, valid=F.col("valid"), keep=["msg_id"])
     loan_c = D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid"),
-                                  keep=["msg_id"])
+                                  keep=["msg_id"], paid_on=parse_dmy(F.col("payment_date")))
     if layout == "broker":
-        typed = D.detect_defaulters_per_message(card_c, loan_c, window_seconds)
+        typed = D.detect_defaulters_per_message(card_c, loan_c, window_seconds, documented=documented)
     else:
         # The published layout has no message ids: every row is its own message.
-        typed = D.detect_defaulters(card_c.drop("msg_id"), loan_c.drop("msg_id"), window_seconds)
+        typed = D.detect_defaulters(card_c.drop("msg_id"), loan_c.drop("msg_id"), window_seconds,
+                                    documented=documented)
     bad = _rejected(spark, card_path, "card", layout).unionByName(
         _rejected(spark, loan_path, "loan", layout))
     return typed, bad
 
 
-def _rejected(spark: SparkSession, path: str, source: str, layout: str) -> DataFrame:
+def _rejected(spark: SparkSession, path: str | DataFrame, source: str, layout: str) -> DataFrame:
     feed = feeds.read_feed(spark, path, streaming=True, layout=layout)
     decode = M.decode_card_records if source == "card" else M.decode_loan_records
     rows = decode(feed, keep=["msg_id", "event_time", "value"], texts=False)
     return M.quarantine(rows.withColumnRenamed("event_time", "publish_time"), source)
 
 
-def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path: str,
+def detect_defaulters_stream_job(spark: SparkSession, card_path: str | DataFrame, loan_path: str | DataFrame,
                                  report_table: str,
                                  window_seconds: int = DEFAULT_WINDOW_SECONDS, *,
                                  state_dir: str | None = None, quarantine_dir: str | None = None,
                                  bounded: bool = True, flush_time: dt.datetime | None = None,
                                  layout: str = "broker", delay: str = "0 seconds",
                                  trigger_interval: str = "10 seconds",
-                                 partitions: int | None = None) -> list[StreamingQuery]:
+                                 partitions: int | None = None,
+                                 documented: bool = False) -> list[StreamingQuery]:
     """Run the detector: report rows appended to ``report_table``, rejects to ``quarantine_dir``.
 
     The table is created with the four-string schema when missing.  Restarting
@@ -94,13 +104,15 @@ def detect_defaulters_stream_job(spark: SparkSession, card_path: str, loan_path:
     closes every window that ended by ``flush_time`` (default: the end of the last
     window with a message) and stops; otherwise the queries keep running with a
     micro-batch every ``trigger_interval``.  ``partitions`` sets the number of
-    state partitions of a new ``state_dir``.
+    state partitions of a new ``state_dir``.  With ``documented``, only months
+    paid on time count and four missed instalments make a defaulter.
     """
     state_dir = state_dir or fresh_dir(spark, "streams")
     quarantine_dir = quarantine_dir or f"{state_dir}/quarantine"
     typed, bad = detector_streams(spark, card_path, loan_path, state_dir,
                                   window_seconds=window_seconds, bounded=bounded,
-                                  flush_time=flush_time, layout=layout, delay=delay)
+                                  flush_time=flush_time, layout=layout, delay=delay,
+                                  documented=documented)
     sinks.ensure_report_table(spark, report_table)
     queries = [start(D.report_columns(typed), f"{state_dir}/checkpoint/report",
                      table=report_table, bounded=bounded, processing_time=trigger_interval,
@@ -122,6 +134,15 @@ def detect_defaulters_stream(spark: SparkSession, data_dir: str,
     return spark.table(table)
 
 
+def detect_defaulters_documented_stream(spark: SparkSession, data_dir: str,
+                                        report_table: str | None = None) -> DataFrame:
+    """As ``detect_defaulters_stream``, judging loans by the months that were paid on time."""
+    table = report_table or fresh_table_name("defaulter_report_stream")
+    card_path, loan_path = _paths(data_dir)
+    detect_defaulters_stream_job(spark, card_path, loan_path, table, documented=True)
+    return spark.table(table)
+
+
 def emit_on_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed detector rows, each (window, customer) emitted once when its window closes."""
     state_dir = fresh_dir(spark, "streams")
@@ -214,17 +235,47 @@ def tumbling_window(spark: SparkSession, data_dir: str,
                          .select("source", "msg_id", *window_bounds()), state_dir)
 
 
-def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages kept by zero-lateness processing: rows for already closed windows are dropped.
+def drop_late_rows(spark: SparkSession, data_dir: str, parts: int = 4,
+                   window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Messages that came before their window closed, when the feeds arrive in ``parts``.
 
-    The watermark-bound deduplication is the stateful step that discards late
-    rows; what reaches the sink is every message that was still on time.
+    Both feeds are replayed in arrival order, one part after the other.  A
+    window is closed once both feeds held a later message in an earlier part;
+    messages that come for it after that are dropped.
     """
     state_dir = fresh_dir(spark, "streams")
-    both = _both_feeds(spark, data_dir, state_dir)
-    return run_to_folder(spark, both.select("source", "msg_id",
-                                            F.col("publish_time").alias("event_time")),
-                         state_dir)
+    arrivals = f"{state_dir}/arrivals"
+    feeds_in_order = [
+        DL.with_arrival_order(T.read_table(spark, data_dir, f"{source}_msgs"))
+        .select("msg_id", F.col("publish_time").alias("event_time"), "file", "row_index")
+        for source in SOURCES]
+    for source, feed in zip(SOURCES, feeds_in_order):
+        DL.arrival_parts(feed, parts).write.partitionBy("part").parquet(f"{arrivals}/{source}")
+    for part in range(parts):
+        for source in SOURCES:
+            arrived = spark.read.parquet(f"{arrivals}/{source}").where(F.col("part") == part)
+            arrived.drop("part").write.mode("append").parquet(f"{state_dir}/feed/{source}")
+        kept = run_to_folder(spark, on_time_messages(spark, f"{state_dir}/feed", window_seconds), state_dir)
+    return kept
+
+
+def on_time_messages(spark: SparkSession, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """A stream of ``source, msg_id, event_time``, each message once, without those for closed windows.
+
+    ``folder`` holds ``msg_id, event_time`` files of each source.  The key holds
+    the window, so a message is late when its window has closed, and its id is
+    forgotten at that time.
+    """
+    both = None
+    for source in SOURCES:
+        feed = feeds.with_watermark(spark.readStream.schema("msg_id bigint, event_time timestamp")
+                                    .parquet(f"{folder}/{source}")).withColumn("source", F.lit(source))
+        both = feed if both is None else both.unionByName(feed)
+    # A stream has one event-time column, here the window, so the time itself is kept as a number.
+    return (both.select("source", "msg_id", F.unix_micros("event_time").alias("published"),
+                        tumbling(F.col("event_time"), window_seconds).alias("window"))
+            .dropDuplicates(["source", "msg_id", "window"])
+            .select("source", "msg_id", F.timestamp_micros("published").alias("event_time")))
 
 
 def align_streams(spark: SparkSession, data_dir: str,

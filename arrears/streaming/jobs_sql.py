@@ -25,13 +25,10 @@ SELECT source, msg_id, {_WINDOW} AS window_start,
        {_WINDOW} + INTERVAL 60 SECOND AS window_end
 FROM ({_BOTH}) m"""
 
-DROP_LATE_ROWS = ASSIGN_EVENT_TIME
-
 # Every statement above, by the name of the job it states.
 BY_JOB = {
     "card_source": CARD_SOURCE,
     "loan_source": LOAN_SOURCE,
     "assign_event_time": ASSIGN_EVENT_TIME,
     "tumbling_window": TUMBLING_WINDOW,
-    "drop_late_rows": DROP_LATE_ROWS,
 }

@@ -61,7 +61,7 @@ def write_end_marker(spark: SparkSession, marker_dir: str, flush_time: dt.dateti
     row.coalesce(1).write.mode("append").parquet(marker_dir)
 
 
-def feed_stream(spark: SparkSession, path: str, state_dir: str, name: str, *,
+def feed_stream(spark: SparkSession, path: str | DataFrame, state_dir: str, name: str, *,
                 bounded: bool = True, flush_time: dt.datetime | None = None,
                 layout: str = "broker", delay: str = "0 seconds",
                 dedupe: bool = False, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:

@@ -266,3 +266,31 @@ def test_feed_source_stream_collapses_copies_when_windows_close(spark, tmp_path)
         assert got == [(5, (T0 + dt.timedelta(seconds=5)).replace(tzinfo=None))]
     finally:
         query.stop()
+
+
+def test_documented_stream_equals_batch(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        card, loan = FP.feed_contributions(spark, f"{folder}/card_msgs.parquet", f"{folder}/loan_msgs.parquet",
+                                           documented=True)
+        batch = D.report_columns(D.detect_defaulters(card, loan, documented=True))
+        assert _rows(S.detect_defaulters_documented_stream(spark, folder)) == _rows(batch)
+
+
+def test_detector_takes_streams_of_any_source(spark, small_dir, tmp_path):
+    table = f"report_{uuid.uuid4().hex[:8]}"
+    streams = [spark.readStream.schema(MESSAGE_ENVELOPE).parquet(f"{small_dir}/{name}_msgs.parque[t]")
+               for name in ("card", "loan")]
+    S.detect_defaulters_stream_job(spark, *streams, table, state_dir=str(tmp_path / "state"),
+                                   flush_time=dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
+    assert _rows(spark.table(table)) == _rows(D.report_columns(FP.detect_defaulters_feeds_batch(spark, small_dir)))
+
+
+def test_late_messages_are_dropped(spark, tmp_path):
+    # Made-up feeds of four messages each, in arrival order; replayed in four parts, one message a part.
+    seconds = {"card": [5, 130, 20, 125], "loan": [6, 140, 150, 30]}
+    for name, times in seconds.items():
+        rows = [(k, T0 + dt.timedelta(seconds=s), None, "{}") for k, s in enumerate(times)]
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.parquet(f"{tmp_path}/{name}_msgs.parquet")
+    kept = sorted((r.source, r.msg_id) for r in S.drop_late_rows(spark, str(tmp_path)).collect())
+    # Both feeds have passed second 60 after the second part: the messages of seconds 20 and 30 are late.
+    assert kept == [("card", 0), ("card", 1), ("card", 3), ("loan", 0), ("loan", 1), ("loan", 2)]

@@ -136,11 +136,14 @@ def test_status_merge_in_slices_equals_one_run(spark, small_dir):
     middle = starts[len(starts) // 2]
     slices = [typed.where(F.col("window_start") < middle), typed.where(F.col("window_start") >= middle)]
     whole = Counter(tuple(r) for r in RP.defaulter_status(typed).collect())
+    history = Counter(tuple(r) for r in RP.status_history(typed).collect())
     for order in (slices, slices[::-1], [*slices, typed]):
         table = f"status_{uuid.uuid4().hex[:8]}"
         for part in order:
             status = landed.merge_status(spark, table, part)
         assert Counter(tuple(r) for r in status.collect()) == whole
+        again = landed.merge_history(spark, table, slices[0])
+        assert Counter(tuple(r) for r in again.collect()) == history
 
 
 def test_late_message_report_matches_running_maximum(spark, odd_dir):
