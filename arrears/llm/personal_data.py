@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrears.llm.corpus import read
+from arrears.llm.corpus import read, values
 
 KINDS = ("email", "ip", "card", "phone", "url", "secret", "account")
 BASE_KINDS = KINDS[:4]
@@ -189,21 +189,23 @@ def personal_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                         for text in batch.to_pylist()], pa.list_(kind))
 
 
+def mask_spans(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with its spans (of ``find_spans``) replaced by their kind in angle brackets."""
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"<{KINDS[kind]}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
 @F.arrow_udf(T.StringType())
-def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text with its spans replaced by their kind in angle brackets."""
-    out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        if text is None or not found:
-            out.append(text)
-            continue
-        parts, at = [], 0
-        for span in sorted(found, key=lambda s: (s["start"], -s["end"])):
-            if span["start"] >= at:
-                parts += [text[at:span["start"]], f"<{span['kind']}>"]
-            at = max(at, span["end"])
-        out.append("".join(parts) + text[at:])
-    return pa.array(out, pa.string())
+def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text without its personal data, found and replaced in one pass."""
+    anchors = build_anchors()
+    for batch in batches:
+        yield pa.array([mask_spans(text, find_spans(text, anchors)) if text else text for text in values(batch)],
+                       pa.string())
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -218,8 +220,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """Replace all personal data in ``text`` by its kind; a null text stays null."""
-    columns = documents.columns
-    return find_personal_data(documents).withColumn("text", masked("text", "personal_spans")).select(*columns)
+    return documents.withColumn("text", masked("text"))
 
 
 def _listed(spans: Column) -> Column:
