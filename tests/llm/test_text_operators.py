@@ -263,6 +263,31 @@ def test_notices_and_inheritance(spark):
         "z/w.py": ("GPL-3.0", ""), "COPYING": ("GPL-3.0", "notice"), None: (None, None), "a2/q.py": ("GPL-3.0", "")}
 
 
+def test_whole_texts_headers_and_tags(spark):
+    def text(name):
+        return (licenses.TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+
+    def comment(lines):
+        return "/*\n" + "".join(f" * {line}\n" for line in lines.split("\n")) + " */\nint main(void) { return 0; }\n"
+
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+    untitled = {name: text(name).split("\n", 2)[2].replace("<year>", "2020").replace("<owner>", "Ann Example")
+                for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC")}
+    prose = "\n".join(f"line {k} of a story about the sea" for k in range(40))
+    files = {f"{path.stem}/COPYING": (path.read_text(encoding="utf-8"), path.stem) for path in licenses.TEXTS.glob("*.txt")}
+    files |= {f"{name}/LICENSE": (body, name) for name, body in untitled.items()}
+    files |= {f"{name}/x.c": (comment(body), name) for name, body in untitled.items()}
+    files |= {f"{name}/x.py": (f'"""{body}"""\n\nimport os\n\n\n{prose}', name) for name, body in untitled.items()}
+    files |= {f"tag/{name}.c": (f"// SPDX-License-Identifier: {name}\n{prose}", name) for name in licenses.NOTICES}
+    files |= {"tag/later.c": ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", "LGPL-2.1"), "gpl/x.c": (comment(gpl), "GPL-2.0"),
+              "gpl/inside.txt": (f"{prose}\n{gpl}\n{prose}", "GPL-2.0"), "none/x.txt": (prose, None)}
+    found = licenses.find_licenses(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_every_operator_takes_an_empty_table(spark):
     empty = table(spark, ["x"]).limit(0)
     labelled = spark.createDataFrame([], "doc_id long, text string, label int")
