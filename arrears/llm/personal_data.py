@@ -40,7 +40,13 @@ KEY_ID = "AKIA"  # begins a cloud access key id of 20 letters and digits
 ACCOUNT_CUE = "IBAN"
 
 SECRET_VALUE = re.compile(r"""["']?[ \t]*[=:][ \t]*["']?([A-Za-z0-9_+/.~-]{8,})""")
-ACCOUNT_VALUE = re.compile(r"[ \t:.]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+ACCOUNT_VALUE = re.compile(r"[ \t:.]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# Characters of an account number, by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 PERSONAL_URL = re.compile(r"[A-Za-z0-9._%+-]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+[^\s<>\"']*|[A-Za-z0-9.:-]+/~[^\s<>\"']+")
 
 Span = tuple[int, int, int]  # position of the kind in KINDS, start, end (exclusive), in code points
@@ -129,6 +135,19 @@ def valid_account(number: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int, stop: int) -> int | None:
+    """End of the valid account number from ``start`` on, at the end of a word up to ``stop``.
+
+    Capitals and digits after a number look like more of it, so the length that
+    is usual in its country is tried first, then all others from the longest on.
+    """
+    usual = ACCOUNT_LENGTHS.get(text[start:start + 2])
+    ends = [end for end in range(start + 15, stop + 1)
+            if text[end - 1] != " " and (end == len(text) or text[end] not in LETTERS | DIGITS)]
+    ends.sort(key=lambda end: (end - start - text.count(" ", start, end) != usual, -end))
+    return next((end for end in ends if valid_account(text[start:end])), None)
+
+
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
     """All spans of a text, by kind, then start."""
     found: list[Span] = []
@@ -170,8 +189,9 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
             end = run_end(text, last + 1, LETTERS | DIGITS)
             if at >= done["secret"] and end - at == 20 and text[at:end].isupper() and (at == 0 or not text[at - 1].isalnum()):
                 keep("secret", at, end)
-        elif at >= done["account"] and (match := ACCOUNT_VALUE.match(text, last + 1)) and valid_account(match[1]):
-            keep("account", match.start(1), match.end(1))
+        elif (at >= done["account"] and (match := ACCOUNT_VALUE.match(text, last + 1))
+              and (end := account_end(text, *match.span(1)))):
+            keep("account", match.start(1), end)
     return sorted(found)
 
 

@@ -78,6 +78,15 @@ def test_masking_keeps_the_rest(spark):
         "Mail <email>, or <phone>!", "password=<secret> IBAN <account>", None, "", "né en 1999"]
 
 
+def test_account_numbers_end_before_other_capitals_and_digits():
+    # Example numbers of banking manuals, in made-up sentences.
+    anchors = personal_data.build_anchors()
+    for number in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"):
+        for rest in ("", ".", " BIC COBADEFFXXX", " 2024", " I paid", " A 1 B 2 C 3 D 4 E 5 F 6", " and more"):
+            assert personal_data.find_spans(f"IBAN {number}{rest}", anchors)[-1] == (6, 5, 5 + len(number)), number + rest
+    assert not [s for s in personal_data.find_spans("IBAN DE89 3704 0044 0532 0130 01 BIC", anchors) if s[0] == 6]
+
+
 # Toxicity
 
 def test_maximal_segments_equal_their_definition():
