@@ -245,6 +245,23 @@ def test_page_text_of_articles_and_by_differencing(spark):
         ["Title & more\nOne two three", "First text", "Second text", "Third text", "", "", ""])
 
 
+def test_skipped_elements_end_where_html_closes_them():
+    pages = {
+        '<article><p class="ad">Buy<p>One</p><p>Two</p></article>': ["One", "Two"],
+        '<article><p class="ad">Buy<hr>One<div>Two</div></article>': ["One", "Two"],
+        '<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul>Two</article>': ["One", "Two"],
+        '<article><dl><dt class="ad">Buy<dd>One</dl></article>': ["One"],
+        '<table><tr><td class="ad">Buy<table><tr><td>now</table><td>One<tr><td>Two</table>': ["One", "Two"],
+        '<div><div class="ad"><p>Buy</div><p>One</div>': ["One"],
+        '<article><section><p class="ad">Buy</section>One</article>': ["One"],
+        '<article><span class="ad">Buy <span>now</span> or <b>never</b></span>One</article>': ["One"],
+        '<article><b><p class="ad">Buy</b> now</p>One</article>': ["One"],
+        '<div><article>One</div><p>Two</p></article>Three': ["One", "Two"],
+        '<nav><article>Menu</article></nav><p>One': ["One"],
+    }
+    assert {page: page_text.page_lines(page)[0] for page in pages} == pages
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def length(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
