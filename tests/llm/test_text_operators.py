@@ -262,6 +262,17 @@ def test_skipped_elements_end_where_html_closes_them():
     assert {page: page_text.page_lines(page)[0] for page in pages} == pages
 
 
+def test_topics_of_an_article_are_no_furniture():
+    kept = ['h2 id="search-results"', 'h2 id="search"', 'section id="related-work"', 'div id="social-effects"', 'div class="cookie-recipe"',
+            'div class="section" id="navigation"', 'p data-id="ad"']
+    gone = ['div class="ad"', 'div class="wide share-buttons"', 'section class="related-posts"', 'div id="comments"', 'div role="navigation"']
+    for element in kept + gone:
+        tag = element.split()[0]
+        page = f"<article><p>One</p><{element}>Two</{tag}></article>"
+        assert page_text.page_lines(page)[0] == ["One", "Two"][:1 + (element in kept)], element
+    assert page_text.page_lines('<div class="site-nav">Menu</div><h2 id="search">One</h2>')[0] == ["One"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     def length(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
