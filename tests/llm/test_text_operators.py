@@ -245,6 +245,23 @@ def test_page_text_of_articles_and_by_differencing(spark):
         ["Title & more\nOne two three", "First text", "Second text", "Third text", "", "", ""])
 
 
+def test_pages_are_compared_with_different_pages_of_the_host(spark):
+    def page(text):
+        return f"<p>Home</p><p>About us</p>{text}<p>All rights</p>"
+
+    pages = [
+        ("http://copies/a", page("<div>First</div>")), ("http://copies/a?again", page("<div>First</div>")),
+        ("http://copies/b", page("<div>First</div>")), ("http://copies/c", page("<div>Second</div>")),
+        ("http://alone/a", page("<div>Third</div>")), ("http://alone/b", page("<div>Third</div>")),
+        ("http://mixed/a", page("<article>Fourth</article>")), ("http://mixed/b", page("<div>Fifth</div>")),
+        ("http://mixed/c", "<article>Sixth</article>"), ("http://mixed/d", page("")),
+    ]
+    found = page_text.extract_text(spark.createDataFrame(pages, "url string, html string"))
+    whole = "Home\nAbout us\nThird\nAll rights"
+    assert {r.url: r.text for r in found.collect()} == dict(zip(
+        (url for url, _ in pages), ["First", "First", "First", "Second", whole, whole, "Fourth", "Fifth", "Sixth", ""]))
+
+
 def test_skipped_elements_end_where_html_closes_them():
     pages = {
         '<article><p class="ad">Buy<p>One</p><p>Two</p></article>': ["One", "Two"],
