@@ -54,25 +54,11 @@ def with_arrival_order(msgs: DataFrame) -> DataFrame:
                        F.col("_metadata.row_index").alias("row_index"))
 
 
-def arrival_parts(ordered: DataFrame, parts: int) -> DataFrame:
-    """Replace ``file`` and ``row_index`` by ``part``, which cuts the feed into ``parts`` in arrival order.
-
-    Files count alike, whatever their rows; their order is taken over a table
-    of one row per file.
-    """
-    files = ordered.groupBy("file").agg((F.max("row_index") + 1).alias("rows"))
-    files = files.select("file", "rows", (F.row_number().over(Window.orderBy("file")) - 1).alias("place"),
-                         F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))).alias("files"))
-    position = (F.col("place") + F.col("row_index") / F.col("rows")) / F.col("files")
-    return (ordered.join(files, "file").withColumn("part", F.floor(position * parts).cast("int"))
-            .drop("file", "row_index", "rows", "place", "files"))
-
-
-def late_message_report(ordered: DataFrame, source: str,
-                        window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                        block_rows: int = 1 << 20) -> DataFrame:
-    """Messages that arrive after an earlier-arriving message passed their window end.
+def with_high_water(ordered: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                    block_rows: int = 1 << 20) -> DataFrame:
+    """``msg_id, publish_time, high_water, late`` of every row.
 
+    A row is late if an earlier-arriving message passed its window's end.
     ``high_water`` is the largest publish time among all earlier rows.  The
     running maximum is computed in two levels so no step sees the whole feed:
     rows are cut into blocks of ``block_rows`` in arrival order; each block's
@@ -92,9 +78,23 @@ def late_message_report(ordered: DataFrame, source: str,
     width = window_seconds * 1_000_000
     micros = F.unix_micros("publish_time")
     window_end = micros - F.pmod(micros, F.lit(width)) + width
-    return (with_prefix.select("msg_id", "publish_time", high.alias("high_water"),
-                               F.timestamp_micros(window_end.cast("bigint")).alias("window_end"))
-            .where(F.col("high_water") >= F.col("window_end"))
+    late = F.col("high_water") >= F.timestamp_micros(window_end.cast("bigint"))
+    return (with_prefix.select("msg_id", "publish_time", high.alias("high_water"))
+            .withColumn("late", F.coalesce(late, F.lit(False))))
+
+
+def drop_late_rows(ordered: DataFrame, source: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                   block_rows: int = 1 << 20) -> DataFrame:
+    """Messages with a row that came before their window closed, each once, as ``source, msg_id, event_time``."""
+    return (with_high_water(ordered, window_seconds, block_rows).where(~F.col("late"))
+            .select(F.lit(source).alias("source"), "msg_id", F.col("publish_time").alias("event_time")).distinct())
+
+
+def late_message_report(ordered: DataFrame, source: str,
+                        window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                        block_rows: int = 1 << 20) -> DataFrame:
+    """Messages that arrive after an earlier-arriving message passed their window end."""
+    return (with_high_water(ordered, window_seconds, block_rows).where("late")
             .select(F.lit(source).alias("source"), "msg_id", "publish_time", "high_water",
                     ((F.unix_micros("high_water") - F.unix_micros("publish_time")) / 1e6)
                     .alias("lateness_seconds")))

@@ -88,6 +88,15 @@ def late_message_report(spark: SparkSession, data_dir: str,
             .unionByName(DL.late_message_report(loan, "loan", window_seconds)))
 
 
+def drop_late_rows(spark: SparkSession, data_dir: str,
+                   window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Both feeds without the rows that ``late_message_report`` finds."""
+    card = DL.with_arrival_order(T.read_table(spark, data_dir, "card_msgs"))
+    loan = DL.with_arrival_order(T.read_table(spark, data_dir, "loan_msgs"))
+    return (DL.drop_late_rows(card, "card", window_seconds)
+            .unionByName(DL.drop_late_rows(loan, "loan", window_seconds)))
+
+
 def feed_contributions(spark: SparkSession, card_path: str, loan_path: str,
                        layout: str = "broker",
                        documented: bool = False) -> tuple[DataFrame, DataFrame]:

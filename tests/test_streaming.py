@@ -286,11 +286,23 @@ def test_detector_takes_streams_of_any_source(spark, small_dir, tmp_path):
 
 
 def test_late_messages_are_dropped(spark, tmp_path):
-    # Made-up feeds of four messages each, in arrival order; replayed in four parts, one message a part.
+    # Made-up feeds of four messages each, in arrival order.
     seconds = {"card": [5, 130, 20, 125], "loan": [6, 140, 150, 30]}
     for name, times in seconds.items():
         rows = [(k, T0 + dt.timedelta(seconds=s), None, "{}") for k, s in enumerate(times)]
         spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.parquet(f"{tmp_path}/{name}_msgs.parquet")
-    kept = sorted((r.source, r.msg_id) for r in S.drop_late_rows(spark, str(tmp_path)).collect())
-    # Both feeds have passed second 60 after the second part: the messages of seconds 20 and 30 are late.
+    kept = sorted((r.source, r.msg_id) for r in FP.drop_late_rows(spark, str(tmp_path)).collect())
+    # Both feeds have passed second 60 after two messages: those of seconds 20 and 30 are late.
     assert kept == [("card", 0), ("card", 1), ("card", 3), ("loan", 0), ("loan", 1), ("loan", 2)]
+
+
+def test_every_late_message_is_dropped_in_a_long_feed(spark, tmp_path):
+    # Made-up feeds: every third message is two minutes older than its place, and the first message comes again at the end.
+    times = [10 * k - 120 * (k % 3 == 2) for k in range(300)]
+    rows = [(k, T0 + dt.timedelta(seconds=s), None, "{}") for k, s in enumerate(times)]
+    rows.append(rows[0])
+    for name in ("card", "loan"):
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.parquet(f"{tmp_path}/{name}_msgs.parquet")
+    kept = sorted((r.source, r.msg_id) for r in FP.drop_late_rows(spark, str(tmp_path)).collect())
+    on_time = [k for k in range(300) if k % 3 != 2]
+    assert kept == [(name, k) for name in ("card", "loan") for k in on_time]
