@@ -8,30 +8,38 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.corpus import id_remainder, labelled_sample, read, saved
 
 # Labelled documents of each class that are learned from at most.
 LEARN_PER_CLASS = 20_000
-# Of these, texts that a class's dictionary is built from, and bytes taken of each text's middle.
+# Of these, texts that a class's dictionary is built from, and bytes taken of each text, in so many pieces.
 DICTIONARY_TEXTS = 2_000
 SNIPPET_BYTES = 400
+PIECES = 4
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
 SIZES = "good int, bad int, plain int, bytes int"
 
 
-def build_dictionary(texts: list[bytes]) -> bytes:
+def snippet(text: str) -> Column:
+    """Bytes from places spread evenly over a whole text, its start and end included; all of a short one."""
+    content, size = F.encode(text, "utf-8"), F.octet_length(text)
+    piece = SNIPPET_BYTES // PIECES
+    places = [F.floor((size - piece) * k / (PIECES - 1)).cast("int") + 1 for k in range(PIECES)]
+    return F.when(size <= SNIPPET_BYTES, content).otherwise(F.concat(*[F.substring(content, at, piece) for at in places]))
+
+
+def build_dictionary(snippets: list[bytes]) -> bytes:
     """A zstandard dictionary of typical content: the texts' snippets, put end to end.
 
     Raw content serves as a dictionary for any number of texts; none gives an
     empty dictionary, which changes nothing.
     """
-    content = b"\n".join(text[max(0, len(text) - SNIPPET_BYTES) // 2:][:SNIPPET_BYTES] for text in texts)
-    return content[-DICTIONARY_BYTES * 8:]
+    return b"\n".join(snippets)[-DICTIONARY_BYTES * 8:]
 
 
 def _packer(dictionary: bytes | None) -> zstandard.ZstdCompressor:
@@ -96,10 +104,9 @@ def score_quality(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     order = F.xxhash64("doc_id", F.lit("dictionary"))
     builds = F.pmod(order, F.lit(3)) == 0
     texts = [labelled.where(builds & (F.col("label") == value)).orderBy(order, "doc_id").limit(DICTIONARY_TEXTS)
-             .select(F.expr(f"substring(text, greatest(1, length(text) div 2 - {SNIPPET_BYTES // 2}), {SNIPPET_BYTES})")
-                     .alias("snippet")).collect() for value in (1, 0)]
+             .select(snippet("text").alias("snippet")).collect() for value in (1, 0)]
     dictionaries = spark.sparkContext.broadcast(
-        tuple(build_dictionary([row.snippet.encode() for row in rows]) for rows in texts))
+        tuple(build_dictionary([bytes(row.snippet) for row in rows]) for rows in texts))
     sizes = _packed_sizes(dictionaries)
     seen = (labelled.where(~builds).select("label", sizes("text").alias("_sizes"))
             .select("label", F.array(*_features("_sizes")).alias("x")).collect())

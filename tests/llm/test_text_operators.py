@@ -136,6 +136,13 @@ def test_compression_tells_good_from_bad(spark):
     assert 0 <= found[9000] <= 1 and found[9000] == found[9001]
 
 
+def test_snippets_cover_whole_texts(spark):
+    long = "start" + "é" * 3000 + "end"
+    found = [bytes(r[0]) for r in table(spark, [long, "short é", "", "x" * 401]).orderBy("doc_id").select(quality_classifier.snippet("text")).collect()]
+    assert found[0].startswith(b"start") and found[0].endswith(b"end") and len(found[0]) == quality_classifier.SNIPPET_BYTES
+    assert found[1:] == ["short é".encode(), b"", b"x" * quality_classifier.SNIPPET_BYTES]
+
+
 # Language model
 
 @needs_tokenizers
