@@ -48,11 +48,16 @@ def _only_object(text: Column, kind: str) -> Column:
     """The members of the only value in ``text``; null if more follows it.
 
     The reader stops after the first value, so the text is read as the first
-    part of a list of two.
+    part of a list of two.  The second part is an object whose key is the text's
+    own digest: no text can hold it, so one that closes the list early, to hide
+    what follows, gives a list with another end.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), f"array<map<string,{kind}>>", _JSON_OPTIONS)
-    # Bound by a lambda, so that the text is parsed once for both uses.
-    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 2, F.get(v, 0)))[0]
+    digest = F.sha2(text, 256)
+    listed = F.concat(F.lit("["), text, F.lit(', {"'), digest, F.lit('":null}]'))
+    values = F.from_json(listed, f"array<map<string,{kind}>>", _JSON_OPTIONS)
+    # Bound by a lambda, so that the text is parsed once for all uses.
+    return F.transform(F.array(values), lambda v: F.when(
+        (F.size(v) == 2) & F.map_contains_key(F.get(v, 1), digest), F.get(v, 0)))[0]
 
 
 def _as_written(member: Column) -> Column:

@@ -17,10 +17,12 @@ def redelivery_report(msgs: DataFrame, source: str) -> DataFrame:
     """Rows, distinct messages, redelivered copies, distinct payloads and retried payloads.
 
     Copies of a message share its payload, so one pass grouped by (payload,
-    message id) and then by payload yields every measure.
+    message id) and then by payload yields every measure.  Payloads are told
+    apart by a 256-bit digest, so no message text is shuffled.
     """
-    per_message = msgs.groupBy("data", "msg_id").agg(F.count(F.lit(1)).alias("rows"))
-    per_payload = per_message.groupBy("data").agg(F.sum("rows").alias("rows"),
+    per_message = (msgs.groupBy(F.unhex(F.sha2("data", 256)).alias("payload"), "msg_id")
+                   .agg(F.count(F.lit(1)).alias("rows")))
+    per_payload = per_message.groupBy("payload").agg(F.sum("rows").alias("rows"),
                                                    F.count(F.lit(1)).alias("ids"))
     return per_payload.agg(
         F.sum("rows").cast("bigint").alias("row_count"),
@@ -33,14 +35,22 @@ def redelivery_report(msgs: DataFrame, source: str) -> DataFrame:
 
 
 def publisher_retries(msgs: DataFrame, source: str) -> DataFrame:
-    """Payloads published under two or more message ids, with first and last publish."""
-    first = F.min(F.struct("publish_time", "msg_id"))
-    return (msgs.groupBy("data")
-            .agg(F.count_distinct("msg_id").alias("copies"),
-                 F.min("publish_time").alias("first_publish"),
-                 F.max("publish_time").alias("last_publish"),
-                 first.alias("first"))
-            .where(F.col("copies") >= 2)
+    """Payloads published under two or more message ids, with first and last publish.
+
+    Payloads are compared by a 256-bit digest.  Only the first message of each
+    retried one is then looked up for its text.
+    """
+    digest = F.unhex(F.sha2("data", 256)).alias("payload")
+    published = F.struct("publish_time", "msg_id")
+    retried = (msgs.select(digest, "publish_time", "msg_id").groupBy("payload")
+               .agg(F.count_distinct("msg_id").alias("copies"),
+                    F.min("publish_time").alias("first_publish"),
+                    F.max("publish_time").alias("last_publish"),
+                    F.min(published).alias("first"))
+               .where(F.col("copies") >= 2))
+    texts = msgs.select(F.col("msg_id").alias("first_id"), digest, "data")
+    return (retried.withColumn("first_id", F.col("first.msg_id"))
+            .join(texts, ["first_id", "payload"]).dropDuplicates(["payload"])
             .select(F.lit(source).alias("source"), "data", "copies", "first_publish",
                     "last_publish", F.col("first.msg_id").alias("first_msg_id")))
 

@@ -162,8 +162,9 @@ def inner_month_gaps(pays: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECON
     gets the gap to the previous distinct month (null for the group's first
     month) and every further row of the same month gets -1.  Computed from
     per-month counts with ``lag`` over groups of at most twelve rows, then
-    expanded back to one row per payment in blocks of ``_EXPLODE_BLOCK`` rows,
-    so even a month with millions of rows never builds one large array.
+    expanded back to one row per payment in blocks of ``_EXPLODE_BLOCK`` rows.
+    The blocks are dealt over all tasks first, so even the rows of one month with
+    millions of them are neither built as one array nor in one task.
     """
     counts = month_counts(pays, window_seconds)
     w = Window.partitionBy("window_start", "customer_id").orderBy("due_month")
@@ -174,6 +175,7 @@ def inner_month_gaps(pays: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECON
     return (gaps
             .withColumn("block", F.explode(F.sequence(
                 F.lit(0).cast("bigint"), F.floor((F.col("rows") - 1) / _EXPLODE_BLOCK))))
+            .repartition("window_start", "customer_id", "due_month", "block")
             .withColumn("i", F.explode(F.sequence(
                 block + 1, F.least(block + _EXPLODE_BLOCK, F.col("rows")))))
             .select("window_start", "customer_id", "due_month",

@@ -139,6 +139,13 @@ def quarantine(decoded: DataFrame, source: str) -> DataFrame:
         F.col("value").alias("data"), "reason")
 
 
+def rejected(feed: DataFrame, source: str) -> DataFrame:
+    """The quarantine of a feed ``msg_id, value, event_time``; messages are parsed once, for the reason only."""
+    decode = decode_card_records if source == "card" else decode_loan_records
+    rows = decode(feed, keep=["msg_id", "event_time", "value"], texts=False)
+    return quarantine(rows.withColumnRenamed("event_time", "publish_time"), source)
+
+
 def message_field_values(msgs: DataFrame, source: str) -> DataFrame:
     """Each message's values in document order, keys discarded; null unless one JSON object."""
     return msgs.select(F.lit(source).alias("source"), "msg_id",

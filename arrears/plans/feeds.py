@@ -57,8 +57,8 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str,
                             quarantine_dir: str | None = None) -> DataFrame:
     """Write every unusable message of both feeds to a quarantine folder and return it."""
     target = quarantine_dir or fresh_dir(spark, "quarantine")
-    _, card_bad = M.decode_card_feed(T.card_msgs(spark, data_dir))
-    _, loan_bad = M.decode_loan_feed(T.loan_msgs(spark, data_dir))
+    card_bad = M.rejected(_feed(spark, data_dir, "card_msgs"), "card")
+    loan_bad = M.rejected(_feed(spark, data_dir, "loan_msgs"), "loan")
     card_bad.unionByName(loan_bad).write.mode("append").parquet(target)
     return spark.read.parquet(target)
 

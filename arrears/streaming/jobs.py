@@ -27,7 +27,7 @@ from arrears.operators import messages as M
 from arrears.session import fresh_dir, fresh_table_name
 from arrears.sources import feeds, sinks
 from arrears.sources import tables as T
-from arrears.streaming.runner import feed_stream, last_window_end, run_to_folder, start
+from arrears.streaming.runner import collapse_copies, feed_stream, last_window_end, run_to_folder, start
 
 
 def _paths(data_dir: str) -> tuple[str, str]:
@@ -78,10 +78,7 @@ def detector_streams(spark: SparkSession, card_path: str | DataFrame, loan_path:
 
 
 def _rejected(spark: SparkSession, path: str | DataFrame, source: str, layout: str) -> DataFrame:
-    feed = feeds.read_feed(spark, path, streaming=True, layout=layout)
-    decode = M.decode_card_records if source == "card" else M.decode_loan_records
-    rows = decode(feed, keep=["msg_id", "event_time", "value"], texts=False)
-    return M.quarantine(rows.withColumnRenamed("event_time", "publish_time"), source)
+    return M.rejected(feeds.read_feed(spark, path, streaming=True, layout=layout), source)
 
 
 def detect_defaulters_stream_job(spark: SparkSession, card_path: str | DataFrame, loan_path: str | DataFrame,
@@ -147,13 +144,39 @@ def emit_on_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_folder(spark, typed, state_dir)
 
 
+def _messages(spark: SparkSession, data_dir: str, state_dir: str, source: str, window_seconds: int,
+              flush_time: dt.datetime | None = None, fields: tuple[str, ...] = ()) -> DataFrame:
+    """One feed, one row per message, with ``valid`` and the decoded ``fields`` that are asked for.
+
+    Messages are decoded before copies collapse, so their texts are neither
+    shuffled nor held as state.  Markers stay, with ``marker`` true.
+    """
+    feed = feed_stream(spark, dict(zip(("card", "loan"), _paths(data_dir)))[source], state_dir, source,
+                       flush_time=flush_time, window_seconds=window_seconds)
+    if fields:
+        decode = M.decode_card_records if source == "card" else M.decode_loan_records
+        feed = decode(feed, keep=["msg_id", "event_time", "marker"], texts=False)
+        feed = feed.withColumn("usable", F.col("reason").isNull())
+        fields = ("usable", *fields)
+    rows = collapse_copies(feed, window_seconds, fields)
+    return rows.withColumn("valid", F.col("usable") & ~F.col("marker")) if fields else rows
+
+
+def _both_sources(spark: SparkSession, data_dir: str, state_dir: str, window_seconds: int,
+                  fields: tuple[str, ...] = ()) -> DataFrame:
+    """``_messages`` of both feeds with ``source``; a bounded run ends both at the same time."""
+    end = last_window_end(spark, list(_paths(data_dir)), window_seconds)
+    card, loan = (_messages(spark, data_dir, state_dir, source, window_seconds, end, fields)
+                  .withColumn("source", F.lit(source)) for source in ("card", "loan"))
+    return card.unionByName(loan)
+
+
 def card_points_stream(spark: SparkSession, data_dir: str,
                        window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Final card totals above zero per customer and publish-time window, as a stream."""
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
-                       window_seconds=window_seconds)
-    rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
+    rows = _messages(spark, data_dir, state_dir, "card", window_seconds,
+                     fields=("customer_id", "max_credit_limit", "total_spent", "cleared_amount"))
     scored = D.card_contributions(rows, valid=F.col("valid"))
     sums = (scored.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
                            "customer_id")
@@ -171,9 +194,8 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     so they still advance event time.
     """
     state_dir = fresh_dir(spark, "streams")
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True,
-                       window_seconds=window_seconds)
-    rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"], texts=False))
+    rows = _messages(spark, data_dir, state_dir, "loan", window_seconds,
+                     fields=("customer_id", "is_personal", "due_date", "payment_date"))
     contrib = D.loan_contributions(rows, personal=F.col("is_personal"), valid=F.col("valid"),
                                    paid_on=parse_dmy(F.col("payment_date")))
     typed = D.detect_defaulters(None, contrib, window_seconds)
@@ -182,41 +204,28 @@ def loan_verdict_stream(spark: SparkSession, data_dir: str,
     return run_to_folder(spark, out, state_dir)
 
 
-def _both_feeds(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Both feeds, one row per message (markers removed), with ``source``."""
-    card_path, loan_path = _paths(data_dir)
-    card = feed_stream(spark, card_path, state_dir, "card", dedupe=True)
-    loan = feed_stream(spark, loan_path, state_dir, "loan", dedupe=True)
-    return (card.withColumn("source", F.lit("card"))
-            .unionByName(loan.withColumn("source", F.lit("loan")))
-            .where(~F.col("marker")))
-
-
-def _one_feed(spark: SparkSession, path: str, state_dir: str, name: str) -> DataFrame:
+def _one_feed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """One feed as ``msg_id, value, event_time`` (the publish time), one row per message."""
-    feed = feed_stream(spark, path, state_dir, name, dedupe=True)
-    return feed.where(~F.col("marker")).select(
-        "msg_id", "value", F.col("publish_time").alias("event_time"))
+    state_dir = fresh_dir(spark, "streams")
+    feed = feed_stream(spark, dict(zip(("card", "loan"), _paths(data_dir)))[source], state_dir, source)
+    return run_to_folder(spark, collapse_copies(feed).where(~F.col("marker")).select(
+        "msg_id", "value", F.col("publish_time").alias("event_time")), state_dir)
 
 
 def card_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card feed as a stream: one ``msg_id, value, event_time`` row per message."""
-    state_dir = fresh_dir(spark, "streams")
-    return run_to_folder(spark, _one_feed(spark, _paths(data_dir)[0], state_dir, "card"),
-                         state_dir)
+    return _one_feed(spark, data_dir, "card")
 
 
 def loan_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan feed as a stream, read independently of the card feed."""
-    state_dir = fresh_dir(spark, "streams")
-    return run_to_folder(spark, _one_feed(spark, _paths(data_dir)[1], state_dir, "loan"),
-                         state_dir)
+    return _one_feed(spark, data_dir, "loan")
 
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's event time, which is its publish time, per source and message id."""
     state_dir = fresh_dir(spark, "streams")
-    both = _both_feeds(spark, data_dir, state_dir)
+    both = _both_sources(spark, data_dir, state_dir, DEFAULT_WINDOW_SECONDS).where(~F.col("marker"))
     return run_to_folder(spark, both.select("source", "msg_id",
                                             F.col("publish_time").alias("event_time")),
                          state_dir)
@@ -226,7 +235,7 @@ def tumbling_window(spark: SparkSession, data_dir: str,
                     window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Every message's epoch-aligned, half-open window of publish time."""
     state_dir = fresh_dir(spark, "streams")
-    both = _both_feeds(spark, data_dir, state_dir)
+    both = _both_sources(spark, data_dir, state_dir, window_seconds).where(~F.col("marker"))
     w = tumbling(F.col("publish_time"), window_seconds)
     return run_to_folder(spark, both.select("source", "msg_id", w.alias("window"))
                          .select("source", "msg_id", *window_bounds()), state_dir)
@@ -240,19 +249,11 @@ def align_streams(spark: SparkSession, data_dir: str,
     policy a window closes only when the slower source has passed its end.
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
-                       window_seconds=window_seconds)
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True,
-                       window_seconds=window_seconds)
-    card_rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
-    loan_rows = _usable(M.decode_loan_records(loan, keep=["event_time", "marker"], texts=False))
-    rows = (card_rows.select("customer_id", "event_time", "valid", F.lit("card").alias("side"))
-            .unionByName(loan_rows.select("customer_id", "event_time", "valid",
-                                          F.lit("loan").alias("side"))))
+    rows = _both_sources(spark, data_dir, state_dir, window_seconds, ("customer_id",))
     counts = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
                            "customer_id")
-              .agg(F.count_if(F.col("valid") & (F.col("side") == "card")).alias("card_records"),
-                   F.count_if(F.col("valid") & (F.col("side") == "loan")).alias("loan_records"))
+              .agg(F.count_if(F.col("valid") & (F.col("source") == "card")).alias("card_records"),
+                   F.count_if(F.col("valid") & (F.col("source") == "loan")).alias("loan_records"))
               .where((F.col("card_records") + F.col("loan_records")) > 0)
               .select(*window_bounds(), "customer_id", "card_records", "loan_records"))
     return run_to_folder(spark, counts, state_dir)
@@ -266,20 +267,9 @@ def window_activity_stream(spark: SparkSession, data_dir: str,
     aggregations: per (source, window, customer), then per (source, window).
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
-                       window_seconds=window_seconds)
-    loan = feed_stream(spark, _paths(data_dir)[1], state_dir, "loan", dedupe=True,
-                       window_seconds=window_seconds)
-    keep = ["event_time", "marker"]
-    card_rows = (_usable(M.decode_card_records(card, keep=keep, texts=False))
-                 .withColumn("source", F.lit("card")))
-    loan_rows = (_usable(M.decode_loan_records(loan, keep=keep, texts=False))
-                 .withColumn("source", F.lit("loan")))
-    cols = ["source", "event_time", "marker", "valid",
-            F.when(F.col("valid"), F.col("customer_id")).alias("customer")]
-    rows = card_rows.select(*cols).unionByName(loan_rows.select(*cols))
-    per_customer = (rows.groupBy("source", tumbling(F.col("event_time"), window_seconds)
-                                 .alias("window"), "customer")
+    rows = _both_sources(spark, data_dir, state_dir, window_seconds, ("customer_id",))
+    per_customer = (rows.groupBy("source", tumbling(F.col("event_time"), window_seconds).alias("window"),
+                                 F.when(F.col("valid"), F.col("customer_id")).alias("customer"))
                     .agg(F.count_if(~F.col("marker")).alias("messages"),
                          F.count_if(F.col("valid")).alias("valid")))
     per_window = (per_customer
@@ -306,9 +296,7 @@ def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
     unless two customers share a register (about n^2 / 32768 for n customers).
     """
     state_dir = fresh_dir(spark, "streams")
-    card = feed_stream(spark, _paths(data_dir)[0], state_dir, "card", dedupe=True,
-                       window_seconds=window_seconds)
-    rows = _usable(M.decode_card_records(card, keep=["event_time", "marker"], texts=False))
+    rows = _messages(spark, data_dir, state_dir, "card", window_seconds, fields=("customer_id",))
     est = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"))
            .agg(F.approx_count_distinct(F.when(F.col("valid"), F.col("customer_id")), rsd)
                 .alias("customers"),

@@ -5,9 +5,9 @@ Spark's watermark only moves when data arrives, so the windows holding the
 newest messages would stay open at the end of such a run.  To close them, a
 bounded run appends one *end-of-run marker* per source to a marker folder in
 the query's checkpoint: a row with no message whose event time is the run's
-flush time.  For the detector that is the end of the last window that holds a
-message, so that a later run on the same checkpoint still takes everything
-published after it.  The marker advances that source's watermark past every
+flush time.  That is the end of the last window that holds a message, whatever
+the clock says, so that the newest messages count and a later run on the same
+checkpoint still takes everything published after it.  The marker advances that source's watermark past every
 window that ended by the flush time; it is never decoded, counted or
 quarantined.  A continuous run reads the markers too, so both kinds of run can
 share a checkpoint.
@@ -32,10 +32,6 @@ from arrears.session import fresh_dir
 from arrears.sources import feeds, sinks
 
 
-def flush_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
 def last_window_end(spark: SparkSession, paths: list[str], window_seconds: int,
                     layout: str = "broker", delay: str = "0 seconds") -> dt.datetime:
     """When the last window with a message in any of the feeds may be closed.
@@ -64,36 +60,43 @@ def write_end_marker(spark: SparkSession, marker_dir: str, flush_time: dt.dateti
 def feed_stream(spark: SparkSession, path: str | DataFrame, state_dir: str, name: str, *,
                 bounded: bool = True, flush_time: dt.datetime | None = None,
                 layout: str = "broker", delay: str = "0 seconds",
-                dedupe: bool = False, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+                window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """A watermarked feed stream ``msg_id, value, event_time, marker`` for one source.
 
-    A bounded run adds an end-of-run marker (``marker`` true on it); a continuous
-    one adds a marker at the epoch, which moves nothing.  With ``dedupe``,
-    redelivered copies are collapsed (see ``collapse_copies``).
+    A bounded run adds an end-of-run marker (``marker`` true on it) at
+    ``flush_time``, by default the end of the feed's last window with a message.
+    Streams that are judged together need a common ``flush_time``, and a
+    streaming DataFrame always needs one.  A continuous run adds a marker at the
+    epoch, which moves nothing.
     """
     stream = feeds.read_feed(spark, path, streaming=True, layout=layout) \
         .withColumn("marker", F.lit(False))
     marker_dir = f"{state_dir}/end_markers/{name}"
-    epoch = dt.datetime.fromtimestamp(0, dt.timezone.utc)
-    write_end_marker(spark, marker_dir, (flush_time or flush_now()) if bounded else epoch)
+    if not bounded:
+        flush_time = dt.datetime.fromtimestamp(0, dt.timezone.utc)
+    elif flush_time is None:
+        if isinstance(path, DataFrame):
+            raise ValueError("a bounded run over a streaming DataFrame needs a flush_time")
+        flush_time = last_window_end(spark, [path], window_seconds, layout, delay)
+    write_end_marker(spark, marker_dir, flush_time)
     markers = spark.readStream.schema(feeds.PUBLISHED_LAYOUT).parquet(marker_dir)
     stream = stream.unionByName(feeds.normalise_feed(markers, "published")
                                 .withColumn("marker", F.lit(True)))
-    stream = feeds.with_watermark(stream, delay)
-    if dedupe and layout == "broker":
-        stream = collapse_copies(stream, window_seconds)
-    return stream
+    return feeds.with_watermark(stream, delay)
 
 
-def collapse_copies(stream: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+def collapse_copies(stream: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                    columns: tuple[str, ...] = ("value",)) -> DataFrame:
     """One row per message of a watermarked feed stream, emitted when its window closes.
 
-    Copies of a message are identical deliveries, so a windowed distinct over
-    all columns keeps one; unlike a streaming deduplication it combines copies
+    ``columns`` are what later steps need of a message: its text, or fields
+    decoded from it, which are shorter to shuffle and to hold.  Copies of a
+    message are identical deliveries, so a windowed distinct over ``msg_id`` and
+    these columns keeps one; unlike a streaming deduplication it combines copies
     before its shuffle, so a message delivered a great many times still costs
     one row per task.  Copies arriving after the window closed are dropped.
 
-    Output: ``msg_id, value, publish_time, marker`` and ``event_time``, the
+    Output: ``msg_id``, ``columns``, ``publish_time, marker`` and ``event_time``, the
     window's ``window_time``, which carries the watermark for later windowed
     steps and lies in the same window as the publish time.
     """
@@ -103,9 +106,9 @@ def collapse_copies(stream: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECO
     published = F.unix_micros("event_time").alias("published")
     # ``marker`` is an aggregate, not a grouping key: a later filter on it must
     # not be pushed below the watermark, or markers would stop advancing it.
-    return (stream.groupBy(window.alias("window"), "msg_id", "value", published)
+    return (stream.groupBy(window.alias("window"), "msg_id", *columns, published)
             .agg(F.max("marker").alias("marker"))
-            .select("msg_id", "value", F.timestamp_micros("published").alias("publish_time"),
+            .select("msg_id", *columns, F.timestamp_micros("published").alias("publish_time"),
                     "marker", F.window_time("window").alias("event_time")))
 
 

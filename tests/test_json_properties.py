@@ -52,3 +52,16 @@ def test_json_string_matches_python_encoder(spark, strings):
     got = {r.i: r.j for r in df.select("i", json_string(F.col("s")).alias("j")).collect()}
     assert [got[i] for i in range(len(strings))] == \
         ["null" if s is None else json.dumps(s) for s in strings]
+
+
+endings = st.lists(st.sampled_from(["]", "}", ",", "{", "[", "null", '"', "1", ":", " ", "{}", '"a"', "\n", "x"]), max_size=7).map("".join)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(members, endings), min_size=1, max_size=40))
+def test_only_one_object_is_a_message(spark, cases):
+    texts = [render(pairs) + ending for pairs, ending in cases]
+    texts += [t for pairs, _ in cases[:1] for t in (f"{render(pairs)}, null] junk", f'{render(pairs)}, {{"a":null}}] junk')]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, data string")
+    got = {r.i: r.v for r in df.select("i", json_values(F.col("data")).isNotNull().alias("v")).collect()}
+    assert got == {i: py_values(text) is not None for i, text in enumerate(texts)}, texts

@@ -306,3 +306,18 @@ def test_every_late_message_is_dropped_in_a_long_feed(spark, tmp_path):
     kept = sorted((r.source, r.msg_id) for r in FP.drop_late_rows(spark, str(tmp_path)).collect())
     on_time = [k for k in range(300) if k % 3 != 2]
     assert kept == [(name, k) for name in ("card", "loan") for k in on_time]
+
+
+def test_bounded_monitors_count_the_newest_messages(spark, tmp_path):
+    """Messages of the current minute, and of one ahead of the clock, made up for the test."""
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    times = [now, now + dt.timedelta(minutes=3)]
+    for name, data in (("card_msgs", _card("CT1", 500, 0)), ("loan_msgs", _loan("CT1", 1))):
+        rows = [(k, at, None, data) for k, at in enumerate(times)]
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {job.__name__: job(spark, str(tmp_path)).count() for job in (
+        S.card_source, S.loan_source, S.assign_event_time, S.tumbling_window, S.align_streams,
+        S.card_points_stream, S.loan_verdict_stream, S.window_activity_stream, S.approx_customers_per_window_stream)}
+    assert found == {
+        "card_source": 2, "loan_source": 2, "assign_event_time": 4, "tumbling_window": 4, "align_streams": 2,
+        "card_points_stream": 2, "loan_verdict_stream": 2, "window_activity_stream": 4, "approx_customers_per_window_stream": 2}
