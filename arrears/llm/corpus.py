@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +51,17 @@ def sized(slim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(slim) if slim.count() <= max_rows else slim
 
 
+def set_aside(rows: DataFrame, needed: Iterable[str], replaced: Iterable[str] = ()) -> tuple[DataFrame, dict[str, Column]]:
+    """The ``needed`` columns next to all columns under numbered names, and what restores each of those at the end.
+
+    An operator can then add columns of any other name without touching its caller's.
+    Columns in ``replaced`` are left out, because the operator returns its own.
+    """
+    kept = [c for c in rows.columns if c not in set(replaced)]
+    return (rows.select(*needed, *[F.col(f"`{c}`").alias(f"kept {k}") for k, c in enumerate(kept)]),
+            {c: F.col(f"`kept {k}`").alias(c) for k, c in enumerate(kept)})
+
+
 def values(batch: pa.Array, rows: int = 500) -> Iterator:
     """The batch's values as Python objects, a small part at a time to hold few of them."""
     for at in range(0, len(batch), rows):
