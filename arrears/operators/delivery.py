@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.windows import DEFAULT_WINDOW_SECONDS
+from arrears.functions import rules as R
+from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling
+from arrears.operators.loans import judge_profile
 
 
 def redelivery_report(msgs: DataFrame, source: str) -> DataFrame:
@@ -108,3 +110,27 @@ def late_message_report(ordered: DataFrame, source: str,
             .select(F.lit(source).alias("source"), "msg_id", "publish_time", "high_water",
                     ((F.unix_micros("high_water") - F.unix_micros("publish_time")) / 1e6)
                     .alias("lateness_seconds")))
+
+
+def late_report_corrections(rows: DataFrame, in_time: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Windows and customers that late messages would change, judged without and with them.
+
+    ``rows`` are detector contributions, one for each message (``msg_id, side``);
+    ``in_time`` has the messages that came before their window closed, as
+    ``drop_late_rows`` returns them.  Both judgements are summed up in one pass.
+    """
+    marked = rows.join(in_time.select(F.col("source").alias("side"), "msg_id", F.lit(True).alias("in_time")),
+                       ["side", "msg_id"], "left")
+    in_time_only = {"streamed": F.coalesce("in_time", F.lit(False)), "corrected": F.lit(True)}
+    sums = [column for name, counted in in_time_only.items() for column in (
+        F.coalesce(F.sum(F.when(counted, F.col("points"))), F.lit(0)).alias(f"{name}_card_points"),
+        F.count_if(counted & F.col("personal")).alias(f"{name}_n"),
+        F.bit_or(F.when(counted, R.month_bit(F.col("due_month")))).alias(f"{name}_mask"))]
+    groups = marked.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"), "customer_id").agg(*sums)
+    judged = groups.select(
+        F.col("window.start").alias("window_start"), "customer_id", "streamed_card_points", "corrected_card_points",
+        *[judge_profile(F.col(f"{name}_n"), F.col(f"{name}_mask"))["verdict"].alias(f"{name}_loan_verdict") for name in in_time_only])
+    streamed, corrected = ((F.col(f"{name}_card_points") == 0) & (F.col(f"{name}_loan_verdict") == 0) for name in in_time_only)
+    differs = ((F.col("streamed_card_points") != F.col("corrected_card_points"))
+               | (F.col("streamed_loan_verdict") != F.col("corrected_loan_verdict")))
+    return judged.where(differs).withColumn("change", F.when(streamed, "add").when(corrected, "retract").otherwise("replace"))

@@ -188,6 +188,21 @@ def detect_defaulters_all_time(card_rows: DataFrame, loan_rows: DataFrame, *,
     return _finish(grouped, [F.col("customer_id")], documented, loan_rules)
 
 
+def customer_profiles(card_rows: DataFrame, loan_rows: DataFrame) -> DataFrame:
+    """What a verdict needs of each customer's rows: ``customer_id, card_points, n, mask``.
+
+    Profiles of different rows add up, so they can be kept instead of the rows.
+    """
+    return card_rows.unionByName(loan_rows).groupBy("customer_id").agg(*_profile_aggregates(False))
+
+
+def judge_customers(profiles: DataFrame, loan_rules: R.LoanRules | None = None) -> DataFrame:
+    """As ``detect_defaulters_all_time``, from any number of profiles for each customer."""
+    added = profiles.groupBy("customer_id").agg(F.sum("card_points").alias("card_points"), F.sum("n").alias("n"),
+                                                F.bit_or("mask").alias("mask"))
+    return _finish(added, [F.col("customer_id")], False, loan_rules)
+
+
 def report_columns(typed: DataFrame, keep_window: bool = False) -> DataFrame:
     """The four report strings of typed defaulter rows; never null.
 

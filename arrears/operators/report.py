@@ -125,6 +125,17 @@ def merge_windows(current: DataFrame | None, typed: DataFrame) -> DataFrame:
             .select(*typed.columns).unionByName(typed))
 
 
+def window_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Windows and customers whose detector row was added, retracted or replaced, with old and new values."""
+    measures = ["card_points", "missed_payments", "longest_missed_run", "loan_verdict"]
+    keys = ["window_start", "customer_id"]
+    sides = [rows.select(*keys, F.struct(*measures).alias(side)) for side, rows in (("old", old), ("new", new))]
+    change = (F.when(F.col("old").isNull(), "add").when(F.col("new").isNull(), "retract")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "replace"))
+    return (sides[0].join(sides[1], keys, "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*keys, "change", *[F.col(f"{side}.{m}").alias(f"{side}_{m}") for m in measures for side in ("old", "new")]))
+
+
 def status_history(windows: DataFrame) -> DataFrame:
     """Each customer's flagged windows in time order, from one detector row for each.
 

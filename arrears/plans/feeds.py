@@ -97,6 +97,15 @@ def drop_late_rows(spark: SparkSession, data_dir: str,
             .unionByName(DL.drop_late_rows(loan, "loan", window_seconds)))
 
 
+def late_report_corrections(spark: SparkSession, data_dir: str,
+                            window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """What late messages would add to, retract from or replace in the streamed report."""
+    narrow = ["side", "msg_id", "customer_id", "event_time", "points", "due_month", "personal"]
+    card = M.card_feed_contributions(_feed(spark, data_dir, "card_msgs")).select(*narrow).distinct()
+    loan = M.loan_feed_contributions(_feed(spark, data_dir, "loan_msgs")).select(*narrow).distinct()
+    return DL.late_report_corrections(card.unionByName(loan), drop_late_rows(spark, data_dir, window_seconds), window_seconds)
+
+
 def feed_contributions(spark: SparkSession, card_path: str, loan_path: str,
                        layout: str = "broker",
                        documented: bool = False) -> tuple[DataFrame, DataFrame]:

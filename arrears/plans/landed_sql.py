@@ -28,7 +28,7 @@ _POINTS = """CASE WHEN max_credit_limit IS NULL OR total_spent IS NULL OR cleare
                  AND CAST(cleared_amount AS HUGEINT) * 5 < CAST(total_spent AS HUGEINT) * 4 AS INT)
           END"""
 
-_PERSONAL = f"{_strip('loan_category')} = 'Personal_Loan'"
+PERSONAL = f"{_strip('loan_category')} = 'Personal_Loan'"
 
 # Personal-loan rows with a due date, with window and month.
 _DUE_MONTHS = f"""
@@ -36,7 +36,7 @@ SELECT customer_id, loan_id, event_time, payment_date, due_date,
        {_window_start()} AS window_start,
        CAST(month(due_date) AS INT) AS due_month
 FROM loan_pays
-WHERE {_PERSONAL} AND due_date IS NOT NULL"""
+WHERE {PERSONAL} AND due_date IS NOT NULL"""
 
 # Longest run of missing months per group, from sorted months with lag.
 def _runs(rows: str, keys: str) -> str:
@@ -143,7 +143,7 @@ GROUP BY customer_id"""
 DUE_MONTH = """
 SELECT loan_id, due_date, event_time, CAST(month(due_date) AS INT) AS due_month FROM loan_pays"""
 
-FILTER_PERSONAL_LOANS = f"SELECT * FROM loan_pays WHERE {_PERSONAL}"
+FILTER_PERSONAL_LOANS = f"SELECT * FROM loan_pays WHERE {PERSONAL}"
 
 LOAN_DUE_MONTHS = f"""
 SELECT customer_id, loan_id, event_time, due_month FROM ({_DUE_MONTHS}) d"""
@@ -310,7 +310,7 @@ DOCUMENTED_DEFAULTERS = _detector(_CARD_SIDE, _DOCUMENTED_LOAN_SIDE, "window_sta
 
 _CUSTOMER_DUE_MONTHS = f"""
 SELECT customer_id, CAST(month(due_date) AS INT) AS due_month FROM loan_pays
-WHERE {_PERSONAL} AND due_date IS NOT NULL"""
+WHERE {PERSONAL} AND due_date IS NOT NULL"""
 
 _CUSTOMER_RUNS = _runs(_CUSTOMER_DUE_MONTHS, "customer_id")
 
@@ -320,7 +320,7 @@ SELECT * FROM (
   FROM card_stmts WHERE max_credit_limit IS NULL OR total_spent IS NULL OR cleared_amount IS NULL
   UNION ALL
   SELECT 'loan_pays', 'missing_due_date', count(*)
-  FROM loan_pays WHERE {_PERSONAL} AND due_date IS NULL
+  FROM loan_pays WHERE {PERSONAL} AND due_date IS NULL
 ) r WHERE rows > 0"""
 
 DEFAULTERS_ALL_TIME = f"""

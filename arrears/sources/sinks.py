@@ -75,9 +75,35 @@ def append_report_table(report: DataFrame, table: str, location: str | None = No
     return spark.table(table)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, to use it more than once or after its inputs change."""
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def add_once(spark: SparkSession, table: str, partition_column: str, name: str, rows: DataFrame) -> bool:
+    """Store ``rows`` as the partition ``name`` of ``table``, unless it exists; whether they were stored.
+
+    The table is created when missing.  The partition is added once its files are
+    complete, which is also the record that it was taken in.
+    """
+    spec = "PARTITION (`{}` = '{}')".format(partition_column, name.replace("\\", "\\\\").replace("'", "\\'"))
+    if not table_exists(spark, table):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{partition_column}` string) USING parquet "
+                  f"PARTITIONED BY (`{partition_column}`) LOCATION '{shared_dir(spark, 'tables', table)}'")
+    if spark.sql(f"SHOW PARTITIONS {table} {spec}").count():
+        return False
+    folder = shared_dir(spark, "tables", table, uuid.uuid4().hex)
+    rows.write.mode("error").parquet(folder)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return True
+
+
 def merge_partitions(spark: SparkSession, table: str, updates: DataFrame,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                     partition_column: str) -> DataFrame:
+                     partition_column: str, touched: DataFrame | None = None) -> DataFrame:
     """Upsert ``updates`` into a table partitioned by ``partition_column``.
 
     Only the partitions the updates touch are read (partition pruning), merged
@@ -85,7 +111,9 @@ def merge_partitions(spark: SparkSession, table: str, updates: DataFrame,
     merged partitions are written to a fresh folder and each touched partition
     is then pointed at its new files, so a reader sees a partition either
     before or after the merge, never half written.  The touched partition
-    values are the only thing brought to the driver.
+    values are the only thing brought to the driver.  ``touched`` has them if
+    ``merge`` also changes partitions without updates; one that it leaves empty is
+    dropped from the table.
     """
     version = shared_dir(spark, "tables", table, uuid.uuid4().hex)
     if not table_exists(spark, table):
@@ -98,17 +126,21 @@ def merge_partitions(spark: SparkSession, table: str, updates: DataFrame,
                   f"PARTITIONED BY (`{partition_column}`) LOCATION '{version}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         return spark.table(table)
-    touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
+    values = updates if touched is None else touched
+    touched = [r[0] for r in values.select(partition_column).distinct().collect()]
     if not touched:
         return spark.table(table)
     existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     current = spark.table(table).where(F.col(partition_column).isin(touched))
     merged = merge(current, updates)
     merged.write.mode("error").partitionBy(partition_column).parquet(version)
+    filled = {r[0] for r in spark.read.schema(merged.schema).parquet(version).select(partition_column).distinct().collect()}
     for value in touched:
         spec = f"PARTITION (`{partition_column}` = '{value}')"
         location = f"{version}/{partition_column}={value}"
-        if str(value) in existing:
+        if value not in filled:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+        elif str(value) in existing:
             spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
         else:
             spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{location}'")

@@ -64,6 +64,9 @@ SCHEMAS = {
     "loan_accounts": LOAN_ACCOUNTS,
     "card_stmts": CARD_STMTS,
     "loan_pays": LOAN_PAYS,
+    # Rows that land later, with the same columns.
+    "card_stmts_next": CARD_STMTS,
+    "loan_pays_next": LOAN_PAYS,
     "card_msgs": MESSAGE_ENVELOPE,
     "loan_msgs": MESSAGE_ENVELOPE,
 }

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["card_accounts", "loan_accounts", "card_stmts", "loan_pays", "card_msgs", "loan_msgs"]
+TABLES = ["card_accounts", "loan_accounts", "card_stmts", "loan_pays", "card_stmts_next", "loan_pays_next",
+          "card_msgs", "loan_msgs"]
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

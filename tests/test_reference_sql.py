@@ -2,12 +2,13 @@
 
 import pytest
 
-from arrears.plans import feeds, feeds_sql, landed, landed_sql
+from arrears.plans import feeds, feeds_sql, landed, landed_sql, loads, portfolio, portfolio_sql
 from arrears.streaming import jobs, jobs_sql
 from compare import diff, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = ([(name, getattr(landed, name), sql) for name, sql in landed_sql.BY_JOB.items()]
          + [(name, getattr(feeds, name), sql) for name, sql in feeds_sql.BY_JOB.items()]
+         + [(name, getattr(portfolio, name, None) or getattr(loads, name), sql) for name, sql in portfolio_sql.BY_JOB.items()]
          + [(name, getattr(jobs, name), sql) for name, sql in jobs_sql.BY_JOB.items()])
 
 
