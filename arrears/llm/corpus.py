@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Folders that ``saved`` made inside each open ``scratch_tables`` block.
+_scratch: list[list[str]] = []
+
+
 def saved(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -29,10 +34,27 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     repeating the work that led to them.
     """
     path = fresh_dir(df.sparkSession, kind)
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``saved`` makes inside this block when it ends.
+
+    What is computed from them has to be written by then, to a table of its own.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Lower the session's rows per Arrow batch to ``BATCH_ROWS``, so that batches of texts stay small.
 
