@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import read, saved, sized
+from arrears.llm.corpus import read, saved, set_aside, sized
 
 WINDOW = 13
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# What lies between words once A-Z are lower-cased: ASCII other than digits and a-z.
-BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between words: ASCII other than digits and letters.
 BETWEEN_CASED = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -58,11 +57,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = W
     words as hit but isn't listed.  Columns of those names are replaced; all
     others are kept as they are.
     """
-    kept = [c for c in documents.columns if c not in ("n_words", "n_hit", "items", "contaminated")]
     windows = saved(item_windows(benchmark, size), "windows")
-    # Lower-casing all letters only widens the search: equal words stay equal.
-    spoken = documents.select(F.xxhash64("text").alias("text_hash"), F.posexplode(
-        F.array_remove(F.split(F.lower("text"), BETWEEN), "")).alias("position", "key"))
+    # Lower-casing all letters of a word only widens the search: equal words stay equal.
+    spoken = (documents.select(F.xxhash64("text").alias("text_hash"), F.posexplode(words("text")).alias("position", "key"))
+              .withColumn("key", F.lower("key")))
     keys = saved(windows.select(F.lower("word").alias("key")).distinct(), "keys")
     counted = saved(spoken.select("key").join(sized(keys), "key").groupBy("key").agg(F.count("*").alias("n")), "rarity")
     rarest = saved(windows.withColumn("key", F.lower("word")).join(counted, "key", "left")
@@ -77,31 +75,36 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = W
                      .distinct(), "possible")
     compared = (possible.join(sized(rarest.select("window", "window_words", "length", "item_ids")), "window")
                 .groupBy("text_hash").agg(F.collect_list(F.struct("start", "length", "window_words", "item_ids")).alias("possible")))
-    return _verify(documents.select(*kept), saved(compared, "compared"))
+    return _verify(documents, saved(compared, "compared"))
 
 
 def _verify(documents: DataFrame, compared: DataFrame) -> DataFrame:
-    """Keep the possible occurrences whose words all agree, and sum them up by document."""
-    kept = documents.columns
-    spelled = words("text")
-    joined = documents.withColumn("_hash", F.xxhash64("text")).join(
-        compared.withColumnRenamed("possible", "_possible"), F.col("_hash") == F.col("text_hash"), "left")
+    """Keep the possible occurrences whose words all agree, and sum them up by document.
+
+    Only texts with possible occurrences are sent to these; the others stay where
+    they are read.
+    """
+    aside, restored = set_aside(documents, (), ("n_words", "n_hit", "items", "contaminated"))
+    hashed = aside.withColumn("text_hash", F.xxhash64(restored["text"]))
+    hashes = sized(compared.select("text_hash"))
+    spelled = words(restored["text"])
 
     def true_hits(spoken: Column) -> Column:
-        return F.struct(F.size(spoken).cast("long").alias("n_words"), F.filter("_possible", lambda p: (
+        return F.struct(F.size(spoken).cast("long").alias("n_words"), F.filter("possible", lambda p: (
             (p.start + p.length <= F.size(spoken))
             & (lowered(F.slice(spoken, p.start + 1, p.length)) == F.array_join(p.window_words, " ")))).alias("hits"))
 
-    checked = joined.withColumn("_seen", F.transform(F.array(spelled), true_hits)[0])
-    hits = F.coalesce(F.col("_seen.hits"), F.expr("filter(_possible, p -> false)"))
+    checked = (hashed.join(hashes, "text_hash", "left_semi").join(compared, "text_hash")
+               .withColumn("seen", F.transform(F.array(spelled), true_hits)[0]))
+    hits = F.col("seen.hits")
     hit = F.size(F.array_distinct(F.flatten(F.transform(hits, lambda h: F.sequence(h.start, h.start + h.length - 1)))))
-    none = F.col("_possible").isNull()
-    counted = checked.select(
-        *kept, F.col("_seen.n_words").alias("n_words"),
-        F.when(none, 0).otherwise(hit).cast("long").alias("n_hit"),
-        F.when(none, F.array().cast("array<string>")).otherwise(
-            F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: h.item_ids))))).alias("items"))
-    return counted.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+    with_hits = checked.select(
+        *restored.values(), F.col("seen.n_words").alias("n_words"), hit.cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: h.item_ids)))).alias("items"))
+    without = hashed.join(hashes, "text_hash", "left_anti").select(
+        *restored.values(), F.size(spelled).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+        F.array().cast("array<string>").alias("items"))
+    return with_hits.unionAll(without).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
