@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from arrears.llm.corpus import saved
 
+# A node is heavy with more than one in so many links.
+HEAVY = 1_000
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links (a, b)`` is connected to.
@@ -14,15 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node, component`` for every node that has a link.  Each pass
     points larger neighbours, then smaller ones, at the smallest neighbour of
     a node (alternating large and small stars), which halves the depth of
-    chains; only minima are aggregated, so a node with very many links is
-    never gathered in one place.  Links from a node to itself and missing
+    chains.  Minima are aggregated before they are shuffled, and the links of
+    nodes with many of them meet these minima in several tasks.  Links from a node to itself and missing
     nodes are ignored.
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                F.least("a", "b").alias("b")).distinct(), "links")
     before = _digest(edges)
     while True:
-        edges = saved(_small_star(_large_star(edges)), "links")
+        total = before[0]
+        edges = saved(_small_star(_large_star(edges, total), total), "links")
         after = _digest(edges)
         if after == before:
             break
@@ -31,17 +34,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """Add ``least``, the smallest ``near`` of each ``node``, to ``links (node, near)``.
+
+    A node with over a thousandth of all ``total`` links is split: its links are
+    dealt into parts, and each part gets a copy of the minimum.  There are at most
+    a thousand such nodes.
+    """
+    part = max(1, total // HEAVY)
+    least = links.groupBy("node").agg(F.min("near").alias("least"), F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    heavy = least.where("parts > 1").select("node", "parts")
+    dealt = (links.join(F.broadcast(heavy), "node", "left")
+             .withColumn("part", F.pmod(F.xxhash64("near"), F.coalesce("parts", F.lit(1))).cast("int")).drop("parts"))
+    return dealt.join(least.select("node", "least", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")), ["node", "part"])
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = edges.union(edges.select("b", "a")).toDF("node", "near")
-    least = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
-    return (both.where("near > node").join(least, "node")
-            .select(F.col("near").alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
+    return (_with_least(both, 2 * total).where("near > node")
+            .select(F.col("near").alias("a"), F.least("least", "node").alias("b")).where("a <> b").distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return (edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .union(least.select("a", F.col("least").alias("b"))).distinct())
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
+    pointed = _with_least(edges.toDF("node", "near"), total)
+    # The smallest neighbour takes the others and the node itself.
+    return pointed.select(F.when(F.col("near") == F.col("least"), F.col("node")).otherwise(F.col("near")).alias("a"),
+                          F.col("least").alias("b")).distinct()
 
 
 def _digest(edges: DataFrame) -> tuple:

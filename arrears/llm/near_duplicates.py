@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.components import connected_components
-from arrears.llm.corpus import read, saved, sized, small_batches, values
+from arrears.llm.corpus import read, saved, set_aside, sized, small_batches, values
 
 # Members and n-grams of one block, which bound what a comparing task holds.
 BLOCK_MEMBERS = 256
@@ -200,13 +200,14 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.
     first = classes.where("is_first").select("sample.*").alias("f")
     same = F.col("f.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("f.text_hash") == F.col("r.text_hash"))
     first = saved(first.join(repeated.alias("r"), same, "left").select(
-        F.col("f.doc_id").alias("_id"), F.col("f.text_hash").alias("_text_hash"), F.col("rows").isNotNull().alias("_repeated")), "first")
-    hashed = documents.withColumn("_hash", F.xxhash64("text"))
-    chosen = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash"))
+        F.col("f.doc_id").alias("first_id"), F.col("f.text_hash").alias("first_hash"), F.col("rows").isNotNull().alias("repeated")), "first")
+    aside, restored = set_aside(documents, ("doc_id",))
+    hashed = aside.withColumn("text_hash", F.xxhash64(restored["text"]))
+    chosen = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
     marked = hashed.join(sized(first), chosen, "left")
-    wordless = ~F.coalesce("text", F.lit("")).rlike(r"(?U)\S")
-    return (marked.where(wordless | ~F.col("_repeated"))
-            .union(marked.where("_repeated").dropDuplicates(["doc_id", "_hash"])).select(*documents.columns))
+    wordless = ~F.coalesce(restored["text"], F.lit("")).rlike(r"(?U)\S")
+    return (marked.where(wordless | ~F.col("repeated"))
+            .union(marked.where("repeated").dropDuplicates(["doc_id", "text_hash"])).select(*restored.values()))
 
 
 def _classes(documents: DataFrame, n: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
