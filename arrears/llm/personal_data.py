@@ -9,8 +9,8 @@ Kinds, always in this order:
 
 * ``email``, ``ip``, ``card`` (13 to 19 digits, Luhn), ``phone`` (international)
 * ``url``: a web address that names a person's account (``user@`` or ``/~user``)
-* ``secret``: the value after a cue such as ``password=`` or ``token =``, and
-  cloud access key ids
+* ``secret``: the value after a cue such as ``password=`` or ``token =`` if it is no
+  plain word (it has a digit, or capitals after small letters), and cloud access key ids
 * ``account``: an international bank account number with a valid check number
 """
 
@@ -37,10 +37,10 @@ HOST_LABEL = LETTERS | DIGITS | frozenset("-")
 PHONE_INSIDE = DIGITS | frozenset(" ().-")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 KEY_ID = "AKIA"  # begins a cloud access key id of 20 letters and digits
-ACCOUNT_CUE = "IBAN"
 
 SECRET_VALUE = re.compile(r"""["']?[ \t]*[=:][ \t]*["']?([A-Za-z0-9_+/.~-]{8,})""")
-ACCOUNT_VALUE = re.compile(r"[ \t:.]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+NO_PLAIN_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
+ACCOUNT_VALUE = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 # Characters of an account number, by country.
 ACCOUNT_LENGTHS = {country: length for length, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -58,7 +58,6 @@ def build_anchors() -> ahocorasick.Automaton:
         anchors.add_word(sign, (sign if sign in "@+" else "digit", 1))
     anchors.add_word("://", ("scheme", 3))
     anchors.add_word(KEY_ID, ("key", len(KEY_ID)))
-    anchors.add_word(ACCOUNT_CUE, ("account", len(ACCOUNT_CUE)))
     for cue in SECRET_CUES:
         for form in (cue, cue.upper(), cue.capitalize()):
             anchors.add_word(form, ("secret", len(form)))
@@ -130,22 +129,29 @@ def phone_at(text: str, at: int) -> int | None:
     return end if end > at + 3 and text[end - 1] in DIGITS else None
 
 
-def valid_account(number: str) -> bool:
-    plain = number.replace(" ", "")
-    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+def account_at(text: str, start: int) -> int | None:
+    """End of the valid bank account number that begins at ``start`` with a country and two digits.
 
+    Its length is fixed by the country, because capitals and digits after a number
+    look like more of it.  The check number holds by chance for one text in 97 that
+    has this form, so no cue is needed before it.
+    """
+    match = ACCOUNT_VALUE.match(text, start)
+    if not match or (start and text[start - 1].isalnum()):
+        return None
+    places = [at for at in range(start, match.end()) if text[at] != " "][:ACCOUNT_LENGTHS[text[start:start + 2]]]
+    end = places[-1] + 1
+    if len(places) < ACCOUNT_LENGTHS[text[start:start + 2]] or (end < len(text) and text[end] in LETTERS | DIGITS):
+        return None
+    plain = text[start:end].replace(" ", "")
+    return end if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 else None
 
-def account_end(text: str, start: int, stop: int) -> int | None:
-    """End of the valid account number from ``start`` on, at the end of a word up to ``stop``.
 
-    Capitals and digits after a number look like more of it, so the length that
-    is usual in its country is tried first, then all others from the longest on.
-    """
-    usual = ACCOUNT_LENGTHS.get(text[start:start + 2])
-    ends = [end for end in range(start + 15, stop + 1)
-            if text[end - 1] != " " and (end == len(text) or text[end] not in LETTERS | DIGITS)]
-    ends.sort(key=lambda end: (end - start - text.count(" ", start, end) != usual, -end))
-    return next((end for end in ends if valid_account(text[start:end])), None)
+def url_end(text: str, start: int, end: int) -> int:
+    """End of an address without the punctuation of the sentence around it."""
+    while text[end - 1] in ".,;:!?" or (text[end - 1] == ")" and "(" not in text[start:end]):
+        end -= 1
+    return end
 
 
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
@@ -168,6 +174,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
                 digits = text[at:end].replace(" ", "").replace("-", "")
                 if 13 <= len(digits) <= 19 and luhn(digits):
                     keep("card", at, end)
+            if at >= done["account"] and text[max(at - 2, 0):at] in ACCOUNT_LENGTHS and (end := account_at(text, at - 2)):
+                keep("account", at - 2, end)
         elif anchor == "@":
             if at >= done["email"] and (span := email_at(text, at, done["email"])):
                 keep("email", *span)
@@ -181,17 +189,14 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
             while start > 0 and text[start - 1] in LETTERS:
                 start -= 1
             if start >= done["url"] and start < at and (match := PERSONAL_URL.match(text, last + 1)):
-                keep("url", start, match.end())
+                keep("url", start, url_end(text, start, match.end()))
         elif anchor == "secret":
-            if at >= done["secret"] and (match := SECRET_VALUE.match(text, last + 1)):
+            if at >= done["secret"] and (match := SECRET_VALUE.match(text, last + 1)) and NO_PLAIN_WORD.search(match[1]):
                 keep("secret", match.start(1), match.end(1))
-        elif anchor == "key":
+        else:
             end = run_end(text, last + 1, LETTERS | DIGITS)
             if at >= done["secret"] and end - at == 20 and text[at:end].isupper() and (at == 0 or not text[at - 1].isalnum()):
                 keep("secret", at, end)
-        elif (at >= done["account"] and (match := ACCOUNT_VALUE.match(text, last + 1))
-              and (end := account_end(text, *match.span(1)))):
-            keep("account", match.start(1), end)
     return sorted(found)
 
 
