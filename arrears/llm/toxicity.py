@@ -17,15 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, small_batches, values
+from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, set_aside, small_batches, values
 
 # Labelled documents of each class that the model learns from at most.
 LEARN_PER_CLASS = 20_000
-# Token beginnings and tokens that the model keeps at most: those with most evidence.
-MODEL_UNITS = 100_000
 PREFIXES = (4, 5, 6)
 # Weight of the prior in documents: a token must be in several toxic texts to count by itself.
 PRIOR = 10.0
@@ -51,16 +50,28 @@ def units(token: bytes) -> list[bytes]:
     return [token[:k] for k in PREFIXES if len(token) >= k] + [b" " + token]
 
 
+def unit_hash(unit: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(unit) >> 1
+
+
 @dataclass(frozen=True)
 class Weights:
-    """Learned log-odds: ``share`` maps a unit to the smoothed toxic share of its mass."""
+    """Learned log-odds: the smoothed toxic share of every unit's mass, by the unit's hash in ascending order.
 
-    share: dict[bytes, float]
+    Two arrays of numbers hold every unit of the sample in 12 bytes.
+    """
+
+    hashes: np.ndarray
+    shares: np.ndarray
 
     def weight(self, token: bytes) -> float:
         share = 0.5
-        for unit in units(token):
-            share = self.share.get(unit, share)
+        for unit in reversed(units(token)):
+            wanted = unit_hash(unit)
+            at = int(np.searchsorted(self.hashes, wanted))
+            if at < len(self.hashes) and self.hashes[at] == wanted:
+                share = float(self.shares[at])
+                break
         return math.log(share / (1 - share)) - DRIFT
 
 
@@ -106,7 +117,11 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> pa.RecordBatch:
         names = list(held[0].keys() | held[1].keys())
-        rows = pa.record_batch({"unit": pa.array(names, pa.binary()),
+        above = [unit[:-1] if unit[:1] != b" " else unit[1:1 + PREFIXES[-1]] for unit in names]
+        rows = pa.record_batch({"unit": pa.array(map(unit_hash, names), pa.int64()),
+                                # The beginning that a unit takes its prior from; a token's is as long as itself or the longest.
+                                "above": pa.array(map(unit_hash, above), pa.int64()),
+                                "depth": pa.array([PREFIXES[-1] + 1 if unit[:1] == b" " else len(unit) for unit in names], pa.int32()),
                                 "clean": pa.array([held[0][u] for u in names], pa.int64()),
                                 "toxic": pa.array([held[1][u] for u in names], pa.int64())})
         held[0].clear()
@@ -123,23 +138,21 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_weights(sample: DataFrame) -> Weights:
-    """Learn token weights from ``text, label`` rows; at most ``MODEL_UNITS`` units are kept."""
-    counts = saved(sample.select("text", "label").mapInArrow(_count_units, "unit binary, clean long, toxic long")
-                   .groupBy("unit").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "units")
-    texts = counts.where(F.length("unit") == 0).select("clean", "toxic").first()
-    scale = (texts.toxic or 1) / (texts.clean or 1) if texts else 1.0
-    toxic, clean = F.col("toxic"), F.col("clean") * scale
-    evidence = F.abs(toxic - clean) / F.sqrt(toxic + clean + 1)
-    kept = counts.where(F.length("unit") > 0).orderBy(evidence.desc(), "unit").limit(MODEL_UNITS).collect()
-    mass = {bytes(row.unit): (row.toxic, row.clean * scale) for row in kept}
-    share: dict[bytes, float] = {}
-    for unit in sorted(mass, key=lambda u: (u[:1] == b" ", len(u))):
-        prior = 0.5
-        for parent in units(unit[1:])[:-1] if unit[:1] == b" " else [unit[:k] for k in PREFIXES if k < len(unit)]:
-            prior = share.get(parent, prior)
-        toxic, clean = mass[unit]
-        share[unit] = (toxic + PRIOR * prior) / (toxic + clean + PRIOR)
-    return Weights({u: min(max(s, 1e-4), 1 - 1e-4) for u, s in share.items()})
+    """Learn token weights from ``text, label`` rows, whose number bounds the units that reach the driver."""
+    counts = (sample.select("text", "label").mapInArrow(_count_units, "unit long, above long, depth int, clean long, toxic long")
+              .groupBy("unit", "above", "depth").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    unit, above, depth, clean, toxic = (counts[c].to_numpy() for c in ("unit", "above", "depth", "clean", "toxic"))
+    texts = depth == 0
+    scale = max(toxic[texts].sum(), 1) / max(clean[texts].sum(), 1)
+    order = np.argsort(unit[~texts])
+    unit, above, depth, clean, toxic = (x[~texts][order] for x in (unit, above, depth, clean * scale, toxic))
+    shares = np.full(len(unit), 0.5)
+    for length in (*PREFIXES, PREFIXES[-1] + 1):
+        rows = np.flatnonzero(depth == length)
+        at = np.minimum(np.searchsorted(unit, above[rows]), max(len(unit) - 1, 0))
+        prior = np.where(unit[at] == above[rows], shares[at], 0.5)
+        shares[rows] = (toxic[rows] + PRIOR * prior) / (toxic[rows] + clean[rows] + PRIOR)
+    return Weights(unit, np.clip(shares, 1e-4, 1 - 1e-4).astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -182,11 +195,12 @@ def fit_chance(best: DataFrame) -> Chance:
     """Fit the law to the best segment scores of clean texts (``strength, n_tokens``) by their moments.
 
     The best score of n tokens then follows a Gumbel law whose location grows
-    with log n; its spread gives the decay and its mean gives K.
+    with log n.  Its variance and that of log n, both divided by the squared decay,
+    make up the spread of the scores, which gives the decay; their mean gives K.
     """
-    shifted = best.where("n_tokens > 0").agg(F.stddev("strength"), F.avg("strength"), F.avg(F.log("n_tokens"))).first()
-    decay = math.pi / math.sqrt(6) / max(shifted[0] or 1.0, 0.3)
-    return Chance(decay, decay * (shifted[1] or 0.0) - 0.5772 - (shifted[2] or 0.0))
+    found = best.where("n_tokens > 0").agg(F.stddev("strength"), F.avg("strength"), F.avg(F.log("n_tokens")), F.variance(F.log("n_tokens"))).first()
+    decay = math.sqrt(math.pi ** 2 / 6 + (found[3] or 0.0)) / max(found[0] or 1.0, 0.3)
+    return Chance(decay, decay * (found[1] or 0.0) - 0.5772 - (found[2] or 0.0))
 
 
 def fit_logistic(binned: list[tuple[float, int, int]], steps: int = 50) -> tuple[float, float]:
@@ -227,11 +241,11 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
             .groupBy(F.round(F.least(F.col("s.strength"), F.lit(50.0)), 0).alias("x"))
             .agg(F.sum("label"), F.sum(1 - F.col("label"))).collect())
     intercept, slope = fit_logistic([tuple(row) for row in bins])
-    strength = F.least(F.col("_found.strength"), F.lit(50.0))
-    return documents.withColumn("_found", find("text")).withColumns({
-        "toxicity": 1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * strength))),
-        "toxic_passages": F.col("_found.passages"),
-        "n_toxic_passages": F.size("_found.passages")}).drop("_found")
+    strength = F.least(F.col("found.strength"), F.lit(50.0))
+    aside, restored = set_aside(documents, (), ("toxicity", "toxic_passages", "n_toxic_passages"))
+    return aside.withColumn("found", find(restored["text"])).select(
+        *restored.values(), (1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * strength)))).alias("toxicity"),
+        F.col("found.passages").alias("toxic_passages"), F.size("found.passages").alias("n_toxic_passages"))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
