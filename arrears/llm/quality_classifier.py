@@ -8,38 +8,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import id_remainder, labelled_sample, read, saved
+from arrears.llm.corpus import id_remainder, labelled_sample, read, saved, set_aside
 
 # Labelled documents of each class that are learned from at most.
 LEARN_PER_CLASS = 20_000
-# Of these, texts that a class's dictionary is built from, and bytes taken of each text, in so many pieces.
-DICTIONARY_TEXTS = 2_000
-SNIPPET_BYTES = 400
-PIECES = 4
-DICTIONARY_BYTES = 112_640
-LEVEL = 3
+# Bytes of a class's dictionary, which is filled with whole texts; the last one may go beyond.
+DICTIONARY_BYTES = 4_000_000
+# High enough for the packer to look through a whole dictionary.
+LEVEL = 9
 
 SIZES = "good int, bad int, plain int, bytes int"
 
 
-def snippet(text: str) -> Column:
-    """Bytes from places spread evenly over a whole text, its start and end included; all of a short one."""
-    content, size = F.encode(text, "utf-8"), F.octet_length(text)
-    piece = SNIPPET_BYTES // PIECES
-    places = [F.floor((size - piece) * k / (PIECES - 1)).cast("int") + 1 for k in range(PIECES)]
-    return F.when(size <= SNIPPET_BYTES, content).otherwise(F.concat(*[F.substring(content, at, piece) for at in places]))
-
-
-def build_dictionary(snippets: list[bytes]) -> bytes:
-    """A zstandard dictionary of typical content: the texts' snippets, put end to end.
-
-    Raw content serves as a dictionary for any number of texts; none gives an
-    empty dictionary, which changes nothing.
-    """
-    return b"\n".join(snippets)[-DICTIONARY_BYTES * 8:]
+def dictionary_texts(labelled: DataFrame, label: int, order: Column) -> list[bytes]:
+    """Whole texts of a class in the given order until ``DICTIONARY_BYTES`` are full; the sample bounds their number."""
+    before = F.sum(F.octet_length("text")).over(Window.orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = labelled.where(F.col("label") == label).select("doc_id", "text", before.alias("before"))
+    return [row.text.encode() for row in sizes.where(F.coalesce("before", F.lit(0)) < DICTIONARY_BYTES).select("text").collect()]
 
 
 def _packer(dictionary: bytes | None) -> zstandard.ZstdCompressor:
@@ -103,18 +91,17 @@ def score_quality(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     order = F.xxhash64("doc_id", F.lit("dictionary"))
     builds = F.pmod(order, F.lit(3)) == 0
-    texts = [labelled.where(builds & (F.col("label") == value)).orderBy(order, "doc_id").limit(DICTIONARY_TEXTS)
-             .select(snippet("text").alias("snippet")).collect() for value in (1, 0)]
+    # Raw content serves as a dictionary for any number of texts; an empty one changes nothing.
     dictionaries = spark.sparkContext.broadcast(
-        tuple(build_dictionary([bytes(row.snippet) for row in rows]) for rows in texts))
+        tuple(b"\n".join(dictionary_texts(labelled.where(builds), value, order)) for value in (1, 0)))
     sizes = _packed_sizes(dictionaries)
     seen = (labelled.where(~builds).select("label", sizes("text").alias("_sizes"))
             .select("label", F.array(*_features("_sizes")).alias("x")).collect())
     x = np.array([row.x for row in seen]).reshape(len(seen), len(_features("_sizes")))
     weights = fit_logistic(x, np.array([row.label for row in seen], float))
     total = sum((F.lit(w) * f for w, f in zip(weights, _features("_sizes"))), F.lit(0.0))
-    return (documents.withColumn("_sizes", sizes("text"))
-            .withColumn("quality", 1 / (1 + F.exp(-total))).drop("_sizes"))
+    aside, restored = set_aside(documents, (), ("quality",))
+    return aside.withColumn("_sizes", sizes(restored["text"])).select(*restored.values(), (1 / (1 + F.exp(-total))).alias("quality"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
