@@ -2,9 +2,10 @@
 
 Each rule compares one measure of a text with a cutoff.  Labelled good texts show
 how many of them a cutoff would reject; it is allowed only if an exact binomial
-test rules out, for every length class of texts, that its true rate of false
-rejections is above the limit.  The tests of all cutoffs, rules and classes share
-one error probability, so all chosen cutoffs hold at once.
+test rules out, for every class of texts, that its true rate of false
+rejections is above its share of the limit.  The tests of all cutoffs, rules and
+classes share one error probability, so all chosen cutoffs hold at once, and with
+them the limit for the verdict of all rules together.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from arrears.llm.corpus import read, saved
 
 BLANK = r"[\x20\x09-\x0D]+"
 GRAM = 5
-# Share of good texts that one rule may reject in any length class, and the
-# probability that any of the chosen cutoffs breaks this.
+# Share of good texts that the rules may reject together in any class, and the
+# probability that the chosen cutoffs break this.
 MAX_FALSE_REJECTIONS = 0.01
 ERROR = 0.05
 # Upper ends of the length classes, in words; longer texts are the last class.
 LENGTH_CLASSES = (100, 400, 1500)
+# Bytes per character from which a text counts as written in another script than the
+# Latin one.  Some scripts have no spaces, so their words and signs follow other measures.
+OTHER_SCRIPT = 1.5
+CLASSES = 2 * (len(LENGTH_CLASSES) + 1)
 
 # Measure of each rule, and the cutoffs to choose from: a text above the cutoff fails.
 RULES = {
@@ -56,6 +61,7 @@ def text_measures(text: str) -> Column:
         _with(words, of_words).alias("w"),
         (F.length(whole) - F.length(F.regexp_replace(whole, r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         (F.length(whole) - F.length(F.regexp_replace(whole, "[A-Z]", ""))).cast("long").alias("n_capitals"),
+        (F.octet_length(whole) > F.length(whole) * OTHER_SCRIPT).alias("other_script"),
         F.size(lines).cast("long").alias("n_lines"),
         _with(lines, of_lines).cast("long").alias("n_dup_lines"))
 
@@ -94,7 +100,7 @@ def measure(documents: DataFrame) -> DataFrame:
     classes = sum(((F.col("n_words") > upper).cast("int") for upper in LENGTH_CLASSES), F.lit(0))
     chars = F.greatest(F.col("word_chars"), F.lit(1))
     return counts.withColumns({
-        "length_class": classes,
+        "text_class": classes + F.col("other_script").cast("int") * (len(LENGTH_CLASSES) + 1),
         "symbol_share": F.col("n_symbols") / chars,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / words,
@@ -121,17 +127,17 @@ def at_most_probability(rejected: str, n: str, rate: float) -> Column:
 
 
 def choose_cutoffs(measured: DataFrame, max_false: float = MAX_FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
-    """The strictest proven cutoff of each rule and length class: ``length_class, <rule>_cutoff...``.
+    """The strictest proven cutoff of each rule and class of texts: ``text_class, <rule>_cutoff...``.
 
-    ``measured`` holds the measures of good texts.  ``error`` is shared evenly by
-    all tests (Bonferroni).  A rule without a proven cutoff in a class, as with
+    ``measured`` holds the measures of good texts.  ``max_false`` is shared evenly by
+    the rules, and ``error`` by all tests (Bonferroni).  A rule without a proven cutoff in a class, as with
     few labels, has null there and rejects nothing.
     """
-    tests = (len(LENGTH_CLASSES) + 1) * sum(map(len, RULES.values()))
+    tests = CLASSES * sum(map(len, RULES.values()))
     rejected = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{k}") for rule, cutoffs in RULES.items() for k, cutoff in enumerate(cutoffs)]
-    counts = measured.groupBy("length_class").agg(F.count("*").alias("n"), *rejected)
-    return counts.select("length_class", *[
-        F.coalesce(*[F.when(at_most_probability(f"{rule}_{k}", "n", max_false) <= error / tests, cutoff)
+    counts = measured.groupBy("text_class").agg(F.count("*").alias("n"), *rejected)
+    return counts.select("text_class", *[
+        F.coalesce(*[F.when(at_most_probability(f"{rule}_{k}", "n", max_false / len(RULES)) <= error / tests, cutoff)
                      for k, cutoff in enumerate(cutoffs)]).alias(f"{rule}_cutoff") for rule, cutoffs in RULES.items()])
 
 
@@ -140,7 +146,7 @@ def apply_rules(measured: DataFrame, labels: DataFrame) -> DataFrame:
 
     A text of fewer than 10 words, or with over a fifth of its words in repeated
     sequences, fails outright.  Others are kept unless a measure is above the
-    cutoff learned for their length class from ``labels (doc_id, quality)``.
+    cutoff learned for their class from ``labels (doc_id, quality)``.
     Labels without an id or quality are left out; a document labelled more than
     once counts as good if all its labels do.
     """
@@ -153,8 +159,8 @@ def apply_rules(measured: DataFrame, labels: DataFrame) -> DataFrame:
     failed = fails[0]
     for fail in fails[1:]:
         failed = failed | fail
-    # One row for each length class.
-    return judged.join(F.broadcast(cutoffs), "length_class", "left").withColumn("kept", ~F.col("base_failed") & ~failed)
+    # One row for each class.
+    return judged.join(F.broadcast(cutoffs), "text_class", "left").withColumn("kept", ~F.col("base_failed") & ~failed)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -84,7 +85,19 @@ def test_account_numbers_end_before_other_capitals_and_digits():
     for number in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"):
         for rest in ("", ".", " BIC COBADEFFXXX", " 2024", " I paid", " A 1 B 2 C 3 D 4 E 5 F 6", " and more"):
             assert personal_data.find_spans(f"IBAN {number}{rest}", anchors)[-1] == (6, 5, 5 + len(number)), number + rest
-    assert not [s for s in personal_data.find_spans("IBAN DE89 3704 0044 0532 0130 01 BIC", anchors) if s[0] == 6]
+    for cue in ("Konto ", "Iban: ", "IBAN No. ", "(", ""):
+        assert personal_data.find_spans(f"{cue}DE89 3704 0044 0532 0130 00).", anchors)[-1] == (6, len(cue), len(cue) + 27)
+    for wrong in ("DE89 3704 0044 0532 0130 01 BIC", "XDE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 001", "ZZ89 3704 0044 0532 0130 00"):
+        assert not [s for s in personal_data.find_spans(wrong, anchors) if s[0] == 6]
+
+
+def test_words_after_a_cue_are_no_secrets():
+    # Made-up sentences, credentials and addresses.
+    anchors = personal_data.build_anchors()
+    for text, kept in {"The secret: understanding others": None, "password: required field": None, "password: hunter2024": "hunter2024",
+                       "token=aBcdEfghIj": "aBcdEfghIj", "(see http://example.org/~ann).": "http://example.org/~ann",
+                       "http://example.org/~ann/a_(b), or": "http://example.org/~ann/a_(b)"}.items():
+        assert [text[a:b] for _, a, b in personal_data.find_spans(text, anchors)] == ([kept] if kept else []), text
 
 
 # Toxicity
@@ -136,11 +149,12 @@ def test_compression_tells_good_from_bad(spark):
     assert 0 <= found[9000] <= 1 and found[9000] == found[9001]
 
 
-def test_snippets_cover_whole_texts(spark):
-    long = "start" + "é" * 3000 + "end"
-    found = [bytes(r[0]) for r in table(spark, [long, "short é", "", "x" * 401]).orderBy("doc_id").select(quality_classifier.snippet("text")).collect()]
-    assert found[0].startswith(b"start") and found[0].endswith(b"end") and len(found[0]) == quality_classifier.SNIPPET_BYTES
-    assert found[1:] == ["short é".encode(), b"", b"x" * quality_classifier.SNIPPET_BYTES]
+def test_dictionaries_hold_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "DICTIONARY_BYTES", 700)
+    texts = ["é" * 300, "short", "x" * 500, "y" * 500]
+    labelled = table(spark, texts).withColumn("label", F.lit(1))
+    assert quality_classifier.dictionary_texts(labelled, 1, F.col("doc_id")) == [text.encode() for text in texts[:3]]
+    assert quality_classifier.dictionary_texts(labelled, 0, F.col("doc_id")) == []
 
 
 # Language model
@@ -183,6 +197,9 @@ def test_contamination_equals_every_window(spark):
     items = [" ".join(draw.choices(words, k=n)) for n in (16, 14, 13, 3, 1)] + ["", None, "..."]
     texts = [" ".join(draw.choices(words, k=draw.randrange(40))) for _ in range(60)]
     texts += [f"x {draw.choice(items[:4]).upper()}, {t}" for t in texts] + [None, "", items[0], items[0]]
+    # A sigma in lower case depends on what follows it.
+    items += ["ΟΔΟΣ Α"]
+    texts += ["ΟΔΟΣ.Α", "ΟΔΟΣ Α", "οδοσ α"]
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     windows = {}
     for k, item in enumerate(items):
@@ -286,6 +303,26 @@ def test_skipped_elements_end_where_html_closes_them():
     assert {page: page_text.page_lines(page)[0] for page in pages} == pages
 
 
+def test_wrapping_forms_and_listings_keep_their_text():
+    pages = {
+        '<body><form id="page"><nav>Menu</nav><article><p>One</p></article><footer>F</footer></form></body>': ["One"],
+        '<header>H</header><form><div><main><p>One</main></div></form>': ["One"],
+        '<body><form><div>One</div><input></form>': ["One"],
+        '<p>One</p><form><label>Mail</label></form>': ["One"],
+        '<article><form>Mail</form><pre>x = 1 <span class="token comment"># one</span></pre></article>': ["x = 1 # one"],
+        '<article><p>One <span class="comment">me too</span></p></article>': ["One"],
+    }
+    assert {page: page_text.page_lines(page)[0] for page in pages} == pages
+
+
+def test_deep_and_repetitive_pages_take_linear_time():
+    started = time.perf_counter()
+    assert page_text.page_lines("<div>" * 50_000 + "One")[0] == ["One"]
+    assert page_text.page_lines("<nav><p>" + "<div></p></b>" * 50_000 + "</nav>One")[0] == ["One"]
+    assert len(page_text.common_lines([1] * 3000, [1] * 2000)) == 2000
+    assert time.perf_counter() - started < 10
+
+
 def test_topics_of_an_article_are_no_furniture():
     kept = ['h2 id="search-results"', 'h2 id="search"', 'section id="related-work"', 'div id="social-effects"', 'div class="cookie-recipe"',
             'div class="section" id="navigation"', 'p data-id="ad"']
