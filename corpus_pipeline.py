@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm import byte_bpe, decontamination, near_duplicates, personal_data, toxicity
-from arrears.llm.corpus import read, saved
+from arrears.llm.corpus import read, saved, scratch_tables
+from arrears.session import fresh_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the documents of ``data_dir`` through all stages."""
+    """Take the documents of ``data_dir`` through all stages; only the last one's result stays in the shared folder.
+
+    Null and empty texts pass every stage and have no token ids.  Of documents that
+    repeat, one stays.
+    """
     docs = read(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), f"pipeline-{name}")
-    return docs
+    with scratch_tables(spark):
+        for name, stage in STAGES[:-1]:
+            docs = saved(stage(spark, docs, data_dir), f"pipeline-{name}")
+        name, stage = STAGES[-1]
+        tokens, path = stage(spark, docs, data_dir), fresh_dir(spark, f"pipeline-{name}")
+        tokens.write.parquet(path)
+    return spark.read.schema(tokens.schema).parquet(path)
