@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from arrears.functions.windows import DEFAULT_WINDOW_SECONDS
-from arrears.operators import debts, loan_years, thresholds
+from arrears.operators import debts, loan_years, overlap, thresholds
 from arrears.operators.accounts import DEFAULT_YEAR
 from arrears.operators.cards import latest_statements
+from arrears.plans.landed import detect_defaulters_landed
 from arrears.session import fresh_dir
 from arrears.sources import tables as T
+from arrears.sources.sinks import written
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,13 @@ def missed_payment_forecast(spark: SparkSession, data_dir: str, model_dir: str |
 
 def threshold_impact(spark: SparkSession, data_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     return thresholds.threshold_impact(T.card_stmts(spark, data_dir), T.loan_pays(spark, data_dir), window_seconds)
+
+
+def returning_defaulters(spark: SparkSession, data_dir: str, sketch_dir: str | None = None, period_seconds: int = 3600) -> DataFrame:
+    """Customers flagged in each hour and in the flagged hour before it, from sketches that are kept in ``sketch_dir``.
+
+    ``overlap.customers_in_both`` compares any other periods by the same sketches.
+    """
+    sketches = written(overlap.period_sketches(detect_defaulters_landed(spark, data_dir), period_seconds),
+                       sketch_dir or fresh_dir(spark, "sketches"))
+    return overlap.returning_customers(sketches)

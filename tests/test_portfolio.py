@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arrears.functions import rules as R
-from arrears.operators import debts, detector, loan_years, thresholds
+from arrears.operators import debts, detector, loan_years, overlap, thresholds
 from arrears.plans import feeds, landed, loads, portfolio
 from arrears.sources import tables as T
 
@@ -59,6 +59,24 @@ def test_forecast_of_loans_that_all_pay(spark):
     assert [r.probability for r in loan_years.forecast_missed_payments(missed, loan_years.fit_missed_payments(missed)).collect()] == [0, 0]
 
 
+def test_sketches_count_customers_across_periods(spark, medium_dir):
+    flagged = defaultdict(set)
+    for r in landed.detect_defaulters_landed(spark, medium_dir).select(F.unix_seconds("window_start").alias("at"), "customer_id").collect():
+        flagged[r.at // 3600].add(r.customer_id)
+    hours = sorted(flagged)
+    rows = {int(r.period_start.timestamp()) // 3600: r for r in portfolio.returning_defaulters(spark, medium_dir).collect()}
+    assert sorted(rows) == hours and len(hours) > 2
+    for before, hour in zip([None, *hours], hours):  # fewer customers than a sketch has entries: exact
+        both = len(flagged[hour] & flagged.get(before, set()))
+        assert (rows[hour].customers, rows[hour].returning, rows[hour].others) == (len(flagged[hour]), both, len(flagged[hour]) - both)
+    sketches = overlap.period_sketches(landed.detect_defaulters_landed(spark, medium_dir))
+    hour = F.unix_seconds("period_start") / 3600
+    got = overlap.customers_in_both(sketches, hour <= hours[1], hour >= hours[-2]).first()
+    early, late = flagged[hours[0]] | flagged[hours[1]], flagged[hours[-2]] | flagged[hours[-1]]
+    assert tuple(got) == (len(early), len(late), len(early & late), len(early | late))
+    assert tuple(overlap.customers_in_both(sketches, hour < 0, hour >= 0).first())[0] in (None, 0)
+
+
 def test_ranks_share_numbers(spark):
     amounts = [0, 0, 5, 7, 7, 511, 512, 513, 1024, 10 ** 12, 10 ** 12 + 1, 10 ** 12 + 1, 1023, 1025]
     found = debts.ranked(spark.createDataFrame([(a,) for a in amounts], "amount long"), "amount", "place").collect()
