@@ -128,17 +128,23 @@ def _finish(grouped: DataFrame, keys: list[Column], documented: bool,
                         & (F.col("loan_verdict") > 0)))
 
 
+def _window_keys(timed: bool) -> list[Column]:
+    time = [F.window_time("window").alias("event_time")] if timed else []
+    return [*window_bounds(), F.col("customer_id"), *time]
+
+
 def detect_defaulters(card_rows: DataFrame | None, loan_rows: DataFrame | None,
                       window_seconds: int = DEFAULT_WINDOW_SECONDS, *,
                       documented: bool = False, loan_rules: R.LoanRules | None = None,
-                      observation: Observation | None = None) -> DataFrame:
+                      observation: Observation | None = None, timed: bool = False) -> DataFrame:
     """Typed defaulter rows per window and customer from two contribution frames.
 
     ``card_points`` is null when the customer has no scorable statement in the
     window; ``missed_payments`` and ``longest_missed_run`` are null without a
     personal-loan row.  Only rows with points > 0 or a verdict > 0 remain.
     With ``documented``, only on-time payments count and months are distinct.
-    Either side may be None to judge one kind of account alone.
+    Either side may be None to judge one kind of account alone.  With ``timed``,
+    rows carry the time of their window as ``event_time`` for further windowed steps.
     """
     rows = (card_rows if loan_rows is None else loan_rows if card_rows is None
             else card_rows.unionByName(loan_rows))
@@ -147,12 +153,12 @@ def detect_defaulters(card_rows: DataFrame | None, loan_rows: DataFrame | None,
     grouped = (rows.groupBy(tumbling(F.col("event_time"), window_seconds).alias("window"),
                             "customer_id")
                .agg(*_profile_aggregates(documented)))
-    return _finish(grouped, [*window_bounds(), F.col("customer_id")], documented, loan_rules)
+    return _finish(grouped, _window_keys(timed), documented, loan_rules)
 
 
 def detect_defaulters_per_message(card_rows: DataFrame, loan_rows: DataFrame,
                                   window_seconds: int = DEFAULT_WINDOW_SECONDS, *,
-                                  documented: bool = False) -> DataFrame:
+                                  documented: bool = False, timed: bool = False) -> DataFrame:
     """``detect_defaulters`` over contributions that may hold redelivered copies.
 
     Both inputs carry ``msg_id``; copies of a message are identical.  A first
@@ -176,7 +182,7 @@ def detect_defaulters_per_message(card_rows: DataFrame, loan_rows: DataFrame,
                .agg(F.sum("points").alias("card_points"),
                     F.sum("personal").alias("n"),
                     F.coalesce(F.bit_or(R.month_bit(F.col("due_month"))), F.lit(0)).alias("mask")))
-    return _finish(grouped, [*window_bounds(), F.col("customer_id")], documented, None)
+    return _finish(grouped, _window_keys(timed), documented, None)
 
 
 def detect_defaulters_all_time(card_rows: DataFrame, loan_rows: DataFrame, *,

@@ -6,9 +6,10 @@ Every function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.functions.windows import DEFAULT_WINDOW_SECONDS
-from arrears.operators import debts, loan_years, overlap, thresholds
+from arrears.operators import debts, episodes, loan_years, overlap, thresholds
 from arrears.operators.accounts import DEFAULT_YEAR
 from arrears.operators.cards import latest_statements
 from arrears.plans.landed import detect_defaulters_landed
@@ -69,3 +70,10 @@ def returning_defaulters(spark: SparkSession, data_dir: str, sketch_dir: str | N
     sketches = written(overlap.period_sketches(detect_defaulters_landed(spark, data_dir), period_seconds),
                        sketch_dir or fresh_dir(spark, "sketches"))
     return overlap.returning_customers(sketches)
+
+
+def default_episodes(spark: SparkSession, data_dir: str, pause_seconds: int = episodes.PAUSE_SECONDS,
+                     window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Flagged windows of the landed tables, merged per customer where they lie close together."""
+    typed = detect_defaulters_landed(spark, data_dir, window_seconds)
+    return episodes.default_episodes(typed.withColumn("event_time", F.col("window_start")), pause_seconds, window_seconds)

@@ -132,6 +132,18 @@ SELECT window_start, customer_id,
 FROM before FULL JOIN after USING (window_start, customer_id)
 WHERE {' OR '.join(f'before.{m} IS DISTINCT FROM after.{m}' for m in _MEASURES)}"""
 
+DEFAULT_EPISODES = f"""
+WITH flagged AS (
+  SELECT *, coalesce(window_start - lag(window_end) OVER w > INTERVAL 600 SECONDS, true) AS opens
+  FROM ({DETECT_DEFAULTERS_LANDED}) d WINDOW w AS (PARTITION BY customer_id ORDER BY window_start)
+), numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY window_start) AS episode FROM flagged
+)
+SELECT customer_id, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS windows,
+       count(*) FILTER (loan_verdict > 0) AS loan_windows, CAST(coalesce(sum(card_points), 0) AS BIGINT) AS card_points,
+       max(missed_payments) AS missed_payments
+FROM numbered GROUP BY customer_id, episode"""
+
 # Every statement above, by the name of the job it states.
 BY_JOB = {
     "card_debt_ageing": CARD_DEBT_AGEING,
@@ -142,4 +154,5 @@ BY_JOB = {
     "loan_alarm_audit": LOAN_ALARM_AUDIT,
     "incremental_all_time": INCREMENTAL_ALL_TIME,
     "merge_conflict_report": MERGE_CONFLICT_REPORT,
+    "default_episodes": DEFAULT_EPISODES,
 }

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arrears.functions.values import parse_dmy
 from arrears.functions.windows import DEFAULT_WINDOW_SECONDS, tumbling, window_bounds
 from arrears.operators import detector as D
+from arrears.operators import episodes as E
 from arrears.operators import messages as M
 from arrears.session import fresh_dir, fresh_table_name
 from arrears.sources import feeds, sinks
@@ -41,7 +42,8 @@ def _usable(decoded: DataFrame) -> DataFrame:
 def detector_streams(spark: SparkSession, card_path: str | DataFrame, loan_path: str | DataFrame, state_dir: str, *,
                      window_seconds: int = DEFAULT_WINDOW_SECONDS, bounded: bool = True,
                      flush_time: dt.datetime | None = None, layout: str = "broker",
-                     delay: str = "0 seconds", documented: bool = False) -> tuple[DataFrame, DataFrame]:
+                     delay: str = "0 seconds", documented: bool = False,
+                     timed: bool = False) -> tuple[DataFrame, DataFrame]:
     """The typed detector stream and the quarantine stream of both feeds.
 
     A feed is a folder or a streaming DataFrame in the feed's layout; a bounded
@@ -67,11 +69,11 @@ def detector_streams(spark: SparkSession, card_path: str | DataFrame, loan_path:
     loan_c = D.loan_contributions(loan_rows, personal=F.col("is_personal"), valid=F.col("valid"),
                                   keep=["msg_id"], paid_on=parse_dmy(F.col("payment_date")))
     if layout == "broker":
-        typed = D.detect_defaulters_per_message(card_c, loan_c, window_seconds, documented=documented)
+        typed = D.detect_defaulters_per_message(card_c, loan_c, window_seconds, documented=documented, timed=timed)
     else:
         # The published layout has no message ids: every row is its own message.
         typed = D.detect_defaulters(card_c.drop("msg_id"), loan_c.drop("msg_id"), window_seconds,
-                                    documented=documented)
+                                    documented=documented, timed=timed)
     bad = _rejected(spark, card_path, "card", layout).unionByName(
         _rejected(spark, loan_path, "loan", layout))
     return typed, bad
@@ -304,3 +306,22 @@ def approx_customers_per_window_stream(spark: SparkSession, data_dir: str,
            .where(F.col("valid") > 0)
            .select(F.col("window.start").alias("window_start"), "customers"))
     return run_to_folder(spark, est, state_dir)
+
+
+def default_episodes_stream(spark: SparkSession, data_dir: str, pause_seconds: int = E.PAUSE_SECONDS,
+                            window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Episodes of flagged windows per customer, each emitted once its pause has passed."""
+    state_dir, paths = fresh_dir(spark, "streams"), _paths(data_dir)
+    end = last_window_end(spark, list(paths), window_seconds) + dt.timedelta(seconds=pause_seconds + window_seconds + 1)
+    typed, _ = detector_streams(spark, *paths, state_dir, window_seconds=window_seconds, flush_time=end, timed=True)
+    return run_to_folder(spark, E.default_episodes(typed, pause_seconds, window_seconds), state_dir)
+
+
+def statement_then_payment_stream(spark: SparkSession, data_dir: str, wait_seconds: int = E.WAIT_SECONDS,
+                                  window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Windows with card statements and the loan payments that follow, or nulls once the wait has passed."""
+    state_dir = fresh_dir(spark, "streams")
+    end = last_window_end(spark, list(_paths(data_dir)), window_seconds) + dt.timedelta(seconds=wait_seconds + window_seconds)
+    card, loan = (E.customer_windows(_messages(spark, data_dir, state_dir, source, window_seconds, end, ("customer_id",)),
+                                     F.col("valid"), window_seconds) for source in ("card", "loan"))
+    return run_to_folder(spark, E.payments_after_statements(card, loan, wait_seconds), state_dir)
