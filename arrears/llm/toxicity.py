@@ -6,11 +6,15 @@ Its counts are smoothed by a Dirichlet prior centred on the token's beginning
 inherits that word's weight.  A linear scan finds every maximal segment of a
 document, and the theory of extreme values says how strong the best segment of
 a clean document of that length gets by chance; what exceeds it is significant.
+
+Tokens are words, and pairs of neighbouring characters in scripts that are written
+without spaces.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,9 +44,23 @@ PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).low
 
 SCORED = "strength double, n_tokens int, passages array<struct<start:int,end:int,score:double>>"
 
+# UTF-8 characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, and their punctuation.
+SPACELESS = rb"(?:\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xb3][\x80-\xbf]{2})"
+SPACELESS_CHARACTER, SPACELESS_RUN = re.compile(SPACELESS), re.compile(SPACELESS + rb"+")
+SPACELESS_PUNCTUATION = re.compile(rb"\xe3\x80[\x80-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]|\xef\xbd[\x9b-\xa5]")
+
+
+def _pairs(run: re.Match) -> bytes:
+    """The run's characters in overlapping pairs; a single one stays alone."""
+    found = SPACELESS_CHARACTER.findall(run[0])
+    return b" %b " % (b" ".join(map(bytes.__add__, found, found[1:])) or run[0])
+
 
 def tokens(text: bytes) -> list[bytes]:
-    return text.translate(PLAIN).split()
+    plain = text.translate(PLAIN)
+    if not plain.isascii() and SPACELESS_CHARACTER.search(plain):
+        plain = SPACELESS_RUN.sub(_pairs, SPACELESS_PUNCTUATION.sub(b" ", plain))
+    return plain.split()
 
 
 def units(token: bytes) -> list[bytes]:

@@ -118,6 +118,17 @@ def test_maximal_segments_equal_their_definition():
         assert toxicity.maximal_segments(np.array(scores)) == [(a, b, pytest.approx(s)) for a, b, s in brute(scores)]
 
 
+def test_scripts_without_spaces_are_read_in_pairs():
+    found = [token.decode() for token in toxicity.tokens("Ok, 今日は、良い!x猫y ไทย été".encode())]
+    assert found == ["ok", "今日", "日は", "良い", "x", "猫", "y", "ไท", "ทย", "été"]
+    draw = random.Random(4)
+    for _ in range(300):  # other characters are never cut
+        text = "".join(draw.choices("aé ß,中の。ก한😀𠀀", k=12))
+        rest = re.sub("[中の。ก𠀀,]", " ", text).split()
+        spaced = [t for token in toxicity.tokens(text.encode()) if not re.search("[中のก𠀀]", t := token.decode())]
+        assert spaced == rest
+
+
 def test_toxicity_finds_unseen_texts_and_passages(spark):
     draw = random.Random(7)
     plain = [f"word{k}" for k in range(300)]
