@@ -4,10 +4,12 @@ Menus, notices and footers come back on page after page.  Each page is paired
 with the page of the same host whose path is nearest in sorted order, their text
 lines are aligned by longest common subsequence, and shared lines are deleted.
 
-Markup goes first where it speaks plainly.  Lines inside an article are content
-even if another page repeats them (a quotation, a second copy), and lines inside
-a menu, form or comment section never are.  Differencing decides the lines that
-the markup leaves open.
+Every page takes part with its menus, notices and footers, also one that marks an
+article.  Only plain article text stays out: it is content even if another page
+repeats it (a quotation, a second copy).  Markup then removes the furniture that
+no other page shares, such as adverts.  So differencing decides the lines that
+the markup leaves open: all text of a page without an article, and the parts of
+an article whose names hint at furniture.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -64,6 +66,8 @@ FURNITURE_ROLES = frozenset(
 SHAPES = frozenset(
     "area banner bar block box button buttons container content form icons inner item items label link links list outer panel "
     "post posts section slot top bottom left right unit wrap wrapper".split())
+# What markup says of a line.  Hinted ones stand in a part of an article with a name like ``related-topics``.
+FURNISHED, OUTSIDE, HINTED, ARTICLE = range(4)
 ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())  # their ids name the topic, as in ``related-work``
 
 
@@ -131,52 +135,74 @@ class OpenElements:
         return place if place >= least else len(self.names)
 
 
-def page_lines(source: str) -> tuple[list[str], bool]:
-    """Text blocks outside of page furniture, and whether they come from an article.
+def page_lines(source: str, shared: Collection[int] = ()) -> tuple[list[str], bool]:
+    """Text blocks of the main text, and whether they come from an article.
 
-    If the page marks an article, only its blocks count.
+    If the page marks an article, only its blocks count.  ``shared`` are the
+    places of lines to delete, counted among those that markup leaves open.
     """
-    outside, article = split_lines(source)
-    return (article, True) if article else (outside, False)
+    return main_lines(split_lines(source), shared)
 
 
-def split_lines(source: str) -> tuple[list[str], list[str]]:
-    """Text blocks outside and inside of articles, without page furniture."""
-    lines: tuple[list[str], list[str]] = ([], [])
+def main_lines(lines: list[tuple[int, str]], shared: Collection[int] = ()) -> tuple[list[str], bool]:
+    """``page_lines`` of the lines from ``split_lines``."""
+    marked = any(role >= HINTED for role, _ in lines)
+    gone = {k for at, k in enumerate(left_open(lines)) if at in shared}
+    return [text for k, (role, text) in enumerate(lines)
+            if k not in gone and role >= (HINTED if marked else OUTSIDE)], marked
+
+
+def left_open(lines: list[tuple[int, str]]) -> list[int]:
+    """Places of the lines that markup takes neither for furniture nor for plain article text."""
+    return [k for k, (role, _) in enumerate(lines) if role in (OUTSIDE, HINTED)]
+
+
+def split_lines(source: str) -> list[tuple[int, str]]:
+    """All text blocks in page order, each with what markup says of it."""
+    lines: list[tuple[int, str]] = []
     parts: list[str] = []
     opened = OpenElements()  # without inline ones outside of furniture
-    furniture = -1  # place of the skipped element among them
+    furniture = -1  # place of the outermost piece of furniture among them
+    hinted = -1  # place of the outermost part of an article that may be furniture
+    begun = False  # whether there was text outside of furniture
     at = 0
 
     def close_line() -> None:
+        nonlocal begun
         text = " ".join("".join(parts).split())
         if text:
-            lines[opened.holds(CONTENT)].append(text)
+            role = (FURNISHED if furniture >= 0 else OUTSIDE if not opened.holds(CONTENT)
+                    else HINTED if hinted >= 0 else ARTICLE)
+            lines.append((role, text))
+            begun = begun or role != FURNISHED
         parts.clear()
 
     def wraps_page(tag: str) -> bool:
         """Whether a form begins before all else, as where a server renders the whole page inside one."""
-        return tag == "form" and not opened and not any(lines) and not "".join(parts).strip()
+        return tag == "form" and not opened and not begun and not "".join(parts).strip()
 
     for markup in MARKUP.finditer(source):
-        if furniture < 0 and at < markup.start():
+        if at < markup.start():
             parts.append(html.unescape(source[at:markup.start()]))
         at = markup.end()
         tag = (markup[3] or "").lower()
         if not tag:
             continue
         closing = bool(markup[2])
-        if furniture < 0:
-            if tag in SPACED:
-                parts.append(" ")
-            if tag in BLOCKS:
-                close_line()
+        if tag in SPACED:
+            parts.append(" ")
+        if tag in BLOCKS:
+            close_line()
         if closing:
             place = opened.closed_by_end(tag, furniture)
         else:
             place = opened.closed_by_start(*SIBLINGS[tag]) if tag in SIBLINGS else len(opened)
         if place < len(opened):
+            if place <= furniture:
+                close_line()
             opened.close_from(place)
+            if place <= hinted:
+                hinted = -1
             if place <= furniture:
                 furniture = -1
                 if tag in SPACED:
@@ -196,9 +222,10 @@ def split_lines(source: str) -> tuple[list[str], list[str]]:
             furniture = len(opened)
             opened.open(tag)
         elif tag in NESTED:
+            if hinted < 0 and tag in BLOCKS and tag != "header" and opened.holds(CONTENT) and is_furniture(tag, markup[4], False):
+                hinted = len(opened)
             opened.open(tag)
-    if furniture < 0:
-        parts.append(html.unescape(source[at:]))
+    parts.append(html.unescape(source[at:]))
     close_line()
     return lines
 
@@ -230,15 +257,21 @@ def common_lines(page: list[int], other: list[int]) -> list[int]:
     return shared[::-1]
 
 
-@F.arrow_udf(T.StructType([T.StructField("open", T.BooleanType()), T.StructField("lines", T.ArrayType(T.LongType()))]))
-def open_lines(pages: pa.Array) -> pa.Array:
-    """Hashes of the lines outside of articles, and whether differencing has to decide them.
+COMPARED = T.StructType([T.StructField("content", T.LongType()), T.StructField("lines", T.ArrayType(T.LongType())),
+                         T.StructField("open", T.ArrayType(T.IntegerType()))])
 
-    It doesn't if the page has an article; its lines then only serve other pages.
-    """
-    found = (split_lines(page or "") for page in pages.to_pylist())
-    return pa.array([{"open": not article, "lines": [xxhash.xxh3_64_intdigest(line) >> 1 for line in outside]}
-                     for outside, article in found], pa.struct([("open", pa.bool_()), ("lines", pa.list_(pa.int64()))]))
+
+@F.arrow_udf(COMPARED)
+def compared_lines(pages: pa.Array) -> pa.Array:
+    """Hashes of each page's main text and of its lines but for plain article text, and which of these markup leaves open."""
+    out = []
+    for page in pages.to_pylist():
+        lines = split_lines(page or "")
+        text, marked = main_lines(lines)
+        lines = [line for line in lines if line[0] != ARTICLE]
+        out.append({"content": xxhash.xxh3_64_intdigest("\n".join(text), seed=marked) >> 1,
+                    "lines": [xxhash.xxh3_64_intdigest(line) >> 1 for _, line in lines], "open": left_open(lines)})
+    return pa.array(out, pa.struct([("content", pa.int64()), ("lines", pa.list_(pa.int64())), ("open", pa.list_(pa.int32()))]))
 
 
 def _common_prefix(a: str, b: str) -> int:
@@ -246,30 +279,31 @@ def _common_prefix(a: str, b: str) -> int:
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
-def shared_lines(paths: pa.Array, lines: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-    """Lines shared with the nearer of two neighbours: the one whose path agrees for longer, else the first."""
+def shared_lines(paths: pa.Array, lines: pa.Array, left: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    """Lines shared with the nearer of two neighbours: the one whose path agrees for longer, else the first.
+
+    They are counted among the lines that markup leaves open (``left``).
+    """
     out = []
-    for path, own, *near in zip(paths.to_pylist(), lines.to_pylist(), before.to_pylist(), after.to_pylist()):
+    for path, own, undecided, *near in zip(*(column.to_pylist() for column in (paths, lines, left, before, after))):
         near = [page for page in near if page]
         nearest = max(near, key=lambda page: _common_prefix(path, page["path"]), default=None)
-        out.append(common_lines(own, nearest["lines"]) if nearest else [])
+        shared = set(common_lines(own, nearest["lines"]) if nearest else ())
+        out.append([at for at, k in enumerate(undecided) if k in shared])
     return pa.array(out, pa.list_(pa.int32()))
 
 
 @F.arrow_udf(T.StringType())
 def remaining_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for pages, shared in batches:
-        out = []
-        for page, gone in zip(pages.to_pylist(), shared.to_pylist()):
-            gone = set(gone or ())
-            out.append("\n".join(line for k, line in enumerate(page_lines(page or "")[0]) if k not in gone))
-        yield pa.array(out, pa.string())
+        yield pa.array(["\n".join(page_lines(page or "", frozenset(gone or ()))[0])
+                        for page, gone in zip(pages.to_pylist(), shared.to_pylist())], pa.string())
 
 
 def find_shared_lines(pages: DataFrame) -> DataFrame:
-    """``page, shared``: positions of the lines that pages (``page, url, html``) share with their nearest page.
+    """``page, shared``: which lines pages (``page, url, html``) share with their nearest page, of those left open by markup.
 
-    Pages of a host with the same lines count as one, so that a page is never
+    Pages of a host with the same main text count as one, so that a page is never
     compared with its own copy.  They are put in order of host and path by
     ranges, so a host of any size is split over many tasks.  A page at the
     border of a range finds its neighbour among the ranges' first and last pages.
@@ -278,10 +312,11 @@ def find_shared_lines(pages: DataFrame) -> DataFrame:
     slim = saved(pages.select(
         "page", F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
-        open_lines("html").alias("found")).select("page", "host", "path", "found.*"), "lines").where(F.size("lines") > 0)
-    slim = slim.withColumn("copies", F.xxhash64("host", "open", "lines"))
+        compared_lines("html").alias("found")).select("page", "host", "path", "found.*"), "lines").where(F.size("lines") > 0)
+    slim = slim.withColumn("copies", F.xxhash64("host", "content"))
     entry = F.struct("path", "page", "lines")
-    distinct = slim.groupBy("host", "open", "copies").agg(F.min(entry).alias("least")).select("host", "open", "copies", "least.*")
+    distinct = (slim.groupBy("host", "copies").agg(F.min(F.struct("path", "page", "lines", "open")).alias("least"))
+                .select("host", "copies", "least.*"))
     ranged = saved(distinct.repartitionByRange("host", "path", "page").withColumn("range", F.spark_partition_id()), "ranges")
     inside = Window.partitionBy("host", "range").orderBy("path", "page")
     borders = ranged.groupBy("host", "range").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
@@ -289,10 +324,10 @@ def find_shared_lines(pages: DataFrame) -> DataFrame:
     borders = borders.select("host", "range", F.lag("last").over(along).alias("before_range"),
                              F.lead("first").over(along).alias("after_range"))
     paired = (ranged.withColumns({"before": F.lag(entry).over(inside), "after": F.lead(entry).over(inside)})
-              .join(saved(borders, "borders"), ["host", "range"]).where("open")
-              .select("copies", "path", "lines", F.coalesce("before", "before_range").alias("before"),
+              .join(saved(borders, "borders"), ["host", "range"])
+              .select("copies", "path", "lines", "open", F.coalesce("before", "before_range").alias("before"),
                       F.coalesce("after", "after_range").alias("after")))
-    shared = saved(paired.select("copies", shared_lines("path", "lines", "before", "after").alias("shared")), "copies")
+    shared = saved(paired.select("copies", shared_lines("path", "lines", "open", "before", "after").alias("shared")), "copies")
     return (slim.select("page", "copies").join(sized(shared.where(F.size("shared") > 0)), "copies")
             .select("page", "shared").dropDuplicates(["page"]))
 

@@ -297,6 +297,19 @@ def test_pages_are_compared_with_different_pages_of_the_host(spark):
         (url for url, _ in pages), ["First", "First", "First", "Second", whole, whole, "Fourth", "Fifth", "Sixth", ""]))
 
 
+def test_differencing_decides_parts_of_articles_that_may_be_furniture(spark):
+    def page(text, topics):
+        return (f"<nav>Menu</nav><article><h1>Same title</h1><p>{text}</p><div class='related-topics'><p>{topics}</p></div></article>"
+                f"<footer>{text}</footer>")
+
+    pages = [("http://h/a", page("One", "Ships")), ("http://h/b", page("Two", "Ships")), ("http://other/a", page("One", "Ships")),
+             ("http://other/b", page("Two", "Trains"))]
+    found = page_text.extract_text(spark.createDataFrame(pages, "url string, html string"))
+    assert {r.url: r.text for r in found.collect()} == {
+        "http://h/a": "Same title\nOne", "http://h/b": "Same title\nTwo",
+        "http://other/a": "Same title\nOne\nShips", "http://other/b": "Same title\nTwo\nTrains"}
+
+
 def test_skipped_elements_end_where_html_closes_them():
     pages = {
         '<article><p class="ad">Buy<p>One</p><p>Two</p></article>': ["One", "Two"],
