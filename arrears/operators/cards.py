@@ -104,14 +104,25 @@ _LATEST_COLUMNS = ["customer_id", "max_credit_limit", "total_spent", "cleared_am
                    "last_date", "event_time"]
 
 
+# Rows that one task sorts or groups at once.
+_TASK_ROWS = 250_000
+
+
+def spread(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``rows``, about ``n``, over as many tasks as they need, so that a task's memory doesn't grow with the table."""
+    return rows.repartition(n // _TASK_ROWS + 1, *keys)
+
+
 def latest_statements(stmts: DataFrame) -> DataFrame:
     """One current statement per account and statement month ('yyyy-MM').
 
     The latest published row wins; ties go to the larger cleared amount, then
-    the larger spend (nulls lowest).  Picked with ``max`` over a struct, which
-    aggregates partially, so corrections need no sort of the whole table.
+    the larger spend (nulls lowest).  Picked with ``max`` over a struct.  Accounts
+    are spread over as many tasks as the table needs, so the memory of a task
+    doesn't grow with it.  An account's months stay in one task, where windows
+    over the account find them without another shuffle.
     """
-    rows = (stmts.where(F.col("last_date").isNotNull())
+    rows = (spread(stmts.where(F.col("last_date").isNotNull()), stmts.count(), "relationship_no")
             .select("relationship_no", F.date_format("last_date", "yyyy-MM").alias("stmt_month"),
                     *_LATEST_COLUMNS))
     return latest_statements_from_rows(rows)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import rules as R
 from arrears.operators.accounts import DEFAULT_YEAR, missing_instalments
+from arrears.operators.cards import spread
 from arrears.operators.loans import personal_loans
 
 
@@ -72,7 +73,8 @@ def card_state_at_payment(latest: DataFrame, accounts: DataFrame, pays: DataFram
                .select("customer_id", "month", *measures, F.lit(False).alias("paying")))
     paid = pays.select("customer_id", "loan_id", "due_date", "payment_date",
                        month_number(F.col("payment_date").cast("string")).alias("month"))
-    asked = (paid.where(F.col("month").isNotNull()).select("customer_id", "month").distinct()
+    asked = (spread(paid.where(F.col("month").isNotNull()).select("customer_id", "month"), pays.count(), "customer_id", "month")
+             .distinct()
              .select("customer_id", "month", *[F.lit(0).cast("bigint").alias(m) for m in measures],
                      F.lit(True).alias("paying")))
     earlier = (Window.partitionBy("customer_id").orderBy("month")

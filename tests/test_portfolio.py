@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arrears.functions import rules as R
-from arrears.operators import debts, detector, loan_years, overlap, thresholds
+from arrears.operators import cards, debts, detector, loan_years, overlap, thresholds
 from arrears.plans import feeds, landed, loads, portfolio
 from arrears.sources import tables as T
 
@@ -151,3 +151,14 @@ def test_late_corrections_equal_two_runs_of_the_detector(spark, odd_dir, small_d
                       "add" if streamed[key] == (0, 0) else "retract" if corrected[key] == (0, 0) else "replace")
                 for key in set(streamed) | set(corrected) if streamed[key] != corrected[key]}
         assert got == want
+
+
+def test_latest_statements_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(cards, "_TASK_ROWS", 10)
+    stmts = spark.range(200).select(
+        F.concat(F.lit("R"), F.col("id") % 100).alias("relationship_no"), F.lit("C").alias("customer_id"),
+        F.lit(10).alias("max_credit_limit"), F.col("id").alias("total_spent"), F.lit(0).alias("cleared_amount"),
+        F.lit("2019-01-31").cast("date").alias("last_date"), F.timestamp_seconds("id").alias("event_time"))
+    latest = cards.latest_statements(stmts).select("total_spent", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.total_spent for r in latest) == list(range(100, 200))
+    assert len({r.task for r in latest}) > 10
